@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, decode
+from shopstream.operators import activity, changes, decode, revenue, users
 from shopstream.session import configure
 from shopstream.sources import tables as T
-from shopstream.sources import topics
+from shopstream.sources import cdc, topics
 
 # Arrival cutoff separating the stored DAU set from a later batch.
 INCREMENT_CUTOFF = _dt.datetime(2026, 3, 8, tzinfo=_dt.timezone.utc)
@@ -102,3 +102,83 @@ def dau_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct devices per local day."""
     rows = decode.decode_startup(_startup(spark, data_dir), once=False)
     return activity.dau_daily_approx(rows)
+
+
+# ---- change feed ----------------------------------------------------------
+
+
+def _cdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.read_table(configure(spark), data_dir, T.CDC_ENTRY)
+
+
+def cdc_row_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-data entries of the shop database, each entry once."""
+    rows = cdc.row_entries(_cdc(spark, data_dir))
+    out = rows.select("seq", "ts", "table_name", "event_type", cdc.row_count(F.col("rows")).alias("n_rows"))
+    return cdc.entries_once(out)
+
+
+def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed entries with their topic and row count."""
+    routed = cdc.route(_cdc(spark, data_dir))
+    out = routed.select("seq", "ts", "topic", cdc.row_count(F.col("rows")).alias("n_rows"))
+    return cdc.entries_once(out)
+
+
+def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One message per changed row of a routed entry, with its after-image."""
+    return cdc.messages(_cdc(spark, data_dir))
+
+
+def decode_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded order messages with typed amount and local date and hour."""
+    return changes.decode_orders(cdc.messages(_cdc(spark, data_dir), [cdc.ORDER_TOPIC]))
+
+
+def decode_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded order-line messages with their message time."""
+    return changes.decode_lines(cdc.messages(_cdc(spark, data_dir), [cdc.LINE_TOPIC]))
+
+
+def decode_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded user messages with their feed position."""
+    return changes.decode_users(cdc.messages(_cdc(spark, data_dir), [cdc.USER_TOPIC]))
+
+
+def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed messages that fail decoding, with the reason."""
+    return changes.change_rejects(cdc.messages(_cdc(spark, data_dir)))
+
+
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    msgs = cdc.messages(_cdc(spark, data_dir), [cdc.ORDER_TOPIC], once=False)
+    return revenue.order_table(changes.decode_orders(msgs))
+
+
+def order_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table: one row per order id."""
+    return _orders(spark, data_dir)
+
+
+def gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and order value per local creation day."""
+    return revenue.gmv_daily(_orders(spark, data_dir))
+
+
+def gmv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and order value per local creation day and hour."""
+    return revenue.gmv_hourly(_orders(spark, data_dir))
+
+
+def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, order value and count band per province."""
+    return revenue.sales_by_province(_orders(spark, data_dir))
+
+
+def _user_messages(spark: SparkSession, data_dir: str, once: bool = False) -> DataFrame:
+    return changes.decode_users(cdc.messages(_cdc(spark, data_dir), [cdc.USER_TOPIC], once=once))
+
+
+def user_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension: current row per user id."""
+    return users.user_dimension(_user_messages(spark, data_dir))
