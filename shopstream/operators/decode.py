@@ -7,7 +7,7 @@ decoded or rejected with the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import json as J
@@ -49,18 +49,28 @@ def classify_records(records: DataFrame, fields: list[str], tz: str = SHOP_TZ) -
     ).select("*", local_date("ts", tz).alias("log_date"), local_hour("ts", tz).alias("log_hour"))
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list[Column | str]) -> DataFrame:
+    """Rows meeting ``condition`` projected to ``columns``, as a generator.
+
+    A plain filter would be pushed below the projection that parses the
+    JSON, and Catalyst would then inline the parse into the filter and the
+    projection, parsing each record several times.  Emitting a zero-or-one
+    element array through ``inline`` keeps the condition above the parse,
+    so every record is parsed exactly once.
+    """
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
 def decoded(classified: DataFrame, fields: list[str]) -> DataFrame:
     """Valid records as typed rows: key, fields, ts, log_date, log_hour."""
-    return classified.where(F.col("reason").isNull()).select(
-        *RECORD_KEY, *fields, "ts", "log_date", "log_hour"
-    )
+    return keep_where(classified, F.col("reason").isNull(), [*RECORD_KEY, *fields, "ts", "log_date", "log_hour"])
 
 
 def rejected(classified: DataFrame, topic: str) -> DataFrame:
     """Invalid records with their reason and the raw value."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        F.lit(topic).alias("topic"), *RECORD_KEY, "reason", "value"
-    )
+    cols = [F.lit(topic).alias("topic"), *RECORD_KEY, "reason", "value"]
+    return keep_where(classified, F.col("reason").isNotNull(), cols)
 
 
 def decode_startup(records: DataFrame, tz: str = SHOP_TZ, once: bool = True) -> DataFrame:

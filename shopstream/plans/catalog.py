@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
 from shopstream.operators import activity, changes, decode, revenue, users
+from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
 from shopstream.sources import cdc, topics
@@ -182,3 +183,23 @@ def _user_messages(spark: SparkSession, data_dir: str, once: bool = False) -> Da
 def user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension: current row per user id."""
     return users.user_dimension(_user_messages(spark, data_dir))
+
+
+# ---- dashboard reports ----------------------------------------------------
+
+
+def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: active devices, new devices and order amount."""
+    return reports.report_totals(_dau(spark, data_dir), _orders(spark, data_dir))
+
+
+def report_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly comparison of each day with the day before, all 24 hours."""
+    return reports.report_hours(_dau(spark, data_dir), _orders(spark, data_dir))
+
+
+def hour_map_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse hour-to-value maps per day for active devices and order amount."""
+    dau = _dau(spark, data_dir)
+    orders = _orders(spark, data_dir)
+    return reports.hour_map_series(activity.dau_hourly(dau), revenue.gmv_hourly(orders))
