@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, changes, decode, revenue, users
+from shopstream.operators import activity, alerts, changes, decode, revenue, users
 from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
@@ -203,3 +203,30 @@ def hour_map_series(spark: SparkSession, data_dir: str) -> DataFrame:
     dau = _dau(spark, data_dir)
     orders = _orders(spark, data_dir)
     return reports.hour_map_series(activity.dau_hourly(dau), revenue.gmv_hourly(orders))
+
+
+# ---- coupon alerts --------------------------------------------------------
+
+
+def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.window_activity(decode.decode_event(_events(spark, data_dir)))
+
+
+def device_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and 30 s window: records, coupon accounts and items, browsing."""
+    return alerts.device_window_activity(_windows(spark, data_dir))
+
+
+def alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alerting window per device, before the one-per-minute limit."""
+    return alerts.alert_windows(_windows(spark, data_dir))
+
+
+def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most one coupon-abuse alert per device and minute."""
+    return alerts.coupon_alerts(alerts.alert_windows(_windows(spark, data_dir)))
+
+
+def coupon_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct coupon accounts per device and day."""
+    return alerts.coupon_accounts_approx(decode.decode_event(_events(spark, data_dir), once=False))
