@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, alerts, changes, decode, revenue, users
+from shopstream.operators import activity, alerts, changes, decode, revenue, sales, users
 from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
@@ -230,3 +230,43 @@ def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct coupon accounts per device and day."""
     return alerts.coupon_accounts_approx(decode.decode_event(_events(spark, data_dir), once=False))
+
+
+# ---- orders, lines and sale rows -------------------------------------------
+
+
+def _order_msgs(spark: SparkSession, data_dir: str, once: bool) -> DataFrame:
+    return changes.decode_orders(cdc.messages(_cdc(spark, data_dir), [cdc.ORDER_TOPIC], once=once))
+
+
+def _line_msgs(spark: SparkSession, data_dir: str, once: bool) -> DataFrame:
+    return changes.decode_lines(cdc.messages(_cdc(spark, data_dir), [cdc.LINE_TOPIC], once=once))
+
+
+def order_line_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids with their header messages, line ids and match status."""
+    return sales.order_line_full_outer(_order_msgs(spark, data_dir, True), _line_msgs(spark, data_dir, False))
+
+
+def order_line_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line and order messages of one order within 30 s of each other."""
+    return sales.order_line_interval_join(_line_msgs(spark, data_dir, False), _order_msgs(spark, data_dir, False))
+
+
+def unmatched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line messages the 30 s join drops, with the reason."""
+    return sales.unmatched_order_lines(_line_msgs(spark, data_dir, False), _order_msgs(spark, data_dir, False))
+
+
+def _matched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.matched_sales(_line_msgs(spark, data_dir, False), _order_msgs(spark, data_dir, False))
+
+
+def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sale row per matched order line, with the buyer as of emission."""
+    return sales.with_buyer_as_of(_matched_sales(spark, data_dir), _user_messages(spark, data_dir))
+
+
+def sale_user_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows rebuilt with each buyer's current profile."""
+    return sales.with_current_buyer(_matched_sales(spark, data_dir), user_table(spark, data_dir))
