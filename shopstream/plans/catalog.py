@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, alerts, changes, decode, revenue, sales, users
+from shopstream.operators import activity, alerts, changes, decode, revenue, sales, search, users
 from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
@@ -270,3 +270,107 @@ def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_user_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale rows rebuilt with each buyer's current profile."""
     return sales.with_current_buyer(_matched_sales(spark, data_dir), user_table(spark, data_dir))
+
+
+# ---- search -------------------------------------------------------------------
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.requests_once(T.read_table(configure(spark), data_dir, T.SEARCH_REQUEST))
+
+
+def _words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.dictionary_words(T.read_table(configure(spark), data_dir, T.SEARCH_DICT))
+
+
+def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = search.documents(sale_detail(spark, data_dir))
+    return search.scored_hits(_requests(spark, data_dir), docs)
+
+
+def sku_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search tokens of every distinct product name."""
+    return search.sku_tokens(_line_msgs(spark, data_dir, False))
+
+
+def dictionary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-name tokens plus the dictionary words each name contains."""
+    return search.with_dictionary(search.sku_tokens(_line_msgs(spark, data_dir, False)), "sku_name", _words(spark, data_dir))
+
+
+def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows of the request's day sharing a token with its keyword."""
+    return _hits(spark, data_dir).select("request_id", "order_detail_id")
+
+
+def keyword_hits_dict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search hits with dictionary words added to names and keywords."""
+    requests = _requests(spark, data_dir)
+    words = _words(spark, data_dir)
+    docs = search.dictionary_documents(sale_detail(spark, data_dir), words)
+    terms = search.dictionary_hits_terms(requests, words)
+    return search.scored_hits(requests, docs, terms).select("request_id", "order_detail_id")
+
+
+def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit count of every logged search."""
+    return search.search_total(_hits(spark, data_dir), _requests(spark, data_dir))
+
+
+def facet_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per search and buyer age."""
+    return search.facet_age(_hits(spark, data_dir))
+
+
+def facet_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per search and stored buyer gender."""
+    return search.facet_gender(_hits(spark, data_dir))
+
+
+def share_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age shares of every search's hits."""
+    return search.share_age(search.share_counts(_hits(spark, data_dir), _requests(spark, data_dir)))
+
+
+def share_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender shares of every search's hits."""
+    return search.share_gender(search.share_counts(_hits(spark, data_dir), _requests(spark, data_dir)))
+
+
+def search_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of every search with BM25 score and rank."""
+    return search.ranked(_hits(spark, data_dir)).select("request_id", "order_detail_id", "score", "rank")
+
+
+def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested page of ranked hits of every search."""
+    return search.page(search.ranked(_hits(spark, data_dir)), _requests(spark, data_dir))
+
+
+def facet_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent age and gender buckets of every search."""
+    hits = _hits(spark, data_dir)
+    return search.facet_top_k(search.facet_age(hits), search.facet_gender(hits))
+
+
+def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day term statistics of product names for relevance scoring."""
+    return search.term_stats(search.documents(sale_detail(spark, data_dir)))
+
+
+def search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search answered: hit count, shares and page ids."""
+    requests = _requests(spark, data_dir)
+    hits = _hits(spark, data_dir)
+    counts = search.share_counts(hits, requests)
+    rows = search.page(search.ranked(hits), requests)
+    return search.search_answers(requests, counts, rows)
+
+
+def search_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search as the JSON document the dashboard receives."""
+    requests = _requests(spark, data_dir)
+    hits = _hits(spark, data_dir)
+    rows = search.page(search.ranked(hits), requests)
+    answers = search.search_answers(requests, search.share_counts(hits, requests), rows)
+    return search.report_documents(answers, rows, sale_detail(spark, data_dir))
