@@ -41,6 +41,7 @@ def _line_side(lines: DataFrame) -> DataFrame:
         F.col("seq").alias("line_seq"),
         F.col("pos").alias("line_pos"),
         F.col("ts").alias("line_ts"),
+        F.timestamp_millis("ts").alias("line_time"),
         F.col("id").alias("line_id"),
         "order_id",
         "sku_id",
@@ -54,6 +55,7 @@ def _order_side(orders: DataFrame) -> DataFrame:
         F.col("seq").alias("order_seq"),
         F.col("pos").alias("order_pos"),
         F.col("ts").alias("order_ts"),
+        F.timestamp_millis("ts").alias("order_time"),
         F.col("id").alias("header_id"),
         "order_status",
         "create_time",
@@ -62,6 +64,31 @@ def _order_side(orders: DataFrame) -> DataFrame:
     )
 
 
+def line_side(lines: DataFrame) -> DataFrame:
+    """Decoded line messages renamed for the join, with ``line_time``."""
+    return _line_side(lines)
+
+
+def order_side(orders: DataFrame) -> DataFrame:
+    """Decoded order messages renamed for the join, with ``order_time``."""
+    return _order_side(orders)
+
+
+def join_within(l: DataFrame, o: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
+    """Inner join of prepared sides on order id and message time within the bound.
+
+    The range is stated on the event-time columns, so the same condition
+    drives a batch sort-merge join and a watermarked stream-stream join.
+    """
+    bound = F.make_dt_interval(secs=F.lit(bound_ms / 1000))
+    cond = (
+        (l["order_id"] == o["header_id"])
+        & (l["line_time"] >= o["order_time"] - bound)
+        & (l["line_time"] <= o["order_time"] + bound)
+    )
+    return l.join(o, cond, "inner")
+
+
 def order_line_full_outer(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per order id: order messages, distinct line ids, and the match status.
 
@@ -90,13 +117,7 @@ def interval_pairs(lines: DataFrame, orders: DataFrame, bound_ms: int = JOIN_BOU
     Spark shuffles both sides once by order id and checks the range inside
     each key.
     """
-    l, o = _line_side(lines), _order_side(orders)
-    cond = (
-        (l["order_id"] == o["header_id"])
-        & (l["line_ts"] >= o["order_ts"] - F.lit(bound_ms))
-        & (l["line_ts"] <= o["order_ts"] + F.lit(bound_ms))
-    )
-    return l.join(o, cond, "inner")
+    return join_within(_line_side(lines), _order_side(orders), bound_ms)
 
 
 def order_line_interval_join(lines: DataFrame, orders: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
@@ -145,13 +166,18 @@ def unmatched_order_lines(lines: DataFrame, orders: DataFrame, bound_ms: int = J
 
 
 def matched_sales(lines: DataFrame, orders: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
-    """One row per matched line id, before the buyer is added.
+    """One row per matched line id, before the buyer is added."""
+    return sales_from_pairs(interval_pairs(lines, orders, bound_ms))
+
+
+def sales_from_pairs(pairs: DataFrame) -> DataFrame:
+    """One row per line id of matched pairs, before the buyer is added.
 
     The line and the order message are those at the greatest positions
-    among the line's matches.  ``emit_seq, emit_pos`` is the later of the
-    two positions: the point in the feed where the sale row is emitted.
+    among the line's matches; their positions are kept as the row's version.
+    ``emit_seq, emit_pos`` is the later of the two: the point in the feed
+    where the sale row is emitted.
     """
-    pairs = interval_pairs(lines, orders, bound_ms)
     best = pairs.groupBy("line_id").agg(
         F.max(F.struct("line_seq", "line_pos", "sku_id", "sku_name", "order_price")).alias("l"),
         F.max(F.struct("order_seq", "order_pos", "header_id", "order_status", "create_time", "user_id", "create_date")).alias("o"),
@@ -171,6 +197,10 @@ def matched_sales(lines: DataFrame, orders: DataFrame, bound_ms: int = JOIN_BOUN
         F.col("o.create_date").alias("dt"),
         emit["s"].alias("emit_seq"),
         emit["p"].alias("emit_pos"),
+        F.col("l.line_seq").alias("line_seq"),
+        F.col("l.line_pos").alias("line_pos"),
+        F.col("o.order_seq").alias("order_seq"),
+        F.col("o.order_pos").alias("order_pos"),
     )
 
 
@@ -178,7 +208,7 @@ def _profile(user_level, birthday, gender):
     return F.struct(user_level.alias("user_level"), birthday.alias("birthday"), gender.alias("gender"))
 
 
-def _finish(sales: DataFrame) -> DataFrame:
+def _finish(sales: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Sale columns from a frame holding ``profile`` (NULL for no buyer)."""
     return sales.select(
         "order_detail_id",
@@ -193,10 +223,11 @@ def _finish(sales: DataFrame) -> DataFrame:
         "sku_price",
         "sku_name",
         "dt",
+        *keep,
     )
 
 
-def with_buyer_as_of(sales: DataFrame, users: DataFrame) -> DataFrame:
+def with_buyer_as_of(sales: DataFrame, users: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sale rows with the buyer's profile current at their emit position.
 
     Sales and user messages are stacked into one frame keyed by user id and
@@ -219,14 +250,14 @@ def with_buyer_as_of(sales: DataFrame, users: DataFrame) -> DataFrame:
     )
     feed_order = Window.partitionBy("_key").orderBy("_seq", "_pos", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     resolved = stacked.select("*", F.last("_version", ignorenulls=True).over(feed_order).alias("profile")).where(F.col("_kind") == 1)
-    return _finish(resolved.select(*sale_cols, "profile").unionByName(unknown))
+    return _finish(resolved.select(*sale_cols, "profile").unionByName(unknown), keep)
 
 
 def _profile_type():
     return "struct<user_level:string,birthday:string,gender:string>"
 
 
-def with_current_buyer(sales: DataFrame, user_table: DataFrame) -> DataFrame:
+def with_current_buyer(sales: DataFrame, user_table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sale rows with each buyer's current profile from the user table.
 
     A left join on the user id; AQE splits a hot user's partition.  Sales
@@ -237,7 +268,7 @@ def with_current_buyer(sales: DataFrame, user_table: DataFrame) -> DataFrame:
     known = sales.where(F.col("user_id").isNotNull())
     joined = known.join(dim, known["user_id"] == dim["_uid"], "left").select(*sale_cols, "profile")
     unknown = sales.where(F.col("user_id").isNull()).select(*sale_cols, F.lit(None).cast(_profile_type()).alias("profile"))
-    return _finish(joined.unionByName(unknown))
+    return _finish(joined.unionByName(unknown), keep)
 
 
 # DuckDB references.
