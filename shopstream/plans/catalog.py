@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, alerts, changes, decode, revenue, sales, search, users
+from shopstream.operators import activity, alerts, changes, decode, delivery, revenue, sales, search, users
 from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
@@ -57,6 +57,14 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late startup and event records arrive, per topic and local day."""
+    lags = delivery.with_lag(_startup(spark, data_dir), decode.STARTUP_FIELDS, topics.STARTUP_TOPIC).unionByName(
+        delivery.with_lag(_events(spark, data_dir), decode.EVENT_FIELDS, topics.EVENT_TOPIC)
+    )
+    return delivery.late_arrivals(lags)
+
+
 # ---- daily active devices -------------------------------------------------
 
 
