@@ -94,8 +94,7 @@ def message_rejects(startup: DataFrame, events: DataFrame) -> DataFrame:
         rejected(classify_records(startup, STARTUP_FIELDS), "startup"),
         rejected(classify_records(events, EVENT_FIELDS), "event"),
     ]
-    out = parts[0].unionByName(parts[1])
-    return out.dropDuplicates(["topic", *RECORD_KEY])
+    return parts[0].unionByName(parts[1]).distinct()
 
 
 # DuckDB reference for the startup decoder; {table} is the landed topic.

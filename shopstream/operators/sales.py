@@ -123,8 +123,9 @@ def interval_pairs(lines: DataFrame, orders: DataFrame, bound_ms: int = JOIN_BOU
 def order_line_interval_join(lines: DataFrame, orders: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
     """Matched pairs named by both positions, with ``delta_ms`` = line - order time.
 
-    Redelivered copies are removed after the join on a key that starts with
-    the order id, so the removal reuses the join's partitioning.
+    Redelivered copies are removed after the join; every output column is
+    fixed by the two positions, so whole-row ``distinct`` does it with a hash
+    aggregate.
     """
     pairs = interval_pairs(lines, orders, bound_ms).select(
         "order_id",
@@ -135,7 +136,7 @@ def order_line_interval_join(lines: DataFrame, orders: DataFrame, bound_ms: int
         "line_id",
         (F.col("line_ts") - F.col("order_ts")).alias("delta_ms"),
     )
-    once = pairs.dropDuplicates(["order_id", "line_seq", "line_pos", "order_seq", "order_pos"])
+    once = pairs.distinct()
     return once.select("line_seq", "line_pos", "order_seq", "order_pos", "line_id", "order_id", "delta_ms")
 
 

@@ -107,8 +107,12 @@ def with_dictionary(tokenised: DataFrame, text_col: str, words: DataFrame, max_i
 
 
 def requests_once(requests: DataFrame) -> DataFrame:
-    """Each logged request once, with its day parsed from ``dt``."""
-    once = requests.dropDuplicates(["request_id"])
+    """Each logged request once, with its day parsed from ``dt``.
+
+    A retried request repeats the whole row, so whole-row ``distinct`` keeps
+    one copy with a hash aggregate.
+    """
+    once = requests.distinct()
     return once.select("request_id", "dt", "keyword", "startpage", "size", parse_iso_date(F.col("dt")).alias("day"))
 
 

@@ -140,18 +140,21 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded order messages with typed amount and local date and hour."""
-    return changes.decode_orders(cdc.messages(_cdc(spark, data_dir), [cdc.ORDER_TOPIC]))
+    """Decoded order messages with typed amount and local date and hour.
+
+    Redelivered entries decode to identical rows, removed after decoding.
+    """
+    return _order_msgs(spark, data_dir, True)
 
 
 def decode_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded order-line messages with their message time."""
-    return changes.decode_lines(cdc.messages(_cdc(spark, data_dir), [cdc.LINE_TOPIC]))
+    return _line_msgs(spark, data_dir, True)
 
 
 def decode_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded user messages with their feed position."""
-    return changes.decode_users(cdc.messages(_cdc(spark, data_dir), [cdc.USER_TOPIC]))
+    return _user_messages(spark, data_dir, True)
 
 
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +188,8 @@ def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_messages(spark: SparkSession, data_dir: str, once: bool = False) -> DataFrame:
-    return changes.decode_users(cdc.messages(_cdc(spark, data_dir), [cdc.USER_TOPIC], once=once))
+    rows = changes.decode_users(cdc.messages(_cdc(spark, data_dir), [cdc.USER_TOPIC], once=False))
+    return rows.distinct() if once else rows
 
 
 def user_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,11 +248,13 @@ def coupon_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_msgs(spark: SparkSession, data_dir: str, once: bool) -> DataFrame:
-    return changes.decode_orders(cdc.messages(_cdc(spark, data_dir), [cdc.ORDER_TOPIC], once=once))
+    rows = changes.decode_orders(cdc.messages(_cdc(spark, data_dir), [cdc.ORDER_TOPIC], once=False))
+    return rows.distinct() if once else rows
 
 
 def _line_msgs(spark: SparkSession, data_dir: str, once: bool) -> DataFrame:
-    return changes.decode_lines(cdc.messages(_cdc(spark, data_dir), [cdc.LINE_TOPIC], once=once))
+    rows = changes.decode_lines(cdc.messages(_cdc(spark, data_dir), [cdc.LINE_TOPIC], once=False))
+    return rows.distinct() if once else rows
 
 
 def order_line_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,13 @@ def route(entries: DataFrame, db: str = SHOP_DB) -> DataFrame:
 
 
 def entries_once(entries: DataFrame) -> DataFrame:
-    """Each entry once: redelivered copies share ``seq`` and are identical."""
-    return entries.dropDuplicates(["seq"])
+    """Each entry once: redelivered copies share ``seq`` and are identical.
+
+    Rows without map columns are deduplicated whole with a hash aggregate;
+    maps cannot be grouped on, so rows holding them keep one row per ``seq``.
+    """
+    has_map = any("map<" in f.dataType.simpleString() for f in entries.schema.fields)
+    return entries.dropDuplicates(["seq"]) if has_map else entries.distinct()
 
 
 def flatten(routed: DataFrame) -> DataFrame:

@@ -21,8 +21,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of one landed table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Batch scan of one landed table, spread over the cores if it is small."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A small file with one row group scans as one or two tasks, which would
+    leave the per-record parsing to a single core.  Large inputs already have
+    more splits than cores and pass through unchanged.  Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table_stream(

@@ -19,10 +19,13 @@ EVENT_TOPIC = "event"
 def delivered_once(records: DataFrame) -> DataFrame:
     """One row per delivered record.
 
-    The shuffle is keyed on the record id, which spreads evenly whatever the
-    device or account mix is, so hot devices do not skew it.
+    Copies of a record are identical rows, so whole-row ``distinct`` removes
+    them.  Unlike ``dropDuplicates`` on the key, which keeps ``first`` of every
+    other column and so needs a sort-based aggregate for text columns, it
+    runs as a hash aggregate combined map-side.  Rows hash on the record id
+    among other columns, so a hot device does not skew the shuffle.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def redelivered(records: DataFrame, topic: str) -> DataFrame:
