@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.text import TOKEN_PATTERN_RE2, clean_word, tokens
 from shopstream.functions.time import parse_iso_date
+from shopstream.session import scratch_path
 from shopstream.operators.changes import DECODE_ORDER_LINE_SQL
 from shopstream.operators.sales import SALE_DETAIL_SQL
 
@@ -125,11 +126,24 @@ def query_terms(requests: DataFrame, token_col: Column | None = None) -> DataFra
 
 
 def documents(sale_rows: DataFrame, token_col: Column | None = None) -> DataFrame:
-    """Sale rows as search documents: id, day, buyer facets, tokens, length."""
+    """Sale rows as search documents: every sale column plus tokens and length."""
     toks = token_col if token_col is not None else tokens(F.col("sku_name"))
-    return sale_rows.select(
-        "order_detail_id", "dt", "user_age", "user_gender", toks.alias("tokens")
-    ).select("*", F.coalesce(F.size("tokens"), F.lit(0)).alias("dl"))
+    keep = [c for c in sale_rows.columns if c != "tokens"]
+    return sale_rows.select(*keep, toks.alias("tokens")).select("*", F.coalesce(F.size("tokens"), F.lit(0)).alias("dl"))
+
+
+def materialize(df: DataFrame, name: str = "search-documents") -> DataFrame:
+    """Write a frame once as Parquet below the checkpoint root and read it back.
+
+    The search plans use the tokenised sale rows in several branches that
+    prune different columns, so Spark cannot reuse one exchange for them.
+    A written table is computed once, survives the loss of an executor,
+    cuts the lineage of every later branch, and lets each branch read only
+    the columns it needs.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def term_table(docs: DataFrame) -> DataFrame:

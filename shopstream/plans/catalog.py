@@ -297,8 +297,13 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.dictionary_words(T.read_table(configure(spark), data_dir, T.SEARCH_DICT))
 
 
-def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = search.documents(sale_detail(spark, data_dir))
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's sale rows with their search tokens, computed once."""
+    return search.materialize(search.documents(sale_detail(spark, data_dir)))
+
+
+def _hits(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    docs = docs if docs is not None else _documents(spark, data_dir)
     return search.scored_hits(_requests(spark, data_dir), docs)
 
 
@@ -321,7 +326,7 @@ def keyword_hits_dict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search hits with dictionary words added to names and keywords."""
     requests = _requests(spark, data_dir)
     words = _words(spark, data_dir)
-    docs = search.dictionary_documents(sale_detail(spark, data_dir), words)
+    docs = search.materialize(search.dictionary_documents(sale_detail(spark, data_dir), words))
     terms = search.dictionary_hits_terms(requests, words)
     return search.scored_hits(requests, docs, terms).select("request_id", "order_detail_id")
 
@@ -369,7 +374,7 @@ def facet_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day term statistics of product names for relevance scoring."""
-    return search.term_stats(search.documents(sale_detail(spark, data_dir)))
+    return search.term_stats(_documents(spark, data_dir))
 
 
 def search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +389,8 @@ def search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search as the JSON document the dashboard receives."""
     requests = _requests(spark, data_dir)
-    hits = _hits(spark, data_dir)
+    docs = _documents(spark, data_dir)
+    hits = _hits(spark, data_dir, docs)
     rows = search.page(search.ranked(hits), requests)
     answers = search.search_answers(requests, search.share_counts(hits, requests), rows)
-    return search.report_documents(answers, rows, sale_detail(spark, data_dir))
+    return search.report_documents(answers, rows, docs.select(*sales.SALE_COLUMNS))
