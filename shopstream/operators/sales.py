@@ -7,9 +7,9 @@ lines that arrive before their order match as well as later ones.
 
 The buyer profile is the user's version current when the sale row is
 emitted: the latest user message before the later of the order and line
-positions in the feed.  That is an as-of join on feed position, done with
-one shuffle by user id and a running ``last`` over the feed order, rather
-than by pairing sales with every version of their user.
+positions in the feed.  That is an as-of join on feed position, done by
+giving each user version the feed interval in which it is current and
+joining each sale to the one interval that holds its position.
 """
 
 from __future__ import annotations
@@ -228,30 +228,45 @@ def _finish(sales: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     )
 
 
+def user_versions(users: DataFrame) -> DataFrame:
+    """Each user version with the feed interval in which it is current.
+
+    A version at position ``(seq, pos)`` holds until the user's next
+    version.  The window runs over user messages only, which are few per
+    user, never over sales.
+    """
+    once = users.select("id", "seq", "pos", "user_level", "birthday", "gender").distinct()
+    by_feed = Window.partitionBy("id").orderBy("seq", "pos")
+    nxt = F.lead(F.struct(F.col("seq").alias("s"), F.col("pos").alias("p"))).over(by_feed)
+    return once.select(
+        F.col("id").alias("_uid"),
+        F.struct(F.col("seq").alias("s"), F.col("pos").alias("p")).alias("_from"),
+        nxt.alias("_until"),
+        _profile(F.col("user_level"), F.col("birthday"), F.col("gender")).alias("profile"),
+    )
+
+
 def with_buyer_as_of(sales: DataFrame, users: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sale rows with the buyer's profile current at their emit position.
 
-    Sales and user messages are stacked into one frame keyed by user id and
-    ordered by feed position; a running ``last(profile, ignorenulls)`` gives
-    each sale the latest earlier user version.  Sales without a user id skip
-    the shuffle entirely, so they cannot pile up in one task.
+    Each sale meets the one version of its user whose interval holds the
+    sale's position: an equi-join on the user id with a range condition,
+    so at most one row comes out per sale.  The join is a plain shuffle
+    join, so AQE splits a user with a very large share of the sales over
+    several tasks.  Sales without a user id bypass the join.
     """
     sale_cols = [c for c in sales.columns]
+    versions = user_versions(users)
     known = sales.where(F.col("user_id").isNotNull())
-    unknown = sales.where(F.col("user_id").isNull()).select(*sale_cols, F.lit(None).cast(_profile_type()).alias("profile"))
-    stacked = known.select(
-        F.col("user_id").alias("_key"), F.col("emit_seq").alias("_seq"), F.col("emit_pos").alias("_pos"), F.lit(1).alias("_kind"),
-        *sale_cols, F.lit(None).cast(_profile_type()).alias("_version"),
-    ).unionByName(
-        users.select(
-            F.col("id").alias("_key"), F.col("seq").alias("_seq"), F.col("pos").alias("_pos"), F.lit(0).alias("_kind"),
-            _profile(F.col("user_level"), F.col("birthday"), F.col("gender")).alias("_version"),
-        ),
-        allowMissingColumns=True,
+    at = F.struct(known["emit_seq"].alias("s"), known["emit_pos"].alias("p"))
+    cond = (
+        (known["user_id"] == versions["_uid"])
+        & (versions["_from"] < at)
+        & (versions["_until"].isNull() | (at <= versions["_until"]))
     )
-    feed_order = Window.partitionBy("_key").orderBy("_seq", "_pos", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    resolved = stacked.select("*", F.last("_version", ignorenulls=True).over(feed_order).alias("profile")).where(F.col("_kind") == 1)
-    return _finish(resolved.select(*sale_cols, "profile").unionByName(unknown), keep)
+    resolved = known.join(versions, cond, "left").select(*sale_cols, "profile")
+    unknown = sales.where(F.col("user_id").isNull()).select(*sale_cols, F.lit(None).cast(_profile_type()).alias("profile"))
+    return _finish(resolved.unionByName(unknown), keep)
 
 
 def _profile_type():

@@ -320,7 +320,7 @@ def start_sale_detail_job(
     passes the bound.  Each micro-batch of pairs becomes sale rows whose
     buyer profile is the version current at the row's feed position, read
     from the user table that ``start_user_dimension_job`` keeps in
-    ``users_dir``.
+    ``users_dir``; only the versions of the batch's buyers are joined.
     """
     msgs = cdc.messages(_feed(spark, data_dir), [cdc.ORDER_TOPIC, cdc.LINE_TOPIC], once=False)
     lines = sales.line_side(changes.decode_lines(msgs)).withWatermark("line_time", lateness)
@@ -332,7 +332,9 @@ def start_sale_detail_job(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         found = sales.sales_from_pairs(batch)
-        rows = sales.with_buyer_as_of(found, versions.read_versions(batch.sparkSession), keep)
+        buyers = found.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+        history = versions.read_versions(batch.sparkSession).join(buyers, "id", "left_semi")
+        rows = sales.with_buyer_as_of(found, history, keep)
         rows.persist()
         table.write_batch(rows, batch_id)
         if preview:
