@@ -108,15 +108,21 @@ def report_hours(dau: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def hour_map_series(dau_hourly: DataFrame, gmv_hourly: DataFrame) -> DataFrame:
-    """One sparse hour-to-value map per date and metric; hours without data absent."""
+    """One sparse hour-to-value map per date and metric; hours without data absent.
+
+    Every day of the hourly inputs keeps its row, with an empty map when no
+    hour has a value.
+    """
     points = dau_hourly.select(
         F.col("log_date").alias("date"), F.lit(DAU).alias("metric"), F.col("log_hour").alias("hour"), F.col("devices").cast("double").alias("value")
     ).unionByName(
-        gmv_hourly.where(F.col("amount").isNotNull()).select(
+        gmv_hourly.select(
             F.col("create_date").alias("date"), F.lit(ORDER_AMOUNT).alias("metric"), F.col("create_hour").alias("hour"), F.col("amount").alias("value")
         )
     )
-    series = F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", "value"))))
+    # Hours with a NULL amount are left out of the map, but their day keeps a row.
+    point = F.when(F.col("value").isNotNull(), F.struct("hour", "value"))
+    series = F.map_from_entries(F.array_sort(F.collect_list(point)))
     return points.groupBy("date", "metric").agg(series.alias("series"))
 
 
@@ -131,6 +137,17 @@ SELECT date, 'new_mid', CAST((SELECT count(*) FROM firsts WHERE d = date) AS DOU
 UNION ALL
 SELECT date, 'order_amount', CAST((SELECT sum(total_amount) FROM orders WHERE create_date = date) AS DOUBLE) FROM dates
 """
+HOUR_MAP_SERIES_SQL = f"""
+WITH dau AS ({DAU_TABLE_SQL}), orders AS ({ORDER_TABLE_SQL}),
+points AS (
+  SELECT log_date AS date, 'dau' AS metric, log_hour AS hour, CAST(count(*) AS DOUBLE) AS value FROM dau GROUP BY ALL
+  UNION ALL
+  SELECT create_date, 'order_amount', create_hour, CAST(sum(total_amount) AS DOUBLE) FROM orders GROUP BY ALL
+)
+SELECT date, metric,
+  map_from_entries(coalesce(list(struct_pack(k := hour, v := value) ORDER BY hour) FILTER (WHERE value IS NOT NULL), [])) AS series
+FROM points GROUP BY date, metric
+"""
 REPORT_HOURS_SQL = f"""
 WITH dau AS ({DAU_TABLE_SQL}), orders AS ({ORDER_TABLE_SQL}),
 dates AS (SELECT log_date AS date FROM dau UNION SELECT create_date FROM orders),
