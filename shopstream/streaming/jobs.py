@@ -130,7 +130,25 @@ def preview_table(out_dir: str, stream: str) -> KeyedTable:
     return KeyedTable(f"{out_dir}/preview_{stream}", PREVIEW_SCHEMA, ["position"], [], "last")
 
 
+def _cached(write):
+    """Wrap a micro-batch writer that reads its batch more than once.
+
+    Every action on an uncached batch re-runs its plan, stateful operators
+    included, so such writers cache the batch for the duration of the write.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _start(df: DataFrame, out_dir: str, name: str, trigger: dict, **kw) -> StreamingQuery:
+    """Start one query with its own checkpoint folder."""
     writer = df.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/{name}").trigger(**trigger)
     if "foreach_batch" in kw:
         return writer.outputMode(kw.get("mode", "append")).foreachBatch(kw["foreach_batch"]).start()
@@ -182,7 +200,8 @@ def start_dau_job(
         "log_hour", local_hour("ts", tz)
     )
     table = dau_table(out_dir)
-    q_dau = _start(rows, out_dir, "dau", trigger, mode="update", foreach_batch=lambda df, bid: table.write_batch(df, bid))
+
+    q_dau = _start(rows, out_dir, "dau", trigger, mode="update", foreach_batch=table.write_batch)
     return [q_rejects, q_dau]
 
 
@@ -228,13 +247,11 @@ def start_coupon_alert_job(
     table = window_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         table.write_batch(batch, batch_id)
         if preview:
             _write_preview(alerts.alert_windows(batch), batch_id, out_dir, "alerts")
-        batch.unpersist()
 
-    q_windows = _start(rows, out_dir, "windows", trigger, mode="update", foreach_batch=write)
+    q_windows = _start(rows, out_dir, "windows", trigger, mode="update", foreach_batch=_cached(write) if preview else write)
     return [q_rejects, q_windows]
 
 
@@ -280,12 +297,10 @@ def start_gmv_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dic
     orders, rejects = order_table(out_dir), order_rejects_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         orders.write_batch(changes.decode_orders(batch), batch_id)
         rejects.write_batch(changes.change_rejects(batch), batch_id)
-        batch.unpersist()
 
-    return [_start(msgs, out_dir, "orders", trigger, foreach_batch=write)]
+    return [_start(msgs, out_dir, "orders", trigger, foreach_batch=_cached(write))]
 
 
 def read_orders(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -296,7 +311,11 @@ def start_user_dimension_job(spark: SparkSession, data_dir: str, out_dir: str, t
     """Routed user messages into the user table, every version kept."""
     msgs = cdc.messages(_feed(spark, data_dir), [cdc.USER_TOPIC], once=False)
     users = user_table(out_dir)
-    return [_start(msgs, out_dir, "users", trigger, foreach_batch=lambda b, bid: users.write_batch(changes.decode_users(b), bid))]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        users.write_batch(changes.decode_users(batch), batch_id)
+
+    return [_start(msgs, out_dir, "users", trigger, foreach_batch=write)]
 
 
 def read_users(spark: SparkSession, out_dir: str) -> DataFrame:
