@@ -60,7 +60,7 @@ def report_totals(dau: DataFrame, orders: DataFrame) -> DataFrame:
     return per_day.select("date", F.inline(rows))
 
 
-def _hourly_facts(dau: DataFrame, orders: DataFrame) -> DataFrame:
+def hourly_facts(dau: DataFrame, orders: DataFrame) -> DataFrame:
     """(date, metric, hour, value) for every hour that has data."""
     devices = dau.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("v")).select(
         F.col("log_date").alias("date"), F.lit(DAU).alias("metric"), F.col("log_hour").alias("hour"), F.col("v").cast(_VALUE).alias("value")
@@ -86,7 +86,7 @@ def report_hours(dau: DataFrame, orders: DataFrame) -> DataFrame:
     dates x metrics x hours, made with ``explode`` rather than a join,
     fills empty hours with 0.
     """
-    facts = _hourly_facts(dau, orders)
+    facts = hourly_facts(dau, orders)
     zero = F.lit(0).cast(_VALUE)
     today = facts.select("date", "metric", "hour", F.col("value").alias("today"), zero.alias("yesterday"), F.lit(False).alias("listed"))
     before = facts.select(

@@ -39,3 +39,39 @@ def redelivered(records: DataFrame, topic: str) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(F.lit(topic).alias("topic"), *RECORD_KEY, "copies")
     )
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka source rows in the landed-topic shape.
+
+    Kafka gives ``partition, offset, timestamp, value`` (binary); the jobs
+    read ``topic_partition, msg_offset, arrival_ts, value`` (text), which is
+    also how landed topics are stored, so every job runs on either.
+    """
+    return records.select(
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def read_kafka_stream(spark, servers: str, topic: str, starting: str = "latest") -> DataFrame:
+    """A topic read as a stream from Kafka, in the landed-topic shape.
+
+    Needs the Spark Kafka connector on the classpath.  Offsets live in the
+    query's checkpoint, so a restart resumes where it stopped.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .load()
+    )
+    return from_kafka(raw)
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Routed messages as Kafka sink rows: ``topic`` and ``value``."""
+    return messages.select(F.col("topic"), F.col("value"))

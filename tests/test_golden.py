@@ -254,3 +254,17 @@ def test_search_tokens_rank_and_page(spark):
     assert pages[(2, 3)] == "3" and len([k for k in pages if k[0] == 2]) == 1
     totals = {r.request_id: r.total for r in search.search_total(hits, requests).collect()}
     assert totals == {1: 3, 2: 3, 3: 0, 4: 0, 5: 0, 6: 0}
+
+
+def test_kafka_rows_map_to_the_landed_shape(spark):
+    from shopstream.sources.topics import from_kafka
+
+    when = dt.datetime(2022, 6, 21, tzinfo=dt.timezone.utc)
+    kafka = spark.createDataFrame(
+        [(None, bytearray(b'{"mid": "m", "ts": 5}'), "startup", 3, 17, when, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    landed = from_kafka(kafka)
+    assert landed.columns == ["topic_partition", "msg_offset", "arrival_ts", "value"]
+    (row,) = decode.decode_startup(landed).collect()
+    assert (row.topic_partition, row.msg_offset, row.mid, row.ts) == (3, 17, "m", 5)
