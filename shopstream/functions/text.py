@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # One Han character, or a run of letters and numbers outside the Han script.
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
-# The same rule in RE2 syntax, for DuckDB references.
+# The same rule in RE2 syntax, for the DuckDB statements.
 TOKEN_PATTERN_RE2 = r"\p{Han}|(?:[^\P{L}\p{Han}]|[^\P{N}\p{Han}])+"
 
 

@@ -95,7 +95,7 @@ def dau_daily_approx(startup: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     return startup.groupBy("log_date").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("dau_estimate"))
 
 
-# DuckDB references, composed over the decoded startup rows.
+# Result statements in DuckDB SQL, composed over the decoded startup rows.
 DAU_TABLE_SQL = f"""
 SELECT mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM (
   SELECT *, row_number() OVER (PARTITION BY mid, log_date

@@ -112,7 +112,7 @@ def coupon_accounts_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
     return claims.groupBy("mid", "log_date").agg(estimate.alias("accounts_estimate"))
 
 
-# DuckDB references.
+# Result statements in DuckDB SQL.
 WINDOW_ACTIVITY_SQL = f"""
 WITH e AS ({DECODE_EVENT_SQL}),
 w AS (SELECT e.*, (ts // 3000) * 3000 - 3000 * k AS window_start FROM e, range(10) r(k))

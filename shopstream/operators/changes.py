@@ -93,7 +93,7 @@ def change_rejects(msgs: DataFrame) -> DataFrame:
     return msgs.select(*POSITION, "topic", reason.alias("reason"), "image").where(F.col("reason").isNotNull())
 
 
-# DuckDB references over the flattened messages.
+# Result statements in DuckDB SQL over the flattened messages.
 _DT_OK = (
     "(regexp_full_match(coalesce({c}, ''), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
     "AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"

@@ -97,7 +97,7 @@ def message_rejects(startup: DataFrame, events: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).distinct()
 
 
-# DuckDB reference for the startup decoder; {table} is the landed topic.
+# Result statement in DuckDB SQL for the app-log decoders; {table} is the landed topic.
 DECODE_APP_SQL = """
 WITH raw AS (
   SELECT DISTINCT topic_partition, msg_offset, arrival_ts, value FROM {table}

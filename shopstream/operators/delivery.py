@@ -38,7 +38,7 @@ def late_arrivals(lags: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB references.
+# Result statements in DuckDB SQL.
 REDELIVERED_RECORDS_SQL = """
 SELECT 'startup' AS topic, topic_partition, msg_offset, count(*) AS copies FROM startup_log
 GROUP BY topic_partition, msg_offset HAVING count(*) > 1

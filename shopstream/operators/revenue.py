@@ -56,7 +56,7 @@ def sales_by_province(orders: DataFrame, width: int = PROVINCE_BAND_WIDTH) -> Da
     )
 
 
-# DuckDB references.
+# Result statements in DuckDB SQL.
 ORDER_TABLE_SQL = f"""
 SELECT {", ".join(ORDER_COLUMNS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, pos DESC) AS rn FROM ({DECODE_ORDER_SQL})

@@ -287,7 +287,7 @@ def with_current_buyer(sales: DataFrame, user_table: DataFrame, keep: tuple[str,
     return _finish(joined.unionByName(unknown), keep)
 
 
-# DuckDB references.
+# Result statements in DuckDB SQL.
 _PAIRS_SQL = f"""
 SELECT l.seq AS ls, l.pos AS lp, l.ts AS lts, l.id AS line_id, l.sku_id, l.sku_name, l.order_price,
        o.seq AS os, o.pos AS op, o.ts AS ots, o.id AS order_id, o.order_status, o.create_time, o.user_id, o.create_date

@@ -349,7 +349,7 @@ def report_documents(answers: DataFrame, page_rows: DataFrame, sale_rows: DataFr
     return joined.select("request_id", F.to_json(doc).alias("json"))
 
 
-# ---- DuckDB references ------------------------------------------------------------
+# ---- result statements in DuckDB SQL ------------------------------------------------------------
 
 class _Tokens:
     """``regexp_extract_all`` call of the token rule on a DuckDB column."""

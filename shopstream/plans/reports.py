@@ -126,7 +126,7 @@ def hour_map_series(dau_hourly: DataFrame, gmv_hourly: DataFrame) -> DataFrame:
     return points.groupBy("date", "metric").agg(series.alias("series"))
 
 
-# DuckDB references.
+# Result statements in DuckDB SQL.
 REPORT_TOTALS_SQL = f"""
 WITH dau AS ({DAU_TABLE_SQL}), orders AS ({ORDER_TABLE_SQL}),
 dates AS (SELECT log_date AS date FROM dau UNION SELECT create_date FROM orders),

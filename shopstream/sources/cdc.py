@@ -98,7 +98,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-# DuckDB references.
+# Result statements in DuckDB SQL.
 CDC_ROW_ENTRIES_SQL = """
 SELECT DISTINCT seq, ts, table_name, event_type, coalesce(len(rows), 0) AS n_rows
 FROM cdc_entry WHERE db_name = 'shop' AND entry_type = 'ROWDATA'

@@ -191,7 +191,7 @@ def test_age_in_365_day_years(spark):
     assert got == [20, 19, 0, 0]
 
 
-def test_shares_keep_the_reference_rounding(spark):
+def test_shares_round_half_up_and_keep_whole_remainders(spark):
     hits = spark.createDataFrame(
         [(1, "a", 19, "M"), (1, "b", 20, "M"), (1, "c", 30, "F"), (1, "d", 31, "F"), (1, "e", 45, "F"), (1, "f", 0, None)],
         "request_id long, order_detail_id string, user_age int, user_gender string",
