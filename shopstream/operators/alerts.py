@@ -83,6 +83,16 @@ def device_window_activity(windows: DataFrame) -> DataFrame:
     )
 
 
+def candidates(windows: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Windows with enough coupon accounts to alert, browsed or not.
+
+    Accounts only accumulate, so a window leaves this set never; a window
+    that alerted can stop alerting only by a later ``clickItem``, which keeps
+    it here.  Storing these is enough to keep the alert table exact.
+    """
+    return windows.where(F.size("uids") >= min_accounts)
+
+
 def alerting(windows: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Windows that break the rule: enough coupon accounts and no item viewed."""
     return windows.where((F.size("uids") >= min_accounts) & ~F.col("browsed"))

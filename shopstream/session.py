@@ -15,6 +15,10 @@ SESSION_SETTINGS = {
     # Collecting aggregates (sets and lists per window or group) stay
     # hash-based for more keys per task before falling back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Streaming state (daily first starts, open windows, join buffers) lives
+    # in RocksDB off the JVM heap, with changelog checkpoints per batch.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -121,7 +121,7 @@ def sale_table(out_dir: str) -> KeyedTable:
 
 
 def window_table(out_dir: str) -> KeyedTable:
-    """Current summary of each device window; later batches replace it."""
+    """Current summary of each window that can alert; later batches replace it."""
     return KeyedTable(f"{out_dir}/windows", WINDOW_SCHEMA, ["mid", "window_end"], [], "last")
 
 
@@ -225,9 +225,11 @@ def start_coupon_alert_job(
     """App actions into per-device 30 s windows sliding by 3 s, and alerts.
 
     Windows are aggregated in update mode: each micro-batch stores the
-    current summary of every window it touched, so a later ``clickItem``
-    cancels an alert and no final flush is needed.  Redelivered records are
-    dropped within the watermark.  Alerts are read from the window table.
+    current summary of every touched window that has enough coupon accounts
+    to alert, so a later ``clickItem`` cancels an alert and no final flush
+    is needed.  Accounts only grow, so a window that ever alerted is always
+    rewritten when it changes.  Redelivered records are dropped within the
+    watermark.  Alerts are read from the window table.
     """
     raw = T.read_table_stream(spark, data_dir, T.EVENT_LOG)
     classified = decode.classify_records(raw, EVENT_FIELDS, tz)
@@ -247,7 +249,7 @@ def start_coupon_alert_job(
     table = window_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
+        table.write_batch(alerts.candidates(batch), batch_id)
         if preview:
             _write_preview(alerts.alert_windows(batch), batch_id, out_dir, "alerts")
 
