@@ -8,7 +8,7 @@ not change it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import SHOP_TZ, local_hour
@@ -62,6 +62,24 @@ def new_devices(dau: DataFrame) -> DataFrame:
     return device_first_days(dau).groupBy("log_date").agg(F.count(F.lit(1)).alias("new_devices"))
 
 
+def device_retention(dau: DataFrame, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """Per first-day cohort: its size and how many devices start again k days later.
+
+    Each device's first day comes from a window over that device's own DAU
+    rows (at most one per day), so the only shuffle is by device and no
+    device can grow a group beyond the number of days.
+    """
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    rows = dau.select("mid", "log_date", first.alias("first_day")).select(
+        "first_day", F.datediff("log_date", "first_day").alias("offset")
+    )
+    counts = [F.count_if(F.col("offset") == 0).alias("cohort")] + [
+        F.count_if(F.col("offset") == k).alias(f"day{k}") for k in offsets
+    ]
+    rates = [(F.col(f"day{k}") / F.col("cohort")).alias(f"day{k}_rate") for k in offsets]
+    return rows.groupBy("first_day").agg(*counts).select("first_day", "cohort", *[f"day{k}" for k in offsets], *rates)
+
+
 def unseen_device_days(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Device-days of a batch that the stored seen set does not hold yet.
 
@@ -124,3 +142,11 @@ WHERE arrival_ms > 1772928000000
   AND NOT EXISTS (SELECT 1 FROM stored t WHERE t.mid = d.mid AND t.log_date = d.log_date)
 GROUP BY mid, log_date
 """
+DEVICE_RETENTION_SQL = f"""
+WITH d AS (SELECT mid, log_date, min(log_date) OVER (PARTITION BY mid) AS first_day FROM ({DAU_TABLE_SQL}))
+SELECT first_day, count(*) FILTER (WHERE log_date = first_day) AS cohort,
+  count(*) FILTER (WHERE log_date = first_day + 1) AS day1, count(*) FILTER (WHERE log_date = first_day + 7) AS day7,
+  count(*) FILTER (WHERE log_date = first_day + 1) / count(*) FILTER (WHERE log_date = first_day) AS day1_rate,
+  count(*) FILTER (WHERE log_date = first_day + 7) / count(*) FILTER (WHERE log_date = first_day) AS day7_rate
+FROM d GROUP BY first_day
+"""

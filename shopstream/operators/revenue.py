@@ -48,6 +48,11 @@ def gmv_hourly(orders: DataFrame) -> DataFrame:
     )
 
 
+def gmv_by_status(orders: DataFrame) -> DataFrame:
+    """Orders and exact order value per creation day and inserted status code."""
+    return _amount_and_count(orders, ["create_date", "order_status"]).select("create_date", "order_status", "orders", "amount")
+
+
 def sales_by_province(orders: DataFrame, width: int = PROVINCE_BAND_WIDTH) -> DataFrame:
     """Orders and value per province, with ``floor(orders / width)`` as band."""
     per = _amount_and_count(orders.where(F.col("province_id").isNotNull()), ["province_id"])
@@ -75,3 +80,7 @@ SELECT province_id, count(*) AS orders, CAST(sum(total_amount) AS DOUBLE) AS amo
   CAST(count(*) // 100 AS BIGINT) AS band
 FROM ({ORDER_TABLE_SQL}) WHERE province_id IS NOT NULL GROUP BY province_id
 """
+GMV_BY_STATUS_SQL = f"""
+SELECT create_date, order_status, count(*) AS orders, CAST(sum(total_amount) AS DOUBLE) AS amount
+FROM ({ORDER_TABLE_SQL}) GROUP BY create_date, order_status
+"""

@@ -98,6 +98,11 @@ def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.new_devices(_dau(spark, data_dir))
 
 
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-day cohort of devices: size and day-1 and day-7 returns."""
+    return activity.device_retention(_dau(spark, data_dir))
+
+
 def dau_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-days that arrivals after the cutoff add to the stored DAU."""
     raw = _startup(spark, data_dir)
@@ -182,6 +187,11 @@ def gmv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.gmv_hourly(_orders(spark, data_dir))
 
 
+def gmv_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and order value per creation day and status code."""
+    return revenue.gmv_by_status(_orders(spark, data_dir))
+
+
 def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, order value and count band per province."""
     return revenue.sales_by_province(_orders(spark, data_dir))
