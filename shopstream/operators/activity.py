@@ -95,12 +95,19 @@ def unseen_device_days(batch: DataFrame, seen: DataFrame) -> DataFrame:
 def dau_increment(startup: DataFrame, cutoff_ms: int) -> DataFrame:
     """Device-days that records arriving after ``cutoff_ms`` add to the stored DAU.
 
-    ``startup`` holds decoded rows with their ``arrival_ms``; the stored set is
-    what arrived at or before the cutoff.
+    ``startup`` holds decoded rows with their ``arrival_ms``; the stored set
+    is what arrived at or before the cutoff.  When both sides come from one
+    log, a single aggregate per device-day answers it: whether any record
+    was stored, and the lowest ``ts`` among the later ones.  That decodes
+    the log once and shuffles it once; ``unseen_device_days`` is the
+    anti-join for a seen set kept as its own table.
     """
-    stored = startup.where(F.col("arrival_ms") <= cutoff_ms).select(*DAU_KEY).distinct()
-    batch = startup.where(F.col("arrival_ms") > cutoff_ms)
-    return unseen_device_days(batch, stored)
+    late = F.col("arrival_ms") > F.lit(cutoff_ms)
+    per_day = startup.groupBy(*DAU_KEY).agg(
+        F.coalesce(F.bool_or(~late), F.lit(False)).alias("stored"),
+        F.min(F.when(late, F.col("ts"))).alias("ts"),
+    )
+    return per_day.where(~F.col("stored") & F.col("ts").isNotNull()).select("mid", "log_date", "ts")
 
 
 def dau_daily_approx(startup: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

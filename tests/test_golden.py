@@ -268,3 +268,15 @@ def test_kafka_rows_map_to_the_landed_shape(spark):
     assert landed.columns == ["topic_partition", "msg_offset", "arrival_ts", "value"]
     (row,) = decode.decode_startup(landed).collect()
     assert (row.topic_partition, row.msg_offset, row.mid, row.ts) == (3, 17, "m", 5)
+
+
+def test_seen_set_anti_join_matches_single_pass(spark):
+    from pyspark.sql import functions as F
+
+    msgs = [{"mid": m, "ts": ts} for m, ts in [("a", 10), ("a", 5), ("b", 7), ("c", 3), ("c", 1)]]
+    rows = decode.decode_startup(B.topic(spark, msgs, arrival_ms=[100, 300, 300, 100, 300]), once=False)
+    rows = rows.withColumn("arrival_ms", F.when(F.col("msg_offset").isin(0, 3), F.lit(100)).otherwise(F.lit(300)))
+    single = {(r.mid, str(r.log_date), r.ts) for r in activity.dau_increment(rows, 200).collect()}
+    stored = rows.where("arrival_ms <= 200").select("mid", "log_date").distinct()
+    joined = {(r.mid, str(r.log_date), r.ts) for r in activity.unseen_device_days(rows.where("arrival_ms > 200"), stored).collect()}
+    assert single == joined == {("b", "1970-01-01", 7)}
