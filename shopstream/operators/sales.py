@@ -246,6 +246,17 @@ def user_versions(users: DataFrame) -> DataFrame:
     )
 
 
+def _buyer_key(sales: DataFrame) -> list:
+    """Join key of a sale: its user id, or a never-matching key for no user.
+
+    Sales without a user id keep a key of their own (flagged, and spread by
+    line id), so one left join serves every sale and no NULL key gathers in
+    one partition.
+    """
+    missing = F.col("user_id").isNull()
+    return [missing.alias("_no_user"), F.when(missing, F.col("order_detail_id")).otherwise(F.col("user_id")).alias("_key")]
+
+
 def with_buyer_as_of(sales: DataFrame, users: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sale rows with the buyer's profile current at their emit position.
 
@@ -253,20 +264,20 @@ def with_buyer_as_of(sales: DataFrame, users: DataFrame, keep: tuple[str, ...] =
     sale's position: an equi-join on the user id with a range condition,
     so at most one row comes out per sale.  The join is a plain shuffle
     join, so AQE splits a user with a very large share of the sales over
-    several tasks.  Sales without a user id bypass the join.
+    several tasks.
     """
     sale_cols = [c for c in sales.columns]
-    versions = user_versions(users)
-    known = sales.where(F.col("user_id").isNotNull())
-    at = F.struct(known["emit_seq"].alias("s"), known["emit_pos"].alias("p"))
+    versions = user_versions(users).select(F.lit(False).alias("_v_no_user"), "*")
+    keyed = sales.select("*", *_buyer_key(sales))
+    at = F.struct(keyed["emit_seq"].alias("s"), keyed["emit_pos"].alias("p"))
     cond = (
-        (known["user_id"] == versions["_uid"])
+        (keyed["_key"] == versions["_uid"])
+        & (keyed["_no_user"] == versions["_v_no_user"])
         & (versions["_from"] < at)
         & (versions["_until"].isNull() | (at <= versions["_until"]))
     )
-    resolved = known.join(versions, cond, "left").select(*sale_cols, "profile")
-    unknown = sales.where(F.col("user_id").isNull()).select(*sale_cols, F.lit(None).cast(_profile_type()).alias("profile"))
-    return _finish(resolved.unionByName(unknown), keep)
+    resolved = keyed.join(versions, cond, "left").select(*sale_cols, "profile")
+    return _finish(resolved, keep)
 
 
 def _profile_type():
@@ -277,14 +288,17 @@ def with_current_buyer(sales: DataFrame, user_table: DataFrame, keep: tuple[str,
     """Sale rows with each buyer's current profile from the user table.
 
     A left join on the user id; AQE splits a hot user's partition.  Sales
-    without a user id bypass the join instead of landing in one partition.
+    without a user id carry a never-matching key spread by line id.
     """
     sale_cols = [c for c in sales.columns]
-    dim = user_table.select(F.col("id").alias("_uid"), _profile(F.col("user_level"), F.col("birthday"), F.col("gender")).alias("profile"))
-    known = sales.where(F.col("user_id").isNotNull())
-    joined = known.join(dim, known["user_id"] == dim["_uid"], "left").select(*sale_cols, "profile")
-    unknown = sales.where(F.col("user_id").isNull()).select(*sale_cols, F.lit(None).cast(_profile_type()).alias("profile"))
-    return _finish(joined.unionByName(unknown), keep)
+    dim = user_table.select(
+        F.lit(False).alias("_v_no_user"),
+        F.col("id").alias("_uid"),
+        _profile(F.col("user_level"), F.col("birthday"), F.col("gender")).alias("profile"),
+    )
+    keyed = sales.select("*", *_buyer_key(sales))
+    cond = (keyed["_key"] == dim["_uid"]) & (keyed["_no_user"] == dim["_v_no_user"])
+    return _finish(keyed.join(dim, cond, "left").select(*sale_cols, "profile"), keep)
 
 
 # Result statements in DuckDB SQL.

@@ -1,16 +1,16 @@
 """Dashboard reports over the DAU and order tables.
 
-Each report is a union of small per-day or per-hour aggregates followed by
-one more aggregate, never a join: the inputs are already reduced to a few
-rows per day, so the plans stay one shuffle deep beyond the tables.
+Each report reads each of its inputs once and ends in one aggregate, with
+no join: Spark cannot share a scan between branches that prune columns
+differently, so a second branch over the DAU or order table would decode
+the raw logs again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity
 from shopstream.operators.activity import DAU_TABLE_SQL
 from shopstream.operators.revenue import ORDER_TABLE_SQL
 
@@ -32,22 +32,27 @@ def _by_day(df: DataFrame, date_col: str, **measures) -> DataFrame:
     )
 
 
-def report_dates(dau: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every date of the DAU table and of the order table."""
-    return dau.select(F.col("log_date").alias("date")).union(orders.select(F.col("create_date").alias("date"))).distinct()
-
-
 def report_totals(dau: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per date: active devices, new devices and order amount, as id/value rows."""
-    daily = activity.dau_daily(dau)
-    fresh = activity.new_devices(dau)
-    amounts = orders.groupBy("create_date").agg(F.sum("total_amount").alias("amount"))
-    parts = (
-        _by_day(daily, "log_date", dau=F.col("dau"))
-        .unionByName(_by_day(fresh, "log_date", new_mid=F.col("new_devices")))
-        .unionByName(_by_day(amounts, "create_date", amount=F.col("amount")))
+    """Per date: active devices, new devices and order amount, as id/value rows.
+
+    One pass over each input: a DAU row is new when its date is the
+    device's first, found with a window over that device's own rows (at
+    most one per day); the order amounts join by a union and one aggregate.
+    """
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    devices = dau.select("log_date", first.alias("first_day")).select(
+        F.col("log_date").alias("date"),
+        F.lit(1).cast(_VALUE).alias("dau"),
+        F.when(F.col("log_date") == F.col("first_day"), 1).otherwise(0).cast(_VALUE).alias("new_mid"),
+        F.lit(None).cast(_VALUE).alias("amount"),
     )
-    per_day = parts.groupBy("date").agg(
+    money = orders.select(
+        F.col("create_date").alias("date"),
+        F.lit(None).cast(_VALUE).alias("dau"),
+        F.lit(None).cast(_VALUE).alias("new_mid"),
+        F.col("total_amount").cast(_VALUE).alias("amount"),
+    )
+    per_day = devices.unionByName(money).groupBy("date").agg(
         F.coalesce(F.sum("dau"), F.lit(0)).alias("dau"),
         F.coalesce(F.sum("new_mid"), F.lit(0)).alias("new_mid"),
         F.sum("amount").alias("amount"),
@@ -61,20 +66,19 @@ def report_totals(dau: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def hourly_facts(dau: DataFrame, orders: DataFrame) -> DataFrame:
-    """(date, metric, hour, value) for every hour that has data."""
+    """(date, metric, hour, value) for every date and hour that has rows.
+
+    Order hours whose amounts are all NULL stay, with value 0, so every
+    order date is present.
+    """
     devices = dau.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("v")).select(
         F.col("log_date").alias("date"), F.lit(DAU).alias("metric"), F.col("log_hour").alias("hour"), F.col("v").cast(_VALUE).alias("value")
     )
-    amount = (
-        orders.where(F.col("total_amount").isNotNull())
-        .groupBy("create_date", "create_hour")
-        .agg(F.sum("total_amount").alias("v"))
-        .select(
-            F.col("create_date").alias("date"),
-            F.lit(ORDER_AMOUNT).alias("metric"),
-            F.col("create_hour").alias("hour"),
-            F.col("v").cast(_VALUE).alias("value"),
-        )
+    amount = orders.groupBy("create_date", "create_hour").agg(F.sum("total_amount").alias("v")).select(
+        F.col("create_date").alias("date"),
+        F.lit(ORDER_AMOUNT).alias("metric"),
+        F.col("create_hour").alias("hour"),
+        F.coalesce(F.col("v"), F.lit(0)).cast(_VALUE).alias("value"),
     )
     return devices.unionByName(amount)
 
@@ -82,23 +86,26 @@ def hourly_facts(dau: DataFrame, orders: DataFrame) -> DataFrame:
 def report_hours(dau: DataFrame, orders: DataFrame) -> DataFrame:
     """All 24 hours of each report date and metric, today beside the day before.
 
-    Yesterday's figures are the same facts shifted by one day; a spine of
-    dates x metrics x hours, made with ``explode`` rather than a join,
-    fills empty hours with 0.
+    Each hourly fact emits its own cell, the same figure shifted to the
+    next day as "yesterday", and the 48 empty cells of its date (both
+    metrics, all hours), so the inputs are read once and no join is needed.
+    The facts are at most 24 rows per date and metric, which bounds the
+    empty cells.
     """
-    facts = hourly_facts(dau, orders)
     zero = F.lit(0).cast(_VALUE)
-    today = facts.select("date", "metric", "hour", F.col("value").alias("today"), zero.alias("yesterday"), F.lit(False).alias("listed"))
-    before = facts.select(
-        F.date_add("date", 1).alias("date"), "metric", "hour", zero.alias("today"), F.col("value").alias("yesterday"), F.lit(False).alias("listed")
+    cell = "struct<date:date,metric:string,hour:string,today:decimal(38,2),yesterday:decimal(38,2),listed:boolean>"
+    own = F.struct(F.col("date"), F.col("metric"), F.col("hour"), F.col("value").alias("today"), zero.alias("yesterday"), F.lit(True).alias("listed"))
+    shifted = F.struct(
+        F.date_add("date", 1).alias("date"), F.col("metric"), F.col("hour"), zero.alias("today"), F.col("value").alias("yesterday"), F.lit(False).alias("listed")
     )
-    spine = (
-        report_dates(dau, orders)
-        .select("date", F.explode(F.array(F.lit(DAU), F.lit(ORDER_AMOUNT))).alias("metric"))
-        .select("date", "metric", F.explode(F.array(*[F.lit(h) for h in HOURS])).alias("hour"))
-        .select("date", "metric", "hour", zero.alias("today"), zero.alias("yesterday"), F.lit(True).alias("listed"))
+    spine = F.array(
+        *[
+            F.struct(F.col("date"), F.lit(m).alias("metric"), F.lit(h).alias("hour"), zero.alias("today"), zero.alias("yesterday"), F.lit(True).alias("listed"))
+            for m in (DAU, ORDER_AMOUNT)
+            for h in HOURS
+        ]
     )
-    cells = today.unionByName(before).unionByName(spine)
+    cells = hourly_facts(dau, orders).select(F.inline(F.concat(F.array(own, shifted).cast(f"array<{cell}>"), spine.cast(f"array<{cell}>"))))
     return (
         cells.groupBy("date", "metric", "hour")
         .agg(F.sum("today").alias("today"), F.sum("yesterday").alias("yesterday"), F.bool_or("listed").alias("listed"))
