@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import MINUTE_MS
+from shopstream.functions.time import MINUTE_MS, SHOP_TZ, local_date
 from shopstream.operators.decode import DECODE_EVENT_SQL
 from shopstream.operators.keyed import last_per_key
 
@@ -115,6 +115,18 @@ def coupon_alerts(alert_rows: DataFrame) -> DataFrame:
     return best.select("alert_id", "mid", "uids", "item_ids", "events", F.col("window_end").alias("ts"))
 
 
+def alerts_per_day(alert_rows: DataFrame, tz: str = SHOP_TZ) -> DataFrame:
+    """Per local day of the alert: alerts, devices and distinct accounts involved."""
+    day = alert_rows.select(local_date("ts", tz).alias("log_date"), "mid", "uids")
+    counts = day.groupBy("log_date").agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices"))
+    accounts = (
+        day.select("log_date", F.explode("uids").alias("uid")).distinct().groupBy("log_date").agg(F.count(F.lit(1)).alias("accounts"))
+    )
+    return counts.join(accounts, "log_date", "left").select(
+        "log_date", "alerts", "devices", F.coalesce("accounts", F.lit(0)).alias("accounts")
+    )
+
+
 def coupon_accounts_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Sketch estimate of distinct coupon accounts per device and local day."""
     claims = events.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
@@ -148,3 +160,12 @@ SELECT alert_id, mid, uids, item_ids, events, window_end AS ts FROM (
   FROM ({ALERT_WINDOWS_SQL})
 ) WHERE rn = 1
 """
+COUPON_ALERT_DAILY_SQL = f"""
+WITH a AS (
+  SELECT DATE '1970-01-01' + CAST(floor((ts + 28800000) / 86400000) AS INTEGER) AS log_date, mid, uids
+  FROM ({COUPON_ALERT_SQL})
+)
+SELECT log_date, count(*) AS alerts, count(DISTINCT mid) AS devices,
+  (SELECT count(DISTINCT u) FROM (SELECT unnest(b.uids) AS u FROM a b WHERE b.log_date = a.log_date)) AS accounts
+FROM a GROUP BY log_date
+"""

@@ -219,6 +219,16 @@ def search_total(hits: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def zero_hit_searches(totals: DataFrame, requests: DataFrame) -> DataFrame:
+    """Logged searches without a hit, counted per searched day and keyword."""
+    none = totals.where(F.col("total") == 0).select("request_id")
+    return (
+        requests.join(none, "request_id", "left_semi")
+        .groupBy("dt", "keyword")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+
+
 def facet_age(hits: DataFrame) -> DataFrame:
     """Hits per request and buyer age."""
     return hits.groupBy("request_id", "user_age").agg(F.count(F.lit(1)).alias("hits"))
@@ -461,3 +471,8 @@ qt AS (SELECT DISTINCT request_id, day, unnest(toks) AS token FROM kw),
 docs AS (SELECT DISTINCT s.order_detail_id, s.dt, unnest(dt.tokens) AS token FROM s JOIN dt USING (sku_name))
 SELECT DISTINCT qt.request_id, docs.order_detail_id FROM qt JOIN docs ON docs.dt = qt.day AND docs.token = qt.token
 """
+SEARCH_ZERO_HITS_SQL = f"""
+SELECT q.dt, q.keyword, count(*) AS requests
+FROM ({_REQ_SQL}) q JOIN ({SEARCH_TOTAL_SQL}) t USING (request_id) WHERE t.total = 0
+GROUP BY q.dt, q.keyword
+"""

@@ -249,6 +249,11 @@ def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.coupon_alerts(alerts.alert_windows(_windows(spark, data_dir)))
 
 
+def coupon_alert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupon alerts per local day with the devices and accounts involved."""
+    return alerts.alerts_per_day(coupon_alerts(spark, data_dir))
+
+
 def coupon_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct coupon accounts per device and day."""
     return alerts.coupon_accounts_approx(decode.decode_event(_events(spark, data_dir), once=False))
@@ -346,6 +351,12 @@ def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_total(_hits(spark, data_dir), _requests(spark, data_dir))
 
 
+def search_zero_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged searches without a hit per searched day and keyword."""
+    requests = _requests(spark, data_dir)
+    return search.zero_hit_searches(search.search_total(_hits(spark, data_dir), requests), requests)
+
+
 def facet_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per search and buyer age."""
     return search.facet_age(_hits(spark, data_dir))
