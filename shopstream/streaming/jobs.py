@@ -87,6 +87,9 @@ CHANGE_REJECT_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("topic", _S), StructField("reason", _S)]
     + [StructField("image", MapType(_S, _S))]
 )
+ROUTED_SCHEMA = StructType(
+    [StructField("topic", _S), StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("ts", LongType()), StructField("value", _S)]
+)
 PREVIEW_SCHEMA = StructType([StructField("stream", _S), StructField("position", IntegerType()), StructField("row", _S)])
 
 
@@ -268,24 +271,34 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_table_stream(spark, data_dir, T.CDC_ENTRY)
 
 
-def start_cdc_routing_job(
-    spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = CATCH_UP, lateness: str = FEED_LATENESS
-) -> list[StreamingQuery]:
+def topic_table(out_dir: str, topic: str) -> KeyedTable:
+    """Routed messages of one topic, one folder per topic."""
+    return KeyedTable(f"{out_dir}/topics/{topic}", ROUTED_SCHEMA, ["seq", "pos"], [], "last")
+
+
+def start_cdc_routing_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = CATCH_UP) -> list[StreamingQuery]:
     """The shop database's feed into one folder per topic of JSON messages.
 
-    Redelivered entries are dropped within the watermark on commit time
-    (copies share ``seq`` and ``ts``).  The file sink commits each
-    micro-batch once, so a restart neither loses nor repeats messages.
+    Each micro-batch writes its messages to its own folder in each topic,
+    overwriting it on replay, so a restart neither loses nor repeats a
+    batch.  A redelivered entry can land in any later batch; its messages
+    are identical copies, which readers drop, so no state has to remember
+    every ``seq`` ever seen.
     """
     routed = cdc.route(_feed(spark, data_dir)).select("seq", "ts", "topic", "rows")
-    timed = routed.withColumn("commit_time", event_time("ts")).withWatermark("commit_time", lateness)
-    once = timed.dropDuplicatesWithinWatermark(["seq"])
-    msgs = cdc.flatten(once).select("topic", "seq", "pos", "ts", F.to_json("image").alias("value"))
-    return [_start(msgs, out_dir, "topics", trigger, path=f"{out_dir}/topics", partition_by=["topic"])]
+    msgs = cdc.flatten(routed).select("topic", "seq", "pos", "ts", F.to_json("image").alias("value"))
+    tables = {topic: topic_table(out_dir, topic) for _, _, topic in cdc.ROUTES}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for topic, table in tables.items():
+            table.write_batch(batch.where(F.col("topic") == topic), batch_id)
+
+    return [_start(msgs, out_dir, "topics", trigger, foreach_batch=_cached(write))]
 
 
 def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/topics").select("topic", "seq", "pos", "ts", "value")
+    parts = [topic_table(out_dir, topic).read_once(spark) for _, _, topic in cdc.ROUTES]
+    return cdc.union_all(parts).select("topic", "seq", "pos", "ts", "value")
 
 
 def start_gmv_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:

@@ -87,3 +87,25 @@ def test_change_feed_jobs_equal_batch(spark, sf001, scratch):
     assert _same(routed.select("topic", "seq", "pos", "ts"), flat.select("topic", "seq", "pos", "ts"))
     parsed = routed.select("seq", "pos", F.from_json("value", "map<string,string>").alias("image"))
     assert _same(parsed, flat.select("seq", "pos", "image"))
+
+
+def test_routing_drops_a_late_redelivery(spark, scratch):
+    from . import builders as B
+
+    e = B.entry
+    first = [
+        e(1, 1_000, "order_info", "ROWDATA", "INSERT", [B.order_row("1", "2022-01-01 00:00:00", "1.00")]),
+        e(2, 2_000, "user_info", "ROWDATA", "INSERT", [B.user_row("u", "2000-01-01", "M")]),
+    ]
+    # Made up for the test: seq 2 delivered again a day of commit time later.
+    later = [
+        e(3, 86_400_000, "order_detail", "ROWDATA", "INSERT", [B.line_row("1", "1")]),
+        e(2, 2_000, "user_info", "ROWDATA", "INSERT", [B.user_row("u", "2000-01-01", "M")]),
+    ]
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    B.feed(spark, first).coalesce(1).write.mode("append").parquet(T.table_path(landing, T.CDC_ENTRY))
+    jobs.run(jobs.start_cdc_routing_job(spark, landing, out, jobs.CATCH_UP))
+    B.feed(spark, later).coalesce(1).write.mode("append").parquet(T.table_path(landing, T.CDC_ENTRY))
+    jobs.run(jobs.start_cdc_routing_job(spark, landing, out, jobs.CATCH_UP))
+    got = sorted((r.topic, r.seq, r.pos) for r in jobs.read_routed(spark, out).collect())
+    assert got == [("order_detail", 3, 1), ("order_info", 1, 1), ("user_info", 2, 1)]
