@@ -318,6 +318,10 @@ def start_gmv_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dic
     return [_start(msgs, out_dir, "orders", trigger, foreach_batch=_cached(write))]
 
 
+def read_order_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    return order_rejects_table(out_dir).read(spark).select("seq", "pos", "topic", "reason", "image")
+
+
 def read_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     return order_table(out_dir).read(spark).select(*ORDER_FIELDS, "create_date", "create_hour")
 

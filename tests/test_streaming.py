@@ -80,6 +80,8 @@ def test_change_feed_jobs_equal_batch(spark, sf001, scratch):
     jobs.run(jobs.start_cdc_routing_job(spark, landing, f"{out}/routing", jobs.CATCH_UP))
 
     assert _same(jobs.read_orders(spark, f"{out}/gmv"), catalog.order_table(spark, sf001))
+    order_rejects = catalog.order_rejects(spark, sf001).where(F.col("topic") == "order_info")
+    assert _same(jobs.read_order_rejects(spark, f"{out}/gmv"), order_rejects)
     assert _same(jobs.read_users(spark, f"{out}/users"), catalog.user_table(spark, sf001))
     assert _same(jobs.read_sales(spark, f"{out}/sales"), catalog.sale_detail(spark, sf001))
     routed = jobs.read_routed(spark, f"{out}/routing")
