@@ -25,36 +25,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+# A scan with fewer splits than this is spread over this many tasks.
+SPREAD_TASKS = 8
 
-    A small file with one row group scans as one or two tasks, which would
-    leave the per-record parsing to a single core.  Large inputs already have
-    more splits than cores and pass through unchanged.  Filters and column
-    pruning still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def spread(df: DataFrame, tasks: int = SPREAD_TASKS) -> DataFrame:
+    """Round-robin a scan that yields only a handful of splits.
 
-def read_table_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming scan of one landed table.
-
-    A landed table is either a folder of Parquet files, read as new files
-    arrive, or a single file.  The file source needs a folder, so a single
-    file is read through its parent folder with a name filter.
+    A small file with one row group scans as one or two tasks, which would
+    leave the per-record parsing to a single core.  Such scans are spread
+    over a few tasks (never more than the cores); inputs with more splits,
+    which every large table has, pass through unchanged.  Filters and
+    column pruning still reach the scan below the repartition.
     """
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(data_dir, name)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.getFileStatus(jvm_path).isFile():
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-    return reader.parquet(path)
+    target = min(tasks, df.sparkSession.sparkContext.defaultParallelism)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
