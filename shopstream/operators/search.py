@@ -208,6 +208,27 @@ def page(ranked_hits: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def deepest_rank(requests: DataFrame) -> int:
+    """The last rank any request's page reaches: one number for the whole batch."""
+    deepest = requests.agg(F.max(F.col("startpage").cast("long") * F.col("size"))).first()[0]
+    return int(deepest or 0)
+
+
+def ranked_top(hits: DataFrame, k: int) -> DataFrame:
+    """Ranks 1..k of every request, as ``ranked`` gives them.
+
+    A ``row_number`` filter against a literal lets Spark keep only the top
+    ``k`` rows of each request inside every map task before the shuffle,
+    so a request with a huge hit list never sends it whole to one task.
+    """
+    return ranked(hits).where(F.col("rank") <= F.lit(k))
+
+
+def page_of_top(hits: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requested pages, ranking only as deep as the deepest page."""
+    return page(ranked_top(hits, deepest_rank(requests)), requests)
+
+
 # ---- counts, facets and shares ------------------------------------------------
 
 

@@ -384,7 +384,7 @@ def search_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of ranked hits of every search."""
-    return search.page(search.ranked(_hits(spark, data_dir)), _requests(spark, data_dir))
+    return search.page_of_top(_hits(spark, data_dir), _requests(spark, data_dir))
 
 
 def facet_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +403,7 @@ def search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     hits = _hits(spark, data_dir)
     counts = search.share_counts(hits, requests)
-    rows = search.page(search.ranked(hits), requests)
+    rows = search.page_of_top(hits, requests)
     return search.search_answers(requests, counts, rows)
 
 
@@ -412,6 +412,6 @@ def search_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     docs = _documents(spark, data_dir)
     hits = _hits(spark, data_dir, docs)
-    rows = search.page(search.ranked(hits), requests)
+    rows = search.page_of_top(hits, requests)
     answers = search.search_answers(requests, search.share_counts(hits, requests), rows)
     return search.report_documents(answers, rows, docs.select(*sales.SALE_COLUMNS))

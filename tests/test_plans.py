@@ -39,3 +39,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_json_is_parsed_once_per_record(spark, sf001):
     plan = plan_of(catalog.decode_startup(spark, sf001))
     assert plan.count("parseJson") == 1
+
+
+def test_pages_rank_only_the_top_before_the_shuffle(spark, sf001):
+    plan = plan_of(catalog.search_page(spark, sf001))
+    assert plan.count("WindowGroupLimit") == 2
