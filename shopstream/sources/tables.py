@@ -42,3 +42,24 @@ def spread(df: DataFrame, tasks: int = SPREAD_TASKS) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def read_table_stream(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming scan of one landed table.
+
+    A landed table is either a folder of Parquet files, read as new files
+    arrive, or a single file.  The file source needs a folder, so a single
+    file is read through its parent folder with a name filter.
+    """
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(data_dir, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
