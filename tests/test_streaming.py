@@ -8,6 +8,7 @@ result every time it is complete, and the idle restart must not change it.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from shopstream.sources import tables as T
 from shopstream.streaming import jobs
 
 from .compare import rows_of_spark
+from .conftest import data_root
 
 PARTS = 4
 
@@ -40,52 +42,57 @@ def _two_runs(spark, src, landing, name, order_col, start):
     jobs.run(start())
 
 
-def test_dau_job_equals_batch_and_survives_restart(spark, sf001, scratch):
+@pytest.fixture(params=["sf0.01", "odd"])
+def sample(request):
+    return f"{data_root()}/{request.param}"
+
+
+def test_dau_job_equals_batch_and_survives_restart(spark, sample, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
 
     def start():
         return jobs.start_dau_job(spark, landing, out, jobs.CATCH_UP)
 
-    _two_runs(spark, sf001, landing, T.STARTUP_LOG, "arrival_ts", start)
+    _two_runs(spark, sample, landing, T.STARTUP_LOG, "arrival_ts", start)
     first = jobs.read_dau(spark, out)
-    assert _same(first, catalog.dau_table(spark, sf001))
+    assert _same(first, catalog.dau_table(spark, sample))
     before = sorted(rows_of_spark(first), key=repr)
     jobs.run(start())
     assert sorted(rows_of_spark(jobs.read_dau(spark, out)), key=repr) == before
     rejects = jobs.read_app_rejects(spark, out)
-    assert _same(rejects, catalog.message_rejects(spark, sf001).where(F.col("topic") == "startup"))
+    assert _same(rejects, catalog.message_rejects(spark, sample).where(F.col("topic") == "startup"))
 
 
-def test_coupon_alert_job_equals_batch(spark, sf001, scratch):
+def test_coupon_alert_job_equals_batch(spark, sample, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
 
     def start():
         return jobs.start_coupon_alert_job(spark, landing, out, jobs.CATCH_UP)
 
-    _two_runs(spark, sf001, landing, T.EVENT_LOG, "arrival_ts", start)
-    assert _same(jobs.read_coupon_alerts(spark, out), catalog.coupon_alerts(spark, sf001))
+    _two_runs(spark, sample, landing, T.EVENT_LOG, "arrival_ts", start)
+    assert _same(jobs.read_coupon_alerts(spark, out), catalog.coupon_alerts(spark, sample))
 
 
-def test_change_feed_jobs_equal_batch(spark, sf001, scratch):
+def test_change_feed_jobs_equal_batch(spark, sample, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    _land(spark, sf001, landing, T.CDC_ENTRY, "seq", range(0, PARTS // 2))
+    _land(spark, sample, landing, T.CDC_ENTRY, "seq", range(0, PARTS // 2))
     jobs.run(jobs.start_gmv_job(spark, landing, f"{out}/gmv", jobs.CATCH_UP))
     jobs.run(jobs.start_user_dimension_job(spark, landing, f"{out}/users", jobs.CATCH_UP))
     jobs.run(jobs.start_sale_detail_job(spark, landing, f"{out}/sales", f"{out}/users", jobs.CATCH_UP))
     jobs.run(jobs.start_cdc_routing_job(spark, landing, f"{out}/routing", jobs.CATCH_UP))
-    _land(spark, sf001, landing, T.CDC_ENTRY, "seq", range(PARTS // 2, PARTS))
+    _land(spark, sample, landing, T.CDC_ENTRY, "seq", range(PARTS // 2, PARTS))
     jobs.run(jobs.start_gmv_job(spark, landing, f"{out}/gmv", jobs.CATCH_UP))
     jobs.run(jobs.start_user_dimension_job(spark, landing, f"{out}/users", jobs.CATCH_UP))
     jobs.run(jobs.start_sale_detail_job(spark, landing, f"{out}/sales", f"{out}/users", jobs.CATCH_UP))
     jobs.run(jobs.start_cdc_routing_job(spark, landing, f"{out}/routing", jobs.CATCH_UP))
 
-    assert _same(jobs.read_orders(spark, f"{out}/gmv"), catalog.order_table(spark, sf001))
-    order_rejects = catalog.order_rejects(spark, sf001).where(F.col("topic") == "order_info")
+    assert _same(jobs.read_orders(spark, f"{out}/gmv"), catalog.order_table(spark, sample))
+    order_rejects = catalog.order_rejects(spark, sample).where(F.col("topic") == "order_info")
     assert _same(jobs.read_order_rejects(spark, f"{out}/gmv"), order_rejects)
-    assert _same(jobs.read_users(spark, f"{out}/users"), catalog.user_table(spark, sf001))
-    assert _same(jobs.read_sales(spark, f"{out}/sales"), catalog.sale_detail(spark, sf001))
+    assert _same(jobs.read_users(spark, f"{out}/users"), catalog.user_table(spark, sample))
+    assert _same(jobs.read_sales(spark, f"{out}/sales"), catalog.sale_detail(spark, sample))
     routed = jobs.read_routed(spark, f"{out}/routing")
-    flat = catalog.cdc_flatten(spark, sf001)
+    flat = catalog.cdc_flatten(spark, sample)
     assert _same(routed.select("topic", "seq", "pos", "ts"), flat.select("topic", "seq", "pos", "ts"))
     parsed = routed.select("seq", "pos", F.from_json("value", "map<string,string>").alias("image"))
     assert _same(parsed, flat.select("seq", "pos", "image"))
