@@ -276,7 +276,7 @@ def topic_table(out_dir: str, topic: str) -> KeyedTable:
     return KeyedTable(f"{out_dir}/topics/{topic}", ROUTED_SCHEMA, ["seq", "pos"], [], "last")
 
 
-def start_cdc_routing_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = CATCH_UP) -> list[StreamingQuery]:
+def start_cdc_routing_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:
     """The shop database's feed into one folder per topic of JSON messages.
 
     Each micro-batch writes its messages to its own folder in each topic,
