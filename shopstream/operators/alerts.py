@@ -127,6 +127,17 @@ def alerts_per_day(alert_rows: DataFrame, tz: str = SHOP_TZ) -> DataFrame:
     )
 
 
+def shared_alert_accounts(alert_rows: DataFrame, tz: str = SHOP_TZ) -> DataFrame:
+    """Accounts named in alerts of more than one device on the same local day.
+
+    One row per day and account with the number of distinct alerting
+    devices; the pairs are made distinct first, so a busy device counts once.
+    """
+    pairs = alert_rows.select(local_date("ts", tz).alias("log_date"), "mid", F.explode("uids").alias("uid")).distinct()
+    per_account = pairs.groupBy("log_date", "uid").agg(F.count(F.lit(1)).alias("devices"))
+    return per_account.where(F.col("devices") > 1)
+
+
 def coupon_accounts_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Sketch estimate of distinct coupon accounts per device and local day."""
     claims = events.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
@@ -169,3 +180,10 @@ SELECT log_date, count(*) AS alerts, count(DISTINCT mid) AS devices,
   (SELECT count(DISTINCT u) FROM (SELECT unnest(b.uids) AS u FROM a b WHERE b.log_date = a.log_date)) AS accounts
 FROM a GROUP BY log_date
 """
+ALERT_ACCOUNT_OVERLAP_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT DATE '1970-01-01' + CAST(floor((ts + 28800000) / 86400000) AS INTEGER) AS log_date, mid, unnest(uids) AS uid
+  FROM ({COUPON_ALERT_SQL})
+)
+SELECT log_date, uid, count(*) AS devices FROM p GROUP BY log_date, uid HAVING count(*) > 1
+"""

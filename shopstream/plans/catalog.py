@@ -254,6 +254,11 @@ def coupon_alert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alerts_per_day(coupon_alerts(spark, data_dir))
 
 
+def alert_account_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts shared by the alerts of several devices on one day."""
+    return alerts.shared_alert_accounts(coupon_alerts(spark, data_dir))
+
+
 def coupon_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct coupon accounts per device and day."""
     return alerts.coupon_accounts_approx(decode.decode_event(_events(spark, data_dir), once=False))
