@@ -30,9 +30,12 @@ from pyspark.sql import functions as F
 # About this many labelled documents, spread evenly over the table, teach the insult terms.
 SAMPLE_DOCS = 20_000
 MAX_TERMS = 5_000
-MIN_DOCS = 4
-MIN_WEIGHT = 2.5
-STEMS = (4, 5, 6)
+# A term must occur in this many toxic documents, and in this share of them.
+MIN_DOCS, MIN_SHARE = 4, 0.01
+MIN_WEIGHT = 3.5
+STEMS = range(3, 9)
+# Clause weight at which a text is as likely toxic as clean.
+EVEN_WEIGHT = 3.5
 
 INSULTS = {word: 3.0 for word in "idiot moron scum loser pathetic worthless disgusting stupid trash clown".split()}
 THREATS = {word: 2.0 for word in "kill hurt destroy burn crush murder strangle".split()}
@@ -62,8 +65,25 @@ def learn_terms(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str
     if not sizes:
         return {}
     odds = F.log((F.col("toxic") + 0.5) / (sizes.toxic + 1)) - F.log((F.col("clean") + 0.5) / (sizes.clean + 1))
-    best = counts.where((F.col("toxic") >= MIN_DOCS) & (F.col("term") != "")).withColumn("weight", odds).where(F.col("weight") >= MIN_WEIGHT)
-    return {row.term: row.weight for row in best.orderBy(F.desc(F.col("toxic") * F.col("weight")), "term").limit(MAX_TERMS).collect()}
+    best = counts.where((F.col("toxic") >= max(MIN_DOCS, MIN_SHARE * sizes.toxic)) & (F.col("term") != "")).withColumn("weight", odds).where(F.col("weight") >= MIN_WEIGHT)
+    return telling(best.orderBy(F.desc(F.col("toxic") * F.col("weight")), "term").limit(MAX_TERMS).collect())
+
+
+def telling(terms: list) -> dict[str, float]:
+    """Weights of the terms, without beginnings that only echo a longer term.
+
+    If nearly all toxic documents with ``lose*`` have ``loser``, the beginning adds
+    nothing but clean words.
+    """
+    echoes = set()
+    toxic = {term.term: term for term in terms}
+    for term in terms:
+        word = term.term.rstrip("*")
+        for size in STEMS:
+            shorter = toxic.get(f"{word[:size]}*") if size < len(word) or not term.term.endswith("*") else None
+            if shorter and term.toxic >= 0.9 * shorter.toxic and term.weight > shorter.weight:
+                echoes.add(shorter.term)
+    return {term.term: term.weight for term in terms if term.term not in echoes}
 
 
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,19 +162,19 @@ def clause_weight(symbols: Iterable[Symbol]) -> float:
 
 
 def toxicity(text: str | None, lexicon: Lexicon) -> float:
-    """0 to 1 for a whole text; 0 if it is null or no clause matches."""
+    """0 to 1 for a whole text, growing with the weight of its clauses; null counts as empty."""
     words = (text or "").lower().split()
     symbols = list(map(lexicon.__getitem__, words))
-    if not any(symbol and symbol[1] for symbol in symbols):
-        return 0.0
     total, clause = 0.0, []
+    if not any(symbol and symbol[1] for symbol in symbols):
+        words = []
     for word, symbol in zip(words, symbols):
         # A word between a negation and an insult separates them.
         clause.append(symbol or ("word", 0.0))
         if _CLAUSE_END.search(word[-1]):
             total += clause_weight(clause)
             clause = []
-    return 1.0 - math.exp(-0.6 * (total + clause_weight(clause)))
+    return 1.0 / (1.0 + math.exp(EVEN_WEIGHT - total - clause_weight(clause)))
 
 
 def with_toxicity(docs: DataFrame, terms: dict[str, float]) -> DataFrame:
