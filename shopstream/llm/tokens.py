@@ -8,15 +8,14 @@ the remembered words with array operations.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at a time, and words remembered per worker.
-SLICE_BYTES = 2**24
-REMEMBERED_WORDS = 1_000_000
+SLICE_BYTES = 2**22
+REMEMBERED_WORDS = 300_000
 
 
 class WordTokenizer:
@@ -33,8 +32,9 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends_word[[number for token, number in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self._known: dict[str, tuple[int, ...]] = {}
-        self._marks = {mark: tuple(self._tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ".,"}
+        # Ids as little-endian unsigned 32-bit bytes: a tenth of the memory of Python numbers.
+        self._known: dict[str, bytes] = {}
+        self._marks = {mark: self._encoded(mark) for mark in ".,"}
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (UINT32), in order; a null text has none."""
@@ -52,8 +52,8 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         self._learn(distinct)
         known = [self._known[word] for word in distinct]
-        lengths = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter(chain.from_iterable(known), np.uint32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        flat = np.frombuffer(b"".join(known), "<u4")
         starts = np.cumsum(lengths) - lengths
         codes = coded.indices.to_numpy()
         counts = lengths[codes]
@@ -74,15 +74,18 @@ class WordTokenizer:
         for at in range(0, len(plain), 50):
             self._learn_plain(plain[at : at + 50])
         for word in stems.difference(plain):
-            self._known[word] = tuple(self._tokenizer.encode(word, add_special_tokens=False).ids)
+            self._known[word] = self._encoded(word)
         for word in marked:
             self._known[word] = self._known[word[:-1]] + self._marks[word[-1]]
 
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _learn_plain(self, words: list[str]) -> None:
         """Words of letters only: each is one run whose last id ends a word."""
-        ids = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         start = 0
         ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
         for word, end in zip(words, ends, strict=True):
-            self._known[word] = tuple(ids[start:end])
+            self._known[word] = ids[start:end].tobytes()
             start = end
