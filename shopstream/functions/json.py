@@ -14,10 +14,24 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_object(value: Column) -> Column:
-    """VARIANT of a JSON object text; NULL for invalid JSON or a non-object."""
-    parsed = F.try_parse_json(value)
-    return F.when(value.rlike(r"^[ \t\n\r]*\{"), parsed)
+# Closes the array that a record is parsed in; no record holds it by chance.
+_END = "end-of-record-5f0c1a"
+
+
+def parse_enclosed(value: Column) -> Column:
+    """VARIANT of ``[value, end]``; NULL if the text is not valid JSON there.
+
+    The parser stops after the first value, so text behind an object would go
+    unnoticed if the object were parsed on its own.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+
+
+def whole_object(enclosed: Column) -> Column:
+    """VARIANT of the record if it is one JSON object and nothing else, else NULL."""
+    whole = F.try_variant_get(enclosed, "$[1]", "string") == F.lit(_END)
+    record = F.variant_get(enclosed, "$[0]", "variant")
+    return F.when(whole & F.schema_of_variant(record).startswith("OBJECT"), record)
 
 
 def field_type(variant: Column, name: str) -> Column:

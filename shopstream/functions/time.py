@@ -65,12 +65,13 @@ def local_hour(ts_ms: Column | str, tz: str = SHOP_TZ) -> Column:
     return F.date_format(_local_wall_clock(ts_ms, tz), "HH")
 
 
-def day_start_ms(day: Column | str, tz: str = SHOP_TZ) -> Column:
-    """Epoch ms of local midnight of a DATE in a fixed-offset zone."""
-    off = offset_ms(tz)
-    if off is None:
-        raise ValueError("day_start_ms needs a fixed-offset zone")
-    return F.unix_date(_col(day)).cast("bigint") * F.lit(DAY_MS) - F.lit(off)
+# Instants of the years 1 to 9999, a day short at either end so that every zone's date fits.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
+
+
+def has_date(ts_ms: Column | str) -> Column:
+    """True when an epoch-millisecond value names an instant of the years 1 to 9999."""
+    return _col(ts_ms).between(FIRST_MS, LAST_MS)
 
 
 def millis(ts: Column | str) -> Column:
@@ -78,11 +79,6 @@ def millis(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 
 
-def event_time(ts_ms: Column | str) -> Column:
-    """TIMESTAMP of an epoch-millisecond instant, for watermarks and windows."""
-    return F.timestamp_millis(_col(ts_ms))
-
-
 # Local date-time text as the shop database writes it.
 LOCAL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -92,6 +88,7 @@ def is_local_datetime(text: Column | str) -> Column:
     text = _col(text)
     return (
         text.isNotNull()
+        & (F.length(text) == 19)  # the pattern's end also matches before a last line feed
         & text.rlike(LOCAL_DATETIME_PATTERN)
         & F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd").isNotNull()
         & (F.substring(text, 12, 2).cast("int") < 24)
@@ -117,7 +114,7 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_iso_date(text: Column | str) -> Column:
     """DATE of 'yyyy-MM-dd' text; NULL for anything else."""
     text = _col(text)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_PATTERN) & (F.length(text) == 10), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def age_in_years(as_of: Column | str, birthday_text: Column | str) -> Column:

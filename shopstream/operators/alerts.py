@@ -54,16 +54,30 @@ def activity_aggregates() -> list[Column]:
     ]
 
 
-def window_activity(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+def claimed_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """``mid, window_start`` of the windows with enough coupon accounts to alert.
+
+    Only claims are placed in windows, and only counted, so the evidence of
+    all other windows is never gathered.
+    """
+    claims = events.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
+    accounts = claims.select("mid", "uid", F.explode(window_starts(F.col("ts"))).alias("window_start")).distinct()
+    return accounts.groupBy("mid", "window_start").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= min_accounts).drop("accounts")
+
+
+def window_activity(events: DataFrame, only: DataFrame | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Each device's actions summarised for every window that holds one of them.
 
-    ``events`` holds decoded app actions, each delivered record once.
+    ``events`` holds decoded app actions, each delivered record once; ``only``
+    names the windows wanted (``mid, window_start``), all if left out.
     Columns: ``mid, window_start, window_end, n_events, uids, item_ids,
     browsed, events``.
     """
     placed = events.select(
         "mid", "uid", "evid", "itemid", "ts", F.explode(window_starts(F.col("ts"), window_ms, slide_ms)).alias("window_start")
     )
+    if only is not None:
+        placed = placed.join(only, ["mid", "window_start"], "left_semi")
     return (
         placed.groupBy("mid", "window_start")
         .agg(*activity_aggregates())
@@ -139,9 +153,12 @@ def shared_alert_accounts(alert_rows: DataFrame, tz: str = SHOP_TZ) -> DataFrame
 
 
 def coupon_accounts_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Sketch estimate of distinct coupon accounts per device and local day."""
+    """Sketch estimate of distinct coupon accounts per device and local day.
+
+    Sketches skip empty text, so every account gets a letter in front.
+    """
     claims = events.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("uid"), lg_k)).cast("bigint")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), F.col("uid")), lg_k)).cast("bigint")
     return claims.groupBy("mid", "log_date").agg(estimate.alias("accounts_estimate"))
 
 

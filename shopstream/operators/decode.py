@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import json as J
-from shopstream.functions.time import SHOP_TZ, local_date, local_hour
+from shopstream.functions.time import SHOP_TZ, has_date, local_date, local_hour
 from shopstream.sources.topics import RECORD_KEY, delivered_once
 
 # Fields of a startup message, in wire order.
@@ -29,23 +29,26 @@ def classify_records(records: DataFrame, fields: list[str], tz: str = SHOP_TZ) -
     """Parse each record once and attach its fields and its reject reason.
 
     The result keeps the record key, ``arrival_ts`` and ``value``; ``reason``
-    is NULL for valid records.  The JSON text is parsed a single time per row.
+    is NULL for valid records.  A ``ts`` outside the years 1 to 9999, such as
+    one in nanoseconds, has no date and counts as missing.  The JSON text is
+    parsed a single time per row.
     """
     v = F.col("_v")
-    parsed = records.select(*RECORD_KEY, "arrival_ts", "value", J.parse_object(F.col("value")).alias("_v"))
+    enclosed = records.select(*RECORD_KEY, "arrival_ts", "value", J.parse_enclosed(F.col("value")).alias("_e"))
+    parsed = enclosed.select(*RECORD_KEY, "arrival_ts", "value", J.whole_object(F.col("_e")).alias("_v"))
+    ts = F.try_variant_get(v, "$.ts", "bigint")
     reason = (
         F.when(v.isNull(), F.lit(BAD_JSON))
         .when(~F.coalesce(J.is_nonempty_string(v, "mid"), F.lit(False)), F.lit(NO_MID))
-        .when(~F.coalesce(J.is_integer(v, "ts"), F.lit(False)), F.lit(NO_TS))
+        .when(~F.coalesce(J.is_integer(v, "ts") & has_date(ts), F.lit(False)), F.lit(NO_TS))
     )
-    ts = F.try_variant_get(v, "$.ts", "bigint")
     return parsed.select(
         *RECORD_KEY,
         "arrival_ts",
         "value",
         reason.alias("reason"),
         *[J.string_field(v, f).alias(f) for f in fields],
-        ts.alias("ts"),
+        F.when(has_date(ts), ts).alias("ts"),
     ).select("*", local_date("ts", tz).alias("log_date"), local_hour("ts", tz).alias("log_hour"))
 
 

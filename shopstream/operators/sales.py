@@ -78,7 +78,7 @@ def join_within(l: DataFrame, o: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> Da
     """Inner join of prepared sides on order id and message time within the bound.
 
     The range is stated on the event-time columns, so the same condition
-    drives a batch sort-merge join and a watermarked stream-stream join.
+    serves whole tables and the stored messages around a micro-batch.
     """
     bound = F.make_dt_interval(secs=F.lit(bound_ms / 1000))
     cond = (
@@ -280,10 +280,6 @@ def with_buyer_as_of(sales: DataFrame, users: DataFrame, keep: tuple[str, ...] =
     return _finish(resolved, keep)
 
 
-def _profile_type():
-    return "struct<user_level:string,birthday:string,gender:string>"
-
-
 def with_current_buyer(sales: DataFrame, user_table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sale rows with each buyer's current profile from the user table.
 

@@ -26,9 +26,6 @@ B = 0.75
 SCORE_DECIMALS = 6
 # Facet buckets kept per request and facet.
 FACET_TOP_K = 10
-# A dictionary up to this many words is shipped inside the plan as a literal;
-# a larger one is matched with an equi-join on substrings instead.
-MAX_INLINE_WORDS = 10_000
 # The gender code counted as male; everything else is the female remainder.
 MALE = "M"
 
@@ -55,21 +52,14 @@ def dictionary_words(words: DataFrame) -> DataFrame:
     return cleaned.where(F.col("word") != "").distinct()
 
 
-def words_in_text(texts: DataFrame, text_col: str, words: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+def words_in_text(texts: DataFrame, text_col: str, words: DataFrame) -> DataFrame:
     """``(text, word)`` for every dictionary word inside the lower-cased text.
 
-    A small dictionary, whose size is checked first, travels in the plan as
-    one array literal and is matched with ``filter(words, contains)``.  A
-    larger one is matched exactly by joining the text's substrings of every
-    dictionary word length with the words, so no side is ever broadcast
-    without a bound.
+    Joins the text's substrings of every dictionary word length with the
+    words, so a dictionary of any size is matched alike.  Only the distinct
+    word lengths come to the driver.
     """
-    n_words = words.count()
     lowered = texts.select(F.col(text_col), F.lower(F.col(text_col)).alias("_low"))
-    if n_words <= max_inline:
-        listed = [r["word"] for r in words.collect()]
-        found = F.filter(F.lit(listed) if listed else F.array().cast("array<string>"), lambda w: F.contains(F.col("_low"), w))
-        return lowered.select(text_col, F.explode(found).alias("word"))
     lengths = [r["n"] for r in words.select(F.length("word").alias("n")).distinct().collect()]
     def substrings(n: int) -> Column:
         starts = F.sequence(F.lit(1), F.length("_low") - F.lit(n - 1))
@@ -77,27 +67,27 @@ def words_in_text(texts: DataFrame, text_col: str, words: DataFrame, max_inline:
             F.array().cast("array<string>")
         )
 
-    pieces = F.flatten(F.array(*[substrings(n) for n in lengths]))
+    pieces = F.flatten(F.array(F.array().cast("array<string>"), *[substrings(n) for n in lengths]))
     subs = lowered.select(text_col, F.explode(F.array_distinct(pieces)).alias("word"))
     return subs.join(words, "word").select(text_col, "word")
 
 
-def dictionary_hits_terms(requests: DataFrame, words: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+def dictionary_hits_terms(requests: DataFrame, words: DataFrame) -> DataFrame:
     """Query terms of each request with dictionary words found in its keyword."""
     keywords = requests.where(F.col("keyword").isNotNull()).select("keyword").distinct()
-    expanded = with_dictionary(keywords.select("keyword", tokens(F.col("keyword")).alias("tokens")), "keyword", words, max_inline)
+    expanded = with_dictionary(keywords.select("keyword", tokens(F.col("keyword")).alias("tokens")), "keyword", words)
     return query_terms(requests.join(expanded, "keyword"), F.col("tokens"))
 
 
-def dictionary_documents(sale_rows: DataFrame, words: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+def dictionary_documents(sale_rows: DataFrame, words: DataFrame) -> DataFrame:
     """Search documents whose tokens include the dictionary words of their name."""
-    names = with_dictionary(sku_tokens(sale_rows), "sku_name", words, max_inline)
+    names = with_dictionary(sku_tokens(sale_rows), "sku_name", words)
     return documents(sale_rows.join(names, "sku_name", "left"), F.col("tokens"))
 
 
-def with_dictionary(tokenised: DataFrame, text_col: str, words: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+def with_dictionary(tokenised: DataFrame, text_col: str, words: DataFrame) -> DataFrame:
     """Tokens plus every dictionary word found in the text, sorted and distinct."""
-    found = words_in_text(tokenised.select(text_col).distinct(), text_col, words, max_inline)
+    found = words_in_text(tokenised.select(text_col).distinct(), text_col, words)
     extra = found.groupBy(text_col).agg(F.collect_set("word").alias("_extra"))
     joined = tokenised.join(extra, text_col, "left")
     merged = F.array_sort(F.array_distinct(F.concat(F.coalesce("tokens", F.array().cast("array<string>")), F.coalesce("_extra", F.array().cast("array<string>")))))
@@ -189,18 +179,27 @@ def scored_hits(requests: DataFrame, docs: DataFrame, terms: DataFrame | None =
 
 
 def ranked(hits: DataFrame) -> DataFrame:
-    """Hits ranked per request: score rounded to six places, then row id."""
-    order = Window.partitionBy("request_id").orderBy(
-        F.round("score", SCORE_DECIMALS).desc(), F.col("order_detail_id").asc()
-    )
-    return hits.select("*", F.row_number().over(order).alias("rank"))
+    """Hits ranked per request: score rounded to six places, then row id.
+
+    The hits of all requests are laid out in rank order over range partitions
+    and stored.  A hit's rank is its place within its partition plus the hits
+    of its request in earlier ones, so no task ever sorts all hits of a popular request.
+    """
+    order = [F.round("score", SCORE_DECIMALS).desc(), F.col("order_detail_id").asc()]
+    laid = materialize(hits.repartitionByRange("request_id", *order).withColumn("_part", F.spark_partition_id()), "ranked-hits")
+    earlier = Window.partitionBy("request_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = laid.groupBy("request_id", "_part").agg(F.count(F.lit(1)).alias("_hits"))
+    before = counts.select("request_id", "_part", F.coalesce(F.sum("_hits").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("request_id", "_part").orderBy(*order))
+    placed = laid.withColumn("_place", place).join(before, ["request_id", "_part"])
+    return placed.select(*hits.columns, (F.col("_place") + F.col("_before")).cast("int").alias("rank"))
 
 
 def page(ranked_hits: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested page of each request's ranked hits."""
     req = requests.select("request_id", "startpage", "size")
-    lo = (F.col("startpage") - 1) * F.col("size")
-    hi = F.col("startpage") * F.col("size")
+    lo = (F.col("startpage").cast("bigint") - 1) * F.col("size")
+    hi = F.col("startpage").cast("bigint") * F.col("size")
     return (
         ranked_hits.join(req, "request_id")
         .where((F.col("rank") > lo) & (F.col("rank") <= hi))
@@ -208,27 +207,6 @@ def page(ranked_hits: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def deepest_rank(requests: DataFrame) -> int:
-    """The last rank any request's page reaches: one number for the whole batch."""
-    deepest = requests.agg(F.max(F.col("startpage").cast("long") * F.col("size"))).first()[0]
-    return int(deepest or 0)
-
-
-def ranked_top(hits: DataFrame, k: int) -> DataFrame:
-    """Ranks 1..k of every request, as ``ranked`` gives them.
-
-    A ``row_number`` filter against a literal lets Spark keep only the top
-    ``k`` rows of each request inside every map task before the shuffle,
-    so a request with a huge hit list never sends it whole to one task.
-    """
-    return ranked(hits).where(F.col("rank") <= F.lit(k))
-
-
-def page_of_top(hits: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requested pages, ranking only as deep as the deepest page."""
-    return page(ranked_top(hits, deepest_rank(requests)), requests)
-
-
 # ---- counts, facets and shares ------------------------------------------------
 
 

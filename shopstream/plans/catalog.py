@@ -234,6 +234,12 @@ def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.window_activity(decode.decode_event(_events(spark, data_dir)))
 
 
+def _alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerting windows; the decoded actions are written once and read twice."""
+    actions = search.materialize(decode.decode_event(_events(spark, data_dir)).select("mid", "uid", "evid", "itemid", "ts"), "app-actions")
+    return alerts.alert_windows(alerts.window_activity(actions, alerts.claimed_windows(actions)))
+
+
 def device_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and 30 s window: records, coupon accounts and items, browsing."""
     return alerts.device_window_activity(_windows(spark, data_dir))
@@ -241,12 +247,12 @@ def device_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alerting window per device, before the one-per-minute limit."""
-    return alerts.alert_windows(_windows(spark, data_dir))
+    return _alert_windows(spark, data_dir)
 
 
 def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one coupon-abuse alert per device and minute."""
-    return alerts.coupon_alerts(alerts.alert_windows(_windows(spark, data_dir)))
+    return alerts.coupon_alerts(_alert_windows(spark, data_dir))
 
 
 def coupon_alert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +395,7 @@ def search_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of ranked hits of every search."""
-    return search.page_of_top(_hits(spark, data_dir), _requests(spark, data_dir))
+    return search.page(search.ranked(_hits(spark, data_dir)), _requests(spark, data_dir))
 
 
 def facet_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,7 +414,7 @@ def search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     hits = _hits(spark, data_dir)
     counts = search.share_counts(hits, requests)
-    rows = search.page_of_top(hits, requests)
+    rows = search.page(search.ranked(hits), requests)
     return search.search_answers(requests, counts, rows)
 
 
@@ -417,6 +423,6 @@ def search_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     docs = _documents(spark, data_dir)
     hits = _hits(spark, data_dir, docs)
-    rows = search.page_of_top(hits, requests)
+    rows = search.page(search.ranked(hits), requests)
     answers = search.search_answers(requests, search.share_counts(hits, requests), rows)
     return search.report_documents(answers, rows, docs.select(*sales.SALE_COLUMNS))

@@ -23,15 +23,6 @@ HOURS = [f"{h:02d}" for h in range(24)]
 _VALUE = "decimal(38,2)"
 
 
-def _by_day(df: DataFrame, date_col: str, **measures) -> DataFrame:
-    cols = {"dau": None, "new_mid": None, "amount": None}
-    cols.update(measures)
-    return df.select(
-        F.col(date_col).alias("date"),
-        *[(F.lit(None).cast(_VALUE) if v is None else v.cast(_VALUE)).alias(k) for k, v in cols.items()],
-    )
-
-
 def report_totals(dau: DataFrame, orders: DataFrame) -> DataFrame:
     """Per date: active devices, new devices and order amount, as id/value rows.
 

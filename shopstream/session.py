@@ -12,12 +12,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Collecting aggregates (sets and lists per window or group) stay
-    # hash-based for more keys per task before falling back to sorting.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
-    # Search pages rank each request only as deep as the deepest page asked
-    # for; this lets Spark keep that top-k per task before the shuffle.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Streaming state (daily first starts, open windows, join buffers) lives
     # in RocksDB off the JVM heap, with changelog checkpoints per batch.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -21,31 +21,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of one landed table, spread over the cores if it is small."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Batch scan of one landed table."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
-# A scan with fewer splits than this is spread over this many tasks.
-SPREAD_TASKS = 8
+# Landed files that one micro-batch takes at most, so a backlog is worked off in steps.
+FILES_PER_BATCH = 256
 
 
-def spread(df: DataFrame, tasks: int = SPREAD_TASKS) -> DataFrame:
-    """Round-robin a scan that yields only a handful of splits.
-
-    A small file with one row group scans as one or two tasks, which would
-    leave the per-record parsing to a single core.  Such scans are spread
-    over a few tasks (never more than the cores); inputs with more splits,
-    which every large table has, pass through unchanged.  Filters and
-    column pruning still reach the scan below the repartition.
-    """
-    target = min(tasks, df.sparkSession.sparkContext.defaultParallelism)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def stream_of(spark: SparkSession, source: str | DataFrame, name: str) -> DataFrame:
+    """A job's input: a stream in the landed table's shape as it is, or the table in a folder."""
+    return source if isinstance(source, DataFrame) else read_table_stream(spark, source, name)
 
 
 def read_table_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Streaming scan of one landed table.
 
@@ -54,9 +44,7 @@ def read_table_stream(
     file is read through its parent folder with a name filter.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,6 +1,7 @@
 """Structured Streaming jobs of the shop.
 
-Every job reads a landed table as a stream, reuses the batch operators for
+Every job reads a landed table as a stream, or any streaming DataFrame in that
+table's shape, reuses the batch operators for
 its transformations, and writes through a checkpointed sink, so a restart
 resumes where it stopped and a replayed micro-batch rewrites only its own
 output.  ``trigger`` is ``{"processingTime": "3 seconds"}`` for live runs and
@@ -12,6 +13,8 @@ state and offsets, and one folder per stored table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +31,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from shopstream.functions.time import DAY_MS, SHOP_TZ, event_time, local_hour, offset_ms
+from shopstream.functions.time import SHOP_TZ
 from shopstream.operators import activity, alerts, changes, decode, sales
 from shopstream.operators.changes import ORDER_FIELDS, USER_FIELDS
 from shopstream.operators.decode import EVENT_FIELDS, STARTUP_FIELDS
@@ -40,10 +43,6 @@ from shopstream.streaming.keyed_table import KeyedTable
 LIVE = {"processingTime": "3 seconds"}
 CATCH_UP = {"availableNow": True}
 
-# How late app records may arrive and still count (they can be up to three
-# days late), and how far the change feed's commit times may run out of order.
-APP_LATENESS = "4 days"
-FEED_LATENESS = "10 minutes"
 # Rows shown per micro-batch in the operators' preview.
 PREVIEW_ROWS = 10
 
@@ -65,11 +64,21 @@ ORDER_SCHEMA = StructType(
 USER_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("ts", LongType())] + _fields(USER_FIELDS)
 )
+_POSITIONS = [StructField(c, t) for side in ("line", "order") for c, t in ((f"{side}_seq", LongType()), (f"{side}_pos", IntegerType()))]
 SALE_SCHEMA = StructType(
-    _fields(["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "user_gender"])
-    + [StructField("user_age", IntegerType()), StructField("user_level", _S), StructField("sku_price", DecimalType(18, 2))]
-    + [StructField("sku_name", _S), StructField("dt", DateType())]
-    + [StructField(c, t) for c, t in [("line_seq", LongType()), ("line_pos", IntegerType()), ("order_seq", LongType()), ("order_pos", IntegerType())]]
+    _fields(["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id"])
+    + [StructField("sku_price", DecimalType(18, 2)), StructField("sku_name", _S), StructField("dt", DateType())]
+    + [StructField("emit_seq", LongType()), StructField("emit_pos", IntegerType()), *_POSITIONS]
+)
+_MESSAGE = [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("ts", LongType())]
+LINE_MESSAGE_SCHEMA = StructType(_MESSAGE + _fields(["id", "order_id", "sku_id", "sku_name", "order_price"]) + [StructField("feed_day", DateType())])
+ORDER_MESSAGE_SCHEMA = StructType(
+    _MESSAGE + _fields(["id", "order_status", "create_time", "user_id"]) + [StructField("create_date", DateType()), StructField("feed_day", DateType())]
+)
+ACTION_SCHEMA = StructType(
+    [StructField("topic_partition", IntegerType()), StructField("msg_offset", LongType())]
+    + _fields(["mid", "uid", "evid", "itemid"])
+    + [StructField("ts", LongType()), StructField("log_date", DateType())]
 )
 WINDOW_SCHEMA = StructType(
     [
@@ -123,6 +132,21 @@ def sale_table(out_dir: str) -> KeyedTable:
     )
 
 
+def action_table(out_dir: str) -> KeyedTable:
+    """Decoded app actions by local day; redelivered ones are identical copies."""
+    return KeyedTable(f"{out_dir}/actions", ACTION_SCHEMA, RECORD_KEY, [], "last", ["log_date"])
+
+
+def line_message_table(out_dir: str) -> KeyedTable:
+    """Order-line messages by commit day."""
+    return KeyedTable(f"{out_dir}/line_messages", LINE_MESSAGE_SCHEMA, ["seq", "pos"], [], "last", ["feed_day"])
+
+
+def order_message_table(out_dir: str) -> KeyedTable:
+    """Order messages by commit day."""
+    return KeyedTable(f"{out_dir}/order_messages", ORDER_MESSAGE_SCHEMA, ["seq", "pos"], [], "last", ["feed_day"])
+
+
 def window_table(out_dir: str) -> KeyedTable:
     """Current summary of each window that can alert; later batches replace it."""
     return KeyedTable(f"{out_dir}/windows", WINDOW_SCHEMA, ["mid", "window_end"], [], "last")
@@ -173,39 +197,25 @@ def _write_preview(rows: DataFrame, batch_id: int, out_dir: str, stream: str, n:
 # ---- app logs -------------------------------------------------------------------
 
 
-def _day_window_start(tz: str) -> str:
-    off = offset_ms(tz)
-    if off is None:
-        raise ValueError("daily windows need a fixed-offset zone")
-    return f"{((DAY_MS - off) % DAY_MS) // 1000} seconds"
-
-
 def start_dau_job(
-    spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = LIVE, tz: str = SHOP_TZ, lateness: str = APP_LATENESS
+    spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE, tz: str = SHOP_TZ
 ) -> list[StreamingQuery]:
     """Startup messages into the DAU table, with a rejects output.
 
-    The earliest start per device and day is a streaming aggregate in
-    update mode keyed by the device and its local-day window, so its state
-    expires once the watermark passes the day.  A late record with an
-    earlier ``ts`` updates the row; the table keeps the lowest per key.
+    Each micro-batch stores its earliest start per device and day, and the
+    table keeps the lowest over all batches.  No streaming state is held, so
+    a record counts however late it comes and whatever other clocks say.
     """
-    raw = T.read_table_stream(spark, data_dir, T.STARTUP_LOG)
+    raw = T.stream_of(spark, source, T.STARTUP_LOG)
     classified = decode.classify_records(raw, STARTUP_FIELDS, tz)
     rejects = decode.rejected(classified, "startup")
     q_rejects = _start(rejects, out_dir, "rejects", trigger, path=f"{out_dir}/rejects")
-
-    valid = decode.decoded(classified, STARTUP_FIELDS)
-    timed = valid.withColumn("event_time", event_time("ts")).withWatermark("event_time", lateness)
-    day = F.window("event_time", "1 day", "1 day", _day_window_start(tz))
-    firsts = timed.groupBy("mid", "log_date", day.alias("day")).agg(F.min(F.struct(*activity.DAU_ORDER)).alias("_best"))
-    rows = firsts.select("mid", "log_date", *[F.col(f"_best.{c}").alias(c) for c in activity.DAU_ORDER]).withColumn(
-        "log_hour", local_hour("ts", tz)
-    )
     table = dau_table(out_dir)
 
-    q_dau = _start(rows, out_dir, "dau", trigger, mode="update", foreach_batch=table.write_batch)
-    return [q_rejects, q_dau]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(activity.dau_table(batch), batch_id)
+
+    return [q_rejects, _start(decode.decoded(classified, STARTUP_FIELDS), out_dir, "dau", trigger, foreach_batch=write)]
 
 
 def read_dau(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -217,49 +227,46 @@ def read_app_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_coupon_alert_job(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str,
-    trigger: dict = LIVE,
-    tz: str = SHOP_TZ,
-    lateness: str = APP_LATENESS,
-    preview: bool = False,
+    spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE, tz: str = SHOP_TZ, preview: bool = False
 ) -> list[StreamingQuery]:
     """App actions into per-device 30 s windows sliding by 3 s, and alerts.
 
-    Windows are aggregated in update mode: each micro-batch stores the
-    current summary of every touched window that has enough coupon accounts
-    to alert, so a later ``clickItem`` cancels an alert and no final flush
-    is needed.  Accounts only grow, so a window that ever alerted is always
-    rewritten when it changes.  Redelivered records are dropped within the
-    watermark.  Alerts are read from the window table.
+    Each micro-batch stores its decoded actions by local day, then looks again
+    at the windows it touched, over the stored actions of those days.  Windows with enough
+    coupon accounts are upserted; accounts only grow, so a window that ever alerted is
+    rewritten when it changes, and a later ``clickItem`` cancels its alert.
+    No streaming state is held, so a record counts however late it comes.
+    Alerts are read from the window table.
     """
-    raw = T.read_table_stream(spark, data_dir, T.EVENT_LOG)
+    raw = T.stream_of(spark, source, T.EVENT_LOG)
     classified = decode.classify_records(raw, EVENT_FIELDS, tz)
     q_rejects = _start(decode.rejected(classified, "event"), out_dir, "rejects", trigger, path=f"{out_dir}/rejects")
-
-    valid = decode.decoded(classified, EVENT_FIELDS)
-    timed = valid.withColumn("event_time", event_time("ts")).withWatermark("event_time", lateness)
-    once = timed.dropDuplicatesWithinWatermark(RECORD_KEY)
-    window = F.window("event_time", f"{alerts.WINDOW_MS // 1000} seconds", f"{alerts.SLIDE_MS // 1000} seconds")
-    agg = once.groupBy("mid", window.alias("w")).agg(*alerts.activity_aggregates())
-    rows = agg.select(
-        "mid",
-        F.unix_millis(F.col("w.start")).alias("window_start"),
-        F.unix_millis(F.col("w.end")).alias("window_end"),
-        "n_events", "uids", "item_ids", "browsed", "events",
-    )
-    table = window_table(out_dir)
+    actions, table = action_table(out_dir), window_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(alerts.candidates(batch), batch_id)
+        actions.write_batch(batch, batch_id)
+        new = actions.read_batch(batch.sparkSession, batch_id)
+        touched = new.select("mid", F.explode(alerts.window_starts(F.col("ts"))).alias("window_start")).distinct()
+        near = actions.read_once(batch.sparkSession).where(F.col("log_date").isin(_days_around(new, "log_date")))
+        # A window reaches 30 s either way, so two neighbouring half-minute slots hold all of it.
+        slot = F.floor(F.col("ts") / alerts.WINDOW_MS)
+        slots = new.select("mid", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")).distinct()
+        near = near.withColumn("slot", slot).join(slots, ["mid", "slot"], "left_semi")
+        wanted = alerts.claimed_windows(near).join(touched, ["mid", "window_start"], "left_semi")
+        table.write_batch(alerts.window_activity(near, wanted), batch_id)
         if preview:
-            _write_preview(alerts.alert_windows(batch), batch_id, out_dir, "alerts")
+            _write_preview(alerts.alert_windows(table.read_batch(batch.sparkSession, batch_id)), batch_id, out_dir, "alerts")
 
-    q_windows = _start(rows, out_dir, "windows", trigger, mode="update", foreach_batch=_cached(write) if preview else write)
+    q_windows = _start(decode.decoded(classified, EVENT_FIELDS), out_dir, "windows", trigger, foreach_batch=write)
     return [q_rejects, q_windows]
 
 
+def _days_around(rows: DataFrame, column: str) -> list:
+    """The distinct days of a micro-batch and their neighbours, to prune stored partitions."""
+    days = {row[0] for row in rows.select(column).distinct().collect()}
+    return sorted({day + dt.timedelta(days=step) for day in days for step in (-1, 0, 1)})
+
+
 def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return alerts.coupon_alerts(alerts.alert_windows(window_table(out_dir).read(spark)))
 
@@ -267,16 +274,12 @@ def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---- change feed ------------------------------------------------------------------
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.read_table_stream(spark, data_dir, T.CDC_ENTRY)
-
-
 def topic_table(out_dir: str, topic: str) -> KeyedTable:
     """Routed messages of one topic, one folder per topic."""
     return KeyedTable(f"{out_dir}/topics/{topic}", ROUTED_SCHEMA, ["seq", "pos"], [], "last")
 
 
-def start_cdc_routing_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:
+def start_cdc_routing_job(spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:
     """The shop database's feed into one folder per topic of JSON messages.
 
     Each micro-batch writes its messages to its own folder in each topic,
@@ -285,7 +288,7 @@ def start_cdc_routing_job(spark: SparkSession, data_dir: str, out_dir: str, trig
     are identical copies, which readers drop, so no state has to remember
     every ``seq`` ever seen.
     """
-    routed = cdc.route(_feed(spark, data_dir)).select("seq", "ts", "topic", "rows")
+    routed = cdc.route(T.stream_of(spark, source, T.CDC_ENTRY)).select("seq", "ts", "topic", "rows")
     msgs = cdc.flatten(routed).select("topic", "seq", "pos", "ts", F.to_json("image").alias("value"))
     tables = {topic: topic_table(out_dir, topic) for _, _, topic in cdc.ROUTES}
 
@@ -301,14 +304,14 @@ def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
     return cdc.union_all(parts).select("topic", "seq", "pos", "ts", "value")
 
 
-def start_gmv_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:
+def start_gmv_job(spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:
     """Routed order messages into the order table, with a rejects table.
 
     Stateless: each micro-batch decodes its messages and upserts them; the
     table keeps the greatest feed position per order id, so redelivered
     entries and replays change nothing.
     """
-    msgs = cdc.messages(_feed(spark, data_dir), [cdc.ORDER_TOPIC], once=False)
+    msgs = cdc.messages(T.stream_of(spark, source, T.CDC_ENTRY), [cdc.ORDER_TOPIC], once=False)
     orders, rejects = order_table(out_dir), order_rejects_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -326,9 +329,9 @@ def read_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     return order_table(out_dir).read(spark).select(*ORDER_FIELDS, "create_date", "create_hour")
 
 
-def start_user_dimension_job(spark: SparkSession, data_dir: str, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:
+def start_user_dimension_job(spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:
     """Routed user messages into the user table, every version kept."""
-    msgs = cdc.messages(_feed(spark, data_dir), [cdc.USER_TOPIC], once=False)
+    msgs = cdc.messages(T.stream_of(spark, source, T.CDC_ENTRY), [cdc.USER_TOPIC], once=False)
     users = user_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -343,47 +346,41 @@ def read_users(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_sale_detail_job(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str,
-    users_dir: str,
-    trigger: dict = LIVE,
-    lateness: str = FEED_LATENESS,
-    preview: bool = False,
+    spark: SparkSession, source: str | DataFrame, out_dir: str, users_dir: str, trigger: dict = LIVE, preview: bool = False
 ) -> list[StreamingQuery]:
     """Order headers and lines joined within 30 s into the sale table.
 
-    A watermarked stream-stream inner join matches lines and orders in
-    either arrival order and drops unmatched state once the watermark
-    passes the bound.  Each micro-batch of pairs becomes sale rows whose
-    buyer profile is the version current at the row's feed position, read
-    from the user table that ``start_user_dimension_job`` keeps in
-    ``users_dir``; only the versions of the batch's buyers are joined.
+    Each micro-batch stores its line and order messages by commit day and matches
+    the orders it touched against all stored messages of those days, so both arrival orders
+    work and no commit time, however far ahead, makes others late.  The
+    table holds no buyer fields: ``read_sales`` adds the buyer as of each
+    row's feed position, whether the user job ran before or after.
+    ``users_dir`` serves the preview alone.
     """
-    msgs = cdc.messages(_feed(spark, data_dir), [cdc.ORDER_TOPIC, cdc.LINE_TOPIC], once=False)
-    lines = sales.line_side(changes.decode_lines(msgs)).withWatermark("line_time", lateness)
-    orders = sales.order_side(changes.decode_orders(msgs)).withWatermark("order_time", lateness)
-    pairs = sales.join_within(lines, orders)
-    table = sale_table(out_dir)
-    versions = user_table(users_dir)
-    keep = ("line_seq", "line_pos", "order_seq", "order_pos")
+    msgs = cdc.messages(T.stream_of(spark, source, T.CDC_ENTRY), [cdc.ORDER_TOPIC, cdc.LINE_TOPIC], once=False)
+    lines, orders, table = line_message_table(out_dir), order_message_table(out_dir), sale_table(out_dir)
+    day = F.to_date(F.timestamp_millis("ts")).alias("feed_day")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        found = sales.sales_from_pairs(batch)
-        buyers = found.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-        history = versions.read_versions(batch.sparkSession).join(buyers, "id", "left_semi")
-        rows = sales.with_buyer_as_of(found, history, keep)
-        rows.persist()
-        table.write_batch(rows, batch_id)
+        session = batch.sparkSession
+        lines.write_batch(changes.decode_lines(batch).select("*", day), batch_id)
+        orders.write_batch(changes.decode_orders(batch).select("*", day), batch_id)
+        new_lines, new_orders = lines.read_batch(session, batch_id), orders.read_batch(session, batch_id)
+        days = _days_around(new_lines.select("feed_day").union(new_orders.select("feed_day")), "feed_day")
+        touched = new_lines.select("order_id").union(new_orders.select("id")).distinct()
+        near_lines = lines.read_once(session).where(F.col("feed_day").isin(days)).join(touched, "order_id", "left_semi")
+        near_orders = orders.read_once(session).where(F.col("feed_day").isin(days))
+        table.write_batch(sales.matched_sales(near_lines, near_orders), batch_id)
         if preview:
-            _write_preview(rows.select(*sales.SALE_COLUMNS), batch_id, out_dir, "sales")
-        rows.unpersist()
+            found = sales.with_buyer_as_of(table.read_batch(session, batch_id).limit(PREVIEW_ROWS), user_table(users_dir).read_versions(session))
+            _write_preview(found, batch_id, out_dir, "sales")
 
-    return [_start(pairs, out_dir, "sales", trigger, foreach_batch=write)]
+    return [_start(msgs, out_dir, "sales", trigger, foreach_batch=_cached(write))]
 
 
-def read_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sale_table(out_dir).read(spark).select(*sales.SALE_COLUMNS)
+def read_sales(spark: SparkSession, out_dir: str, users_dir: str) -> DataFrame:
+    """Sale rows with the buyer's profile as of each row's feed position."""
+    return sales.with_buyer_as_of(sale_table(out_dir).read(spark), user_table(users_dir).read_versions(spark)).select(*sales.SALE_COLUMNS)
 
 
 def read_preview(spark: SparkSession, out_dir: str, stream: str) -> DataFrame:

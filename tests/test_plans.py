@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shopstream.operators import search
 from shopstream.plans import catalog
 
 JOBS = [
@@ -41,6 +43,16 @@ def test_json_is_parsed_once_per_record(spark, sf001):
     assert plan.count("parseJson") == 1
 
 
-def test_pages_rank_only_the_top_before_the_shuffle(spark, sf001):
-    plan = plan_of(catalog.search_page(spark, sf001))
-    assert plan.count("WindowGroupLimit") == 2
+def test_ranking_splits_the_hits_of_one_request(spark):
+    hits = spark.range(5000).select(
+        F.lit(1).cast("bigint").alias("request_id"), F.format_string("line%05d", "id").alias("order_detail_id"), (F.col("id") % 7 / 3).alias("score")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = search.ranked(hits)
+        assert "row_number() windowspecdefinition(request_id" in (plan := plan_of(found)) and "_part" in plan
+        rows = found.orderBy("rank").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = sorted((-(i % 7), f"line{i:05d}") for i in range(5000))
+    assert [(r["rank"], r.order_detail_id) for r in rows] == [(n + 1, line) for n, (_, line) in enumerate(expected)]

@@ -16,6 +16,7 @@ from shopstream.plans import catalog
 from shopstream.sources import tables as T
 from shopstream.streaming import jobs
 
+from . import builders as B
 from .compare import rows_of_spark
 from .conftest import data_root
 
@@ -90,7 +91,7 @@ def test_change_feed_jobs_equal_batch(spark, sample, scratch):
     order_rejects = catalog.order_rejects(spark, sample).where(F.col("topic") == "order_info")
     assert _same(jobs.read_order_rejects(spark, f"{out}/gmv"), order_rejects)
     assert _same(jobs.read_users(spark, f"{out}/users"), catalog.user_table(spark, sample))
-    assert _same(jobs.read_sales(spark, f"{out}/sales"), catalog.sale_detail(spark, sample))
+    assert _same(jobs.read_sales(spark, f"{out}/sales", f"{out}/users"), catalog.sale_detail(spark, sample))
     routed = jobs.read_routed(spark, f"{out}/routing")
     flat = catalog.cdc_flatten(spark, sample)
     assert _same(routed.select("topic", "seq", "pos", "ts"), flat.select("topic", "seq", "pos", "ts"))
@@ -99,7 +100,7 @@ def test_change_feed_jobs_equal_batch(spark, sample, scratch):
 
 
 def test_routing_drops_a_late_redelivery(spark, scratch):
-    from . import builders as B
+
 
     e = B.entry
     first = [
@@ -118,3 +119,64 @@ def test_routing_drops_a_late_redelivery(spark, scratch):
     jobs.run(jobs.start_cdc_routing_job(spark, landing, out, jobs.CATCH_UP))
     got = sorted((r.topic, r.seq, r.pos) for r in jobs.read_routed(spark, out).collect())
     assert got == [("order_detail", 3, 1), ("order_info", 1, 1), ("user_info", 2, 1)]
+
+
+DAY_MS = 86_400_000
+START = 1_772_330_400_000  # 2026-03-01 10:00 in the shop's zone
+
+
+def _batches(spark, landing, name, frames, start):
+    """Land each frame as its own file and catch up after it."""
+    for df in frames:
+        df.coalesce(1).write.mode("append").parquet(T.table_path(landing, name))
+        jobs.run(start())
+
+
+def _records(spark, first_offset, messages):
+    return B.topic(spark, messages).withColumn("msg_offset", F.col("msg_offset") + first_offset)
+
+
+def test_a_clock_far_ahead_costs_no_device_its_day(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    starts = [[{"mid": "ahead", "ts": START + 30 * DAY_MS}], [{"mid": "a", "ts": START}], [{"mid": "b", "ts": START + 5}, {"mid": "a", "ts": START - 5}]]
+    frames = [_records(spark, 10 * i, messages) for i, messages in enumerate(starts)]
+    _batches(spark, landing, T.STARTUP_LOG, frames, lambda: jobs.start_dau_job(spark, landing, out, jobs.CATCH_UP))
+    assert {(r.mid, r.ts) for r in jobs.read_dau(spark, out).collect()} == {("ahead", START + 30 * DAY_MS), ("a", START - 5), ("b", START + 5)}
+
+
+def test_a_clock_far_ahead_costs_no_alert(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    claim = lambda mid, uid, ts: {"mid": mid, "uid": uid, "evid": "coupon", "itemid": "1", "ts": ts}
+    # One device's three claims arrive in three batches, behind another's clock 30 days ahead.
+    batches = [[claim("ahead", "x", START + 30 * DAY_MS), claim("a", "u1", START)], [claim("a", "u2", START + 1000)], [claim("a", "u3", START + 2000)]]
+    frames = [_records(spark, 10 * i, messages) for i, messages in enumerate(batches)]
+    _batches(spark, landing, T.EVENT_LOG, frames, lambda: jobs.start_coupon_alert_job(spark, landing, out, jobs.CATCH_UP))
+    found = jobs.read_coupon_alerts(spark, out)
+    assert _same(found, catalog.coupon_alerts(spark, landing))
+    assert {(r.mid, tuple(r.uids)) for r in found.collect()} == {("a", ("u1", "u2", "u3"))}
+
+
+def test_a_commit_time_far_ahead_costs_no_sale_and_users_may_come_last(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    e, when = B.entry, "2026-03-01 10:00:00"
+    frames = [
+        [e(1, START, "user_info", "ROWDATA", "INSERT", [B.user_row("u1", "2000-01-01", "M")]),
+         e(2, START + 30 * DAY_MS, "order_info", "ROWDATA", "INSERT", [B.order_row("1", when, "1.00")]),
+         e(3, START + 30 * DAY_MS, "order_detail", "ROWDATA", "INSERT", [B.line_row("11", "1")])],
+        [e(4, START, "order_detail", "ROWDATA", "INSERT", [B.line_row("21", "2")])],
+        [e(5, START + 9000, "order_info", "ROWDATA", "INSERT", [B.order_row("2", when, "1.00")])],
+    ]
+    start = lambda: jobs.start_sale_detail_job(spark, landing, f"{out}/sales", f"{out}/users", jobs.CATCH_UP)
+    _batches(spark, landing, T.CDC_ENTRY, [B.feed(spark, rows) for rows in frames], start)
+    jobs.run(jobs.start_user_dimension_job(spark, landing, f"{out}/users", jobs.CATCH_UP))
+    found = jobs.read_sales(spark, f"{out}/sales", f"{out}/users")
+    assert _same(found, catalog.sale_detail(spark, landing))
+    assert {(r.order_detail_id, r.user_gender) for r in found.collect()} == {("11", "M"), ("21", "M")}
+
+
+def test_jobs_take_any_stream_in_the_landed_shape(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _records(spark, 0, [{"mid": "a", "ts": START}]).write.parquet(T.table_path(landing, T.STARTUP_LOG))
+    source = T.read_table_stream(spark, landing, T.STARTUP_LOG).where("topic_partition = 0")
+    jobs.run(jobs.start_dau_job(spark, source, out, jobs.CATCH_UP))
+    assert [r.mid for r in jobs.read_dau(spark, out).collect()] == ["a"]
