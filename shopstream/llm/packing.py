@@ -68,6 +68,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str, size: int) -> It
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         columns = zip(*rows) if rows else [[]] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        pa.default_memory_pool().release_unused()
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at a time, and words remembered per worker.
-SLICE_BYTES = 2**22
-REMEMBERED_WORDS = 300_000
+SLICE_BYTES = 2**21
+REMEMBERED_WORDS = 200_000
 
 
 class WordTokenizer:
