@@ -29,17 +29,19 @@ def paragraph_sums(text: Column) -> Column:
     Paragraphs are the text's lines, each with its line feed: a text's
     fingerprint is the sum of its paragraphs' fingerprints.
     """
-    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    hashes = F.array(*[_total(paragraphs, lambda p, seed=seed: F.pmod(F.xxhash64(F.lit(seed), p), F.lit(HASH_MODULUS))) for seed in range(HASH_LANES)])
+    hashes = _once(
+        F.split(F.coalesce(text, F.lit("")), "\n"),
+        lambda paragraphs: F.array(*[_total(paragraphs, lambda p, seed=seed: F.pmod(F.xxhash64(F.lit(seed), p), F.lit(HASH_MODULUS))) for seed in range(HASH_LANES)]),
+    )
     clauses = F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), r"[.,;:!?|\n]\s*"), lambda c: c != ""), lambda c: F.xxhash64(c))
     # Bits above the lane number give the sign, so both come from one hash.
-    marks = F.transform(
+    marks = _once(clauses, lambda found: F.transform(
         F.sequence(F.lit(0), F.lit(MARK_LANES - 1)),
         lambda lane: F.aggregate(
-            clauses, F.lit(0).cast("bigint"),
+            found, F.lit(0).cast("bigint"),
             lambda total, h: total + F.when(h.bitwiseAND(F.lit(MARK_LANES - 1)) == lane, F.lit(1) - F.shiftright(h, 6).bitwiseAND(F.lit(1)) * 2).otherwise(F.lit(0)),
         ),
-    )
+    ))
     return F.concat(_modulo(hashes, HASH_MODULUS), _modulo(marks, MARK_MODULUS))
 
 
@@ -62,12 +64,21 @@ def as_text(sums: Column) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """0 to 1: 1 for equal fingerprints, near 0 for texts without common clauses."""
+    return _once(F.struct(left.alias("left"), right.alias("right")), lambda pair: _likeness(pair["left"], pair["right"]))
+
+
+def _likeness(left: Column, right: Column) -> Column:
     a, b = _marks(left), _marks(right)
     norms = F.sqrt(_total(a, lambda x: x * x)) * F.sqrt(_total(b, lambda x: x * x))
     cosine = _total(F.zip_with(a, b, lambda x, y: x * y), lambda x: x) / F.nullif(norms, F.lit(0.0))
     return F.when(left == right, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(cosine, F.lit(0.0)))))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed a single time, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _total(items: Column, value) -> Column:
     return F.aggregate(items, F.lit(0).cast("bigint"), lambda total, item: total + value(item))
 
