@@ -33,14 +33,13 @@ def paragraph_sums(text: Column) -> Column:
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda paragraphs: F.array(*[_total(paragraphs, lambda p, seed=seed: F.pmod(F.xxhash64(F.lit(seed), p), F.lit(HASH_MODULUS))) for seed in range(HASH_LANES)]),
     )
-    clauses = F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), r"[.,;:!?|\n]\s*"), lambda c: c != ""), lambda c: F.xxhash64(c))
-    # Bits above the lane number give the sign, so both come from one hash.
-    marks = _once(clauses, lambda found: F.transform(
+    clauses = F.filter(F.split(F.coalesce(text, F.lit("")), r"[.,;:!?|\n]\s*"), lambda c: c != "")
+    # An even code adds one to its lane, the odd code after it takes one away.  Counting by
+    # removal keeps the loop over clauses out of lambda functions.
+    codes = F.transform(clauses, lambda c: F.pmod(F.xxhash64(c), F.lit(2 * MARK_LANES)).cast("int"))
+    marks = _once(codes, lambda found: F.transform(
         F.sequence(F.lit(0), F.lit(MARK_LANES - 1)),
-        lambda lane: F.aggregate(
-            found, F.lit(0).cast("bigint"),
-            lambda total, h: total + F.when(h.bitwiseAND(F.lit(MARK_LANES - 1)) == lane, F.lit(1) - F.shiftright(h, 6).bitwiseAND(F.lit(1)) * 2).otherwise(F.lit(0)),
-        ),
+        lambda lane: (F.size(F.array_remove(found, lane * 2 + 1)) - F.size(F.array_remove(found, lane * 2))).cast("bigint"),
     ))
     return F.concat(_modulo(hashes, HASH_MODULUS), _modulo(marks, MARK_MODULUS))
 
