@@ -1,14 +1,16 @@
 """Removal of passages that repeat word for word across or within documents.
 
-Every line is normalised and hashed, digests are grouped over the whole
-corpus, and each keeps its earliest place by ``(doc_id, line number)``.  The
-other places are repeats; neighbouring repeats join into passages, and
-passages of at least ``min_words`` words are cut out.  Their offsets in the
-original text stay in the result.
+Texts are cut into clauses, since a copied passage need not fill whole lines.
+Every clause is normalised and hashed, a short one together with the words after
+it.  Digests are grouped over the whole corpus, and each keeps its earliest
+place by ``(doc_id, start)``.  The other places are repeats; those that touch
+join into passages, and passages of at least ``min_words`` words are cut out.
+Their offsets in the original text stay in the result.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -16,46 +18,62 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_WORDS = 50
+# A passage may begin and end inside a clause, where its outermost words go unseen:
+# forty words in whole clauses stand for a passage of about fifty.
+MIN_WORDS = 40
+# Fewer words than this recur by chance.
+UNIT_WORDS = 8
+
+_WORD = re.compile(r"\S+")
+_CLAUSE_END = re.compile(r"[.,;:!?|]$")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Documents that lose passages: ``doc_id``, ``removed_words``, ``passages`` and ``clean_text``.
 
     ``passages`` lists ``start`` and ``length`` in code points of the original
-    text (line feeds between the lines included), ``words``, and the document
-    and line where the passage's first line stays.  Lines are compared as
-    lower-cased words joined by single spaces; blank lines neither repeat nor
-    part a passage.  Null texts, rows without ``doc_id`` and documents without
-    a repeat give no row.  Rows that repeat a ``doc_id`` count as one document.
+    text, ``words``, and the document and offset where the passage's first
+    clause stays.  Case and the kind of white space don't matter.  Null texts,
+    rows without ``doc_id`` and documents without a repeat give no row.  Rows
+    that repeat a ``doc_id`` count as one document.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").dropDuplicates(["doc_id"])
-    lines = texts.mapInArrow(_digests, "doc_id long, line_no int, start long, length long, words int, digest long")
+    units = texts.mapInArrow(_digests, "doc_id long, start long, length int, word_no int, words int, digest long")
     earliest = (
-        lines.where("words > 0").groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("kept"), F.count(F.lit(1)).alias("places"))
+        units.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count(F.lit(1)).alias("places"))
         .where("places > 1").select("digest", "kept")
     )
-    repeats = lines.where("words > 0").join(earliest, "digest").where(F.struct("doc_id", "line_no") > F.col("kept"))
-    found = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line_no", "start", "length", "words", "kept"))).alias("lines"))
+    repeats = units.join(earliest, "digest").where(F.struct("doc_id", "start") > F.col("kept"))
+    found = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "word_no", "words", "kept"))).alias("units"))
     return texts.join(found, "doc_id").mapInArrow(
         lambda batches: _cut(batches, min_words),
-        "doc_id long, removed_words long, passages array<struct<start:long,length:long,words:long,kept_doc_id:long,kept_line:int>>, clean_text string",
+        "doc_id long, removed_words long, passages array<struct<start:long,length:long,words:long,kept_doc_id:long,kept_start:long>>, clean_text string",
     )
 
 
+def clauses(text: str) -> Iterator[tuple[int, int, int, int, int]]:
+    """Start, length, number of the first word, words and digest of every clause.
+
+    A clause of under ``UNIT_WORDS`` words is read on into the next ones.
+    """
+    spans = [match.span() for match in _WORD.finditer(text)]
+    words = [text[start:end].lower() for start, end in spans]
+    firsts = [0, *(i for i in range(1, len(words)) if _CLAUSE_END.search(words[i - 1]) or "\n" in text[spans[i - 1][1] : spans[i][0]]), len(words)]
+    for first, following in zip(firsts[:-1], firsts[1:]):
+        last = max(following, first + UNIT_WORDS)
+        if last <= len(words):
+            digest = blake2b(" ".join(words[first:last]).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+            yield spans[first][0], spans[last - 1][1] - spans[first][0], first, last - first, int.from_bytes(digest, "little", signed=True)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place, size and digest of every line."""
-    schema = pa.schema([("doc_id", pa.int64()), ("line_no", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("words", pa.int32()), ("digest", pa.int64())])
+    """The clauses of every document."""
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int32()), ("word_no", pa.int32()), ("words", pa.int32()), ("digest", pa.int64())])
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            start = 0
-            for line_no, line in enumerate(text.as_py().split("\n")):
-                words = line.lower().split()
-                digest = int.from_bytes(blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-                rows.append((doc_id, line_no, start, len(line), len(words), digest))
-                start += len(line) + 1
+            rows.extend((doc_id, *clause) for clause in clauses(text.as_py()))
             if len(rows) > 50_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                 rows = []
@@ -63,21 +81,22 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
-def passages(text: str, repeats: list[dict], min_words: int) -> list[dict]:
-    """Join a document's repeated lines, in order, into passages of at least ``min_words`` words."""
+def passages(repeats: list[dict], min_words: int) -> list[dict]:
+    """Join a document's repeated clauses, in order, into passages of at least ``min_words`` words."""
     runs: list[dict] = []
-    for line in repeats:
-        end = line["start"] + line["length"]
-        if runs and not text[runs[-1]["start"] + runs[-1]["length"] : line["start"]].strip():
-            runs[-1]["length"] = end - runs[-1]["start"]
-            runs[-1]["words"] += line["words"]
-        else:
-            runs.append({"start": line["start"], "length": line["length"], "words": line["words"], "kept_doc_id": line["kept"]["doc_id"], "kept_line": line["kept"]["line_no"]})
+    end = -1
+    for unit in repeats:
+        if unit["word_no"] > end:
+            runs.append({"start": unit["start"], "length": 0, "words": 0, "kept_doc_id": unit["kept"]["doc_id"], "kept_start": unit["kept"]["start"]})
+            first, end = unit["word_no"], unit["word_no"]
+        if unit["word_no"] + unit["words"] > end:
+            end = unit["word_no"] + unit["words"]
+            runs[-1].update(length=unit["start"] + unit["length"] - runs[-1]["start"], words=end - first)
     return [run for run in runs if run["words"] >= min_words]
 
 
 def without(text: str, cuts: list[dict]) -> str:
-    """The text without the given passages and the line feed after each."""
+    """The text without the given passages and the blank after each."""
     parts, at = [], 0
     for cut in cuts:
         parts.append(text[at : cut["start"]])
@@ -86,13 +105,13 @@ def without(text: str, cuts: list[dict]) -> str:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    kept = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("words", pa.int64()), ("kept_doc_id", pa.int64()), ("kept_line", pa.int32())])
+    kept = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("words", pa.int64()), ("kept_doc_id", pa.int64()), ("kept_start", pa.int64())])
     schema = pa.schema([("doc_id", pa.int64()), ("removed_words", pa.int64()), ("passages", pa.list_(kept)), ("clean_text", pa.string())])
     for batch in batches:
         rows = []
         for row in range(batch.num_rows):
             text = batch.column("text")[row].as_py()
-            cuts = passages(text, batch.column("lines")[row].as_py(), min_words)
+            cuts = passages(batch.column("units")[row].as_py(), min_words)
             if cuts:
                 rows.append({"doc_id": batch.column("doc_id")[row].as_py(), "removed_words": sum(c["words"] for c in cuts), "passages": cuts, "clean_text": without(text, cuts)})
         yield pa.RecordBatch.from_pylist(rows, schema=schema)

@@ -178,7 +178,7 @@ def test_toxic_clauses_outweigh_quoted_ones(spark, odd_docs):
     assert all(0 <= r.score <= 1 for r in with_toxicity(odd_docs, {}).collect())
     # Made-up labels: documents with "blurg" words are toxic.
     labelled = spark.createDataFrame([(i, " ".join([*words(20, i), *(["blurgish"] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(200)], "doc_id long, text string, toxic int")
-    assert "blurgish" in learn_terms(labelled) and learn_terms(labelled.limit(0)) == {}
+    assert "blurgish" in learn_terms(labelled, labelled) and learn_terms(labelled, labelled.limit(0)) == {}
 
 
 def test_repeated_passages_leave_the_first_and_keep_offsets(spark, odd_docs):
@@ -187,11 +187,19 @@ def test_repeated_passages_leave_the_first_and_keep_offsets(spark, odd_docs):
     found = {r.doc_id: r for r in repeated_passages(make_docs(spark, [(i, t, None, None) for i, t in texts.items()])).collect()}
     assert set(found) == {2}
     cut = found[2].passages[0]
-    assert texts[2][cut.start : cut.start + cut.length] == passage.upper() and (cut.kept_doc_id, cut.kept_line, cut.words) == (1, 1, 60)
+    assert texts[2][cut.start : cut.start + cut.length] == passage.upper() and (cut.kept_doc_id, cut.kept_start, cut.words) == (1, len("start of one\n"), 60)
     assert found[2].clean_text == "another start\nanother end"
     assert {r.doc_id for r in repeated_passages(odd_docs).collect()} == set()
 
 
+def test_repeated_passages_inside_lines(spark):
+    clause = [" ".join(words(12, s)) + "," for s in range(5)]
+    texts = {1: "some text before it " + " ".join(clause) + " and after", 2: "another beginning. " + " ".join(clause) + " another end of a line"}
+    [found] = repeated_passages(make_docs(spark, [(i, t, None, None) for i, t in texts.items()])).collect()
+    # The first clause begins elsewhere in the other text, so the passage starts with the second.
+    assert (found.doc_id, found.removed_words) == (2, 48) and found.clean_text == f"another beginning. {clause[0]} another end of a line"
+
+
 def test_boilerplate_counts_sites_not_occurrences(spark, odd_docs):
     shared, local = "share this page with your friends", "only one site ever says this line"
     rows = [(i, f"text number {i} of its own\n{shared}\n{local if i < 12 else 'other words ' + str(i) + ' here too'}", None, "one" if i < 12 else f"site{i}") for i in range(30)]
