@@ -58,8 +58,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, with insult terms learned from labelled ones."""
     docs = documents(spark, data_dir)
-    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    terms = learn_terms(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    terms = learn_terms(docs, labels.where(~is_held_out(F.col("doc_id"))))
     return with_toxicity(docs, terms).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )

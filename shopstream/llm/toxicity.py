@@ -27,12 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.storage import stored
+
 # About this many labelled documents, spread evenly over the table, teach the insult terms.
 SAMPLE_DOCS = 20_000
 MAX_TERMS = 5_000
 # A term must occur in this many toxic documents, and in this share of them.
 MIN_DOCS, MIN_SHARE = 4, 0.01
 MIN_WEIGHT = 3.5
+# It may occur in one clean document for this many toxic ones.
+TOXIC_PER_CLEAN = 20
 STEMS = range(3, 9)
 # Clause weight at which a text is as likely toxic as clean.
 EVEN_WEIGHT = 3.5
@@ -49,23 +53,28 @@ _EDGES = " \t\"'()[]{}<>.,;:!?|*#$%&/\\-"
 Symbol = tuple[str, float]
 
 
-def learn_terms(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, float]:
-    """Terms that mark toxic documents, with their log-odds, from ``doc_id``, ``text`` and ``toxic``.
+def learn_terms(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, float]:
+    """Terms that mark toxic documents, with their log-odds.
 
-    A term ending in ``*`` is a word beginning.  Reads every row, or about ``sample_docs`` of them
-    chosen by a hash of ``doc_id``; at most ``MAX_TERMS`` terms come back.
+    Reads ``doc_id`` and ``text`` of the documents, ``doc_id`` and ``toxic`` of the labels.
+    Uses every labelled document, or about ``sample_docs`` of them chosen by a hash of
+    ``doc_id``; a document with several labels is toxic if one says so.  A term ending in
+    ``*`` is a word beginning; at most ``MAX_TERMS`` terms come back.
     """
-    labelled = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
-    share = sample_docs / max(1, labelled.count())
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = sample_docs / max(1, labels.count())
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = labelled.mapInPandas(_term_counts, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The sample bounds the labels' size, so they go to the texts and no text is shuffled.
+    labelled = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    totals = labelled.mapInPandas(_term_counts, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = stored(totals.where((F.col("toxic") >= MIN_DOCS) | (F.col("term") == "")))
     # The empty term counts the documents themselves.
     sizes = counts.where("term = ''").first()
     if not sizes:
         return {}
     odds = F.log((F.col("toxic") + 0.5) / (sizes.toxic + 1)) - F.log((F.col("clean") + 0.5) / (sizes.clean + 1))
-    best = counts.where((F.col("toxic") >= max(MIN_DOCS, MIN_SHARE * sizes.toxic)) & (F.col("term") != "")).withColumn("weight", odds).where(F.col("weight") >= MIN_WEIGHT)
+    best = counts.where((F.col("toxic") >= F.greatest(F.lit(MIN_SHARE * sizes.toxic), F.col("clean") * TOXIC_PER_CLEAN)) & (F.col("term") != "")).withColumn("weight", odds).where(F.col("weight") >= MIN_WEIGHT)
     return telling(best.orderBy(F.desc(F.col("toxic") * F.col("weight")), "term").limit(MAX_TERMS).collect())
 
 
@@ -95,10 +104,8 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = {word.strip(_EDGES) for word in text.lower().split()}
             terms = {f"{word[:size]}*" for word in words for size in STEMS if len(word) > size}
             counts[int(toxic > 0)].update(words | terms | {""})
-        terms = list(counts[1])
+        terms = list(counts[1] | counts[0])
         yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]})
-        rest = [t for t in counts[0] if t not in counts[1] and counts[0][t] > 1]
-        yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [counts[0][t] for t in rest]})
 
 
 class Lexicon(dict):
