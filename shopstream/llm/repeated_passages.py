@@ -25,7 +25,7 @@ MIN_WORDS = 40
 UNIT_WORDS = 8
 
 _WORD = re.compile(r"\S+")
-_CLAUSE_END = re.compile(r"[.,;:!?|]$")
+_CLAUSE_ENDS = frozenset(".,;:!?|")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -59,7 +59,7 @@ def clauses(text: str) -> Iterator[tuple[int, int, int, int, int]]:
     """
     spans = [match.span() for match in _WORD.finditer(text)]
     words = [text[start:end].lower() for start, end in spans]
-    firsts = [0, *(i for i in range(1, len(words)) if _CLAUSE_END.search(words[i - 1]) or "\n" in text[spans[i - 1][1] : spans[i][0]]), len(words)]
+    firsts = [0, *(i for i in range(1, len(words)) if words[i - 1][-1] in _CLAUSE_ENDS or "\n" in text[spans[i - 1][1] : spans[i][0]]), len(words)]
     for first, following in zip(firsts[:-1], firsts[1:]):
         last = max(following, first + UNIT_WORDS)
         if last <= len(words):
