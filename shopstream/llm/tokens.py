@@ -16,6 +16,12 @@ import pyarrow.compute as pc
 # Bytes of text handled at a time, and words remembered per worker.
 SLICE_BYTES = 2**21
 REMEMBERED_WORDS = 200_000
+# New words tokenized in one call.
+BATCH_WORDS = 100
+
+_MARKS = ".,;:!?#$%&*"
+# Letters before this one never split a word.
+_LATIN_END = "\u0250"
 
 
 class WordTokenizer:
@@ -34,7 +40,6 @@ class WordTokenizer:
         self._ends_word[[number for token, number in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         # Ids as little-endian unsigned 32-bit bytes: a tenth of the memory of Python numbers.
         self._known: dict[str, bytes] = {}
-        self._marks = {mark: self._encoded(mark) for mark in ".,"}
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (UINT32), in order; a null text has none."""
@@ -66,26 +71,32 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        new = [word for word in words if word not in self._known]
-        # A full stop or comma after an ASCII letter is always a token run of its own.
-        marked = [word for word in new if word[-1:] in self._marks and word[-2:-1].isascii() and word[-2:-1].isalpha()]
-        stems = {word[:-1] for word in marked}.union(new).difference(marked, self._known)
-        plain = [word for word in stems if word.isascii() and word.isalpha()]
-        for at in range(0, len(plain), 50):
-            self._learn_plain(plain[at : at + 50])
-        for word in stems.difference(plain):
+        # Marks after an ASCII letter are tokens of their own, so "end." needs only "end" and ".".
+        marked = {}
+        for word in words:
+            if word not in self._known:
+                stem = word.rstrip(_MARKS)
+                marked[word] = len(stem) if stem[-1:].isascii() and stem[-1:].isalpha() else len(word)
+        parts = {word[:size] for word, size in marked.items()}.union(word[size:] for word, size in marked.items())
+        parts.difference_update(self._known)
+        plain = [word for word in parts if word.isalpha() and (word.isascii() or max(word) < _LATIN_END)]
+        for at in range(0, len(plain), BATCH_WORDS):
+            self._learn_plain(plain[at : at + BATCH_WORDS])
+        for word in parts.difference(plain):
             self._known[word] = self._encoded(word)
-        for word in marked:
-            self._known[word] = self._known[word[:-1]] + self._marks[word[-1]]
+        for word, size in marked.items():
+            if size < len(word):
+                self._known[word] = self._known[word[:size]] + self._known[word[size:]]
 
     def _encoded(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn_plain(self, words: list[str]) -> None:
-        """Words of letters only: each is one run whose last id ends a word."""
+        """Words of Latin letters only: each is one run whose last id ends a word."""
         ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        start = 0
-        ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
-        for word, end in zip(words, ends, strict=True):
-            self._known[word] = ids[start:end].tobytes()
-            start = end
+        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
+        if len(ends) != len(words):  # a word that ends in a letter the vocabulary lacks
+            self._known.update((word, self._encoded(word)) for word in words)
+            return
+        coded = ids.tobytes()
+        self._known.update((word, coded[start:end]) for word, start, end in zip(words, [0, *ends], ends))
