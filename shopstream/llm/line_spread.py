@@ -20,6 +20,8 @@ MIN_WORDS = 4
 # 2**12 registers estimate within 1.6 percent at one standard deviation; five of them decide.
 SKETCH_BITS = 12
 ERROR = 0.08
+# Tasks among which the places of one line are dealt when they are looked up.
+LINE_PARTS = 32
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -38,10 +40,10 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: in
         F.size(F.split(F.trim("line"), r"\s+")) >= min_words
     ).select("doc_id", "site", "line_no", F.xxhash64(F.lower(F.trim("line"))).alias("line_hash"))
     frequent = lines.groupBy("line_hash").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= min_sites)
-    seen = stored(lines.join(frequent.select("line_hash"), "line_hash"))
+    seen = stored(_occurrences(lines, frequent.select("line_hash")))
     repeated = spread_lines(seen, min_sites)
     removed = (
-        seen.join(repeated, "line_hash")
+        _occurrences(seen, repeated)
         .where(F.struct("doc_id", "line_no") > F.col("first"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
@@ -63,9 +65,18 @@ def spread_lines(seen: DataFrame, min_sites: int) -> DataFrame:
         )
     )
     close = sketched.where(F.col("sites").between(min_sites * (1 - ERROR) - 1, min_sites * (1 + ERROR) + 1))
-    exact = seen.join(close.select("line_hash"), "line_hash").select("line_hash", "site").distinct().groupBy("line_hash").agg(F.count(F.lit(1)).alias("exact_sites"))
+    exact = _occurrences(seen, close.select("line_hash")).select("line_hash", "site").distinct().groupBy("line_hash").agg(F.count(F.lit(1)).alias("exact_sites"))
     return sketched.join(exact, "line_hash", "left").where(F.coalesce("exact_sites", "sites") >= min_sites).select("line_hash", "first")
 
 
+def _occurrences(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Places of the chosen lines, a line's documents dealt to ``LINE_PARTS`` tasks.
+
+    Every chosen line stands for at least ``min_sites`` places, so its copies here add little.
+    """
+    parts = chosen.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))))
+    return lines.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(LINE_PARTS)).cast("int")).join(parts, ["line_hash", "part"]).drop("part")
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
