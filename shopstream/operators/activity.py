@@ -18,6 +18,8 @@ from shopstream.operators.keyed import first_per_key
 DAU_KEY = ["mid", "log_date"]
 # Tie-break order after ts: the remaining startup fields in wire order.
 DAU_ORDER = ["ts"] + [f for f in STARTUP_FIELDS if f != "mid"]
+# What makes one start of an account later than another.
+START_ORDER = ["ts", "topic_partition", "msg_offset"]
 DAU_COLUMNS = STARTUP_FIELDS + ["ts", "log_date", "log_hour"]
 
 # Precision of the HyperLogLog sketches: 2^14 registers, about 0.8% error.
@@ -129,6 +131,12 @@ SELECT mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM (
   FROM ({DECODE_STARTUP_SQL})
 ) WHERE rn = 1
 """
+START_DOCUMENT_SQL = f"""
+WITH s AS (SELECT topic_partition, msg_offset, uid AS doc_id, mid, ch, vs, ts, log_date FROM ({DECODE_STARTUP_SQL}))
+SELECT * FROM s WHERE doc_id IS NULL
+UNION ALL
+(SELECT DISTINCT ON (doc_id) * FROM s WHERE doc_id IS NOT NULL ORDER BY doc_id, ts DESC, topic_partition DESC, msg_offset DESC)
+"""
 DAU_DAILY_SQL = f"SELECT log_date, count(*) AS dau FROM ({DAU_TABLE_SQL}) GROUP BY log_date"
 DAU_HOURLY_SQL = f"SELECT log_date, log_hour, count(*) AS devices FROM ({DAU_TABLE_SQL}) GROUP BY log_date, log_hour"
 SEEN_DEVICES_SQL = f"SELECT DISTINCT log_date, mid FROM ({DECODE_STARTUP_SQL})"

@@ -140,6 +140,33 @@ def order_line_interval_join(lines: DataFrame, orders: DataFrame, bound_ms: int
     return once.select("line_seq", "line_pos", "order_seq", "order_pos", "line_id", "order_id", "delta_ms")
 
 
+def order_line_lag(lines: DataFrame, orders: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
+    """Per order day, how far apart in time orders and their lines are committed.
+
+    Both inputs must hold each message once.  Every pair of one order counts,
+    however far apart.  Percentiles are exact: pairs are first counted per
+    day and distance, so only distinct distances are put in order.
+    """
+    o = orders.select(F.col("id").alias("header_id"), F.col("ts").alias("order_ts"), "create_date")
+    gaps = lines.select("order_id", "ts").join(o, F.col("order_id") == F.col("header_id")).select("create_date", (F.col("ts") - F.col("order_ts")).alias("gap"))
+    counts = gaps.groupBy("create_date", F.abs("gap").alias("distance")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("gap") < 0).alias("early")
+    )
+    day = Window.partitionBy("create_date")
+    placed = counts.withColumns({"upto": F.sum("n").over(day.orderBy("distance")), "total": F.sum("n").over(day)})
+
+    def percentile(p: int):
+        return F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, F.col("distance"))).alias(f"p{p}_ms")
+
+    return placed.groupBy("create_date").agg(
+        F.sum("n").alias("pairs"),
+        F.sum("early").alias("early"),
+        F.coalesce(F.sum(F.when(F.col("distance") > bound_ms, F.col("n"))), F.lit(0)).alias("over_30s"),
+        *[percentile(p) for p in (50, 95, 99)],
+        F.max("distance").alias("max_ms"),
+    )
+
+
 def unmatched_order_lines(lines: DataFrame, orders: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
     """Line messages with no order message within the bound, and why.
 
@@ -315,6 +342,15 @@ SELECT coalesce(h.order_id, d.order_id) AS order_id, coalesce(h.n, 0) AS header_
   CASE WHEN h.n > 0 AND d.n > 0 THEN 'matched' WHEN d.n IS NULL THEN 'header_only' ELSE 'line_only' END AS status
 FROM h FULL OUTER JOIN d ON h.order_id = d.order_id
 """
+ORDER_LINE_LAG_SQL = f"""
+WITH l AS (SELECT DISTINCT seq, pos, order_id, ts FROM ({DECODE_ORDER_LINE_SQL})),
+     o AS (SELECT DISTINCT seq, pos, id, ts, create_date FROM ({DECODE_ORDER_SQL})),
+     p AS (SELECT create_date, l.ts - o.ts AS gap FROM l JOIN o ON l.order_id = o.id)
+SELECT create_date, count(*) AS pairs, count(*) FILTER (gap < 0) AS early, count(*) FILTER (abs(gap) > 30000) AS over_30s,
+  quantile_disc(abs(gap), 0.5) AS p50_ms, quantile_disc(abs(gap), 0.95) AS p95_ms, quantile_disc(abs(gap), 0.99) AS p99_ms,
+  max(abs(gap)) AS max_ms
+FROM p GROUP BY create_date
+"""
 UNMATCHED_ORDER_LINES_SQL = f"""
 WITH l AS (SELECT DISTINCT seq, pos, id, order_id, ts FROM ({DECODE_ORDER_LINE_SQL})),
      o AS ({DECODE_ORDER_SQL})

@@ -298,6 +298,11 @@ def unmatched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.unmatched_order_lines(_line_msgs(spark, data_dir, False), _order_msgs(spark, data_dir, False))
 
 
+def order_line_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day, the distribution of the time between an order's commit and its lines'."""
+    return sales.order_line_lag(_line_msgs(spark, data_dir, True), _order_msgs(spark, data_dir, True))
+
+
 def _matched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.matched_sales(_line_msgs(spark, data_dir, False), _order_msgs(spark, data_dir, False))
 

@@ -70,6 +70,11 @@ SALE_SCHEMA = StructType(
     + [StructField("sku_price", DecimalType(18, 2)), StructField("sku_name", _S), StructField("dt", DateType())]
     + [StructField("emit_seq", LongType()), StructField("emit_pos", IntegerType()), *_POSITIONS]
 )
+START_DOCUMENT_SCHEMA = StructType(
+    [StructField("topic_partition", IntegerType()), StructField("msg_offset", LongType())]
+    + _fields(["doc_id", "mid", "ch", "vs"])
+    + [StructField("ts", LongType()), StructField("log_date", DateType())]
+)
 _MESSAGE = [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("ts", LongType())]
 LINE_MESSAGE_SCHEMA = StructType(_MESSAGE + _fields(["id", "order_id", "sku_id", "sku_name", "order_price"]) + [StructField("feed_day", DateType())])
 ORDER_MESSAGE_SCHEMA = StructType(
@@ -147,6 +152,11 @@ def order_message_table(out_dir: str) -> KeyedTable:
     return KeyedTable(f"{out_dir}/order_messages", ORDER_MESSAGE_SCHEMA, ["seq", "pos"], [], "last", ["feed_day"])
 
 
+def start_document_table(out_dir: str) -> KeyedTable:
+    """Latest app start per account, and every guest start."""
+    return KeyedTable(f"{out_dir}/start_documents", START_DOCUMENT_SCHEMA, ["doc_id"], activity.START_ORDER, append_unkeyed=True)
+
+
 def window_table(out_dir: str) -> KeyedTable:
     """Current summary of each window that can alert; later batches replace it."""
     return KeyedTable(f"{out_dir}/windows", WINDOW_SCHEMA, ["mid", "window_end"], [], "last")
@@ -226,6 +236,27 @@ def read_app_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/rejects").dropDuplicates(["topic", *RECORD_KEY])
 
 
+def start_document_job(
+    spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE, tz: str = SHOP_TZ
+) -> list[StreamingQuery]:
+    """Startup messages into documents: an account's replace each other, guests' add up.
+
+    A replayed batch rewrites its own folder and a redelivered record is an
+    exact copy, so neither adds a document twice.
+    """
+    classified = decode.classify_records(T.stream_of(spark, source, T.STARTUP_LOG), STARTUP_FIELDS, tz)
+    table = start_document_table(out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch.withColumnRenamed("uid", "doc_id"), batch_id)
+
+    return [_start(decode.decoded(classified, STARTUP_FIELDS), out_dir, "start_documents", trigger, foreach_batch=write)]
+
+
+def read_start_documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    return start_document_table(out_dir).read(spark)
+
+
 def start_coupon_alert_job(
     spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE, tz: str = SHOP_TZ, preview: bool = False
 ) -> list[StreamingQuery]:

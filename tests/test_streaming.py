@@ -64,6 +64,19 @@ def test_dau_job_equals_batch_and_survives_restart(spark, sample, scratch):
     assert _same(rejects, catalog.message_rejects(spark, sample).where(F.col("topic") == "startup"))
 
 
+def test_documents_without_id_are_added_and_others_replaced(spark, scratch):
+    def land(*records):
+        B.topic(spark, list(records)).write.mode("append").parquet(T.table_path(scratch, T.STARTUP_LOG))
+        jobs.run(jobs.start_document_job(spark, scratch, f"{scratch}/out", jobs.CATCH_UP))
+        return sorted((row.doc_id or "", row.msg_offset, row.ts) for row in jobs.read_start_documents(spark, f"{scratch}/out").collect())
+
+    ann, guest = {"mid": "m1", "uid": "ann", "ts": 5000}, {"mid": "m2", "ts": 1000}
+    assert land(ann, guest, guest) == [("", 1, 1000), ("", 2, 1000), ("ann", 0, 5000)]
+    # The guest's records come again under their offsets; the account's new record is older than the stored one.
+    assert land({**ann, "ts": 4000}, guest, guest) == [("", 1, 1000), ("", 2, 1000), ("ann", 0, 5000)]
+    assert land({**ann, "ts": 6000}) == [("", 1, 1000), ("", 2, 1000), ("ann", 0, 6000)]
+
+
 def test_coupon_alert_job_equals_batch(spark, sample, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
 
