@@ -1,31 +1,31 @@
 """Removal of passages that repeat word for word across or within documents.
 
-Texts are cut into clauses, since a copied passage need not fill whole lines.
-Every clause is normalised and hashed, a short one together with the words after
-it.  Digests are grouped over the whole corpus, and each keeps its earliest
-place by ``(doc_id, start)``.  The other places are repeats; those that touch
-join into passages, and passages of at least ``min_words`` words are cut out.
-Their offsets in the original text stay in the result.
+A passage repeats if each of its words lies in a run of ``min_words`` words that
+also stands earlier in the corpus, by ``(doc_id, start)``.  Runs begin at every
+word, so a passage may start and end anywhere, with or without punctuation.
+
+Comparing every run would take a row per word.  So each run is first known by a
+mark, the smallest hash among its half-length runs.  Equal runs have equal marks,
+neighbouring runs mostly share one, and only runs whose mark occurs in two places
+are compared in full.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A passage may begin and end inside a clause, where its outermost words go unseen:
-# forty words in whole clauses stand for a passage of about fifty.
-MIN_WORDS = 40
-# Fewer words than this recur by chance.
-UNIT_WORDS = 8
+from shopstream.llm.shingles import run_hashes, word_hashes
+
+MIN_WORDS = 50
 
 _WORD = re.compile(r"\S+")
-_CLAUSE_ENDS = frozenset(".,;:!?|")
+_BATCH_ROWS = 50_000
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -33,66 +33,108 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``passages`` lists ``start`` and ``length`` in code points of the original
     text, ``words``, and the document and offset where the passage's first
-    clause stays.  Case and the kind of white space don't matter.  Null texts,
-    rows without ``doc_id`` and documents without a repeat give no row.  Rows
-    that repeat a ``doc_id`` count as one document.
+    ``min_words`` words stay.  Case and the kind of white space don't matter.  In a
+    text that loops, the first round stays.  Null texts, rows without ``doc_id`` and
+    documents without a repeat give no row.  Rows that repeat a ``doc_id`` count as
+    one document.
     """
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").dropDuplicates(["doc_id"])
-    units = texts.mapInArrow(_digests, "doc_id long, start long, length int, word_no int, words int, digest long")
+    texts = docs.where("doc_id is not null and text is not null").groupBy("doc_id").agg(F.min("text").alias("text"))
+    marks = texts.mapInArrow(lambda batches: _marks(batches, min_words), "doc_id long, mark long, places int")
+    shared = marks.groupBy("mark").agg(F.sum("places").alias("all_places")).where("all_places > 1").select("mark")
+    marked = marks.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
+    runs = texts.join(marked, "doc_id").mapInArrow(lambda batches: _runs(batches, min_words), "doc_id long, start long, digest long, places int")
     earliest = (
-        units.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count(F.lit(1)).alias("places"))
-        .where("places > 1").select("digest", "kept")
+        runs.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.sum("places").alias("all_places"))
+        .where("all_places > 1").select("digest", "kept.doc_id", "kept.start").toDF("digest", "kept_doc_id", "kept_start")
     )
-    repeats = units.join(earliest, "digest").where(F.struct("doc_id", "start") > F.col("kept"))
-    found = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "word_no", "words", "kept"))).alias("units"))
+    repeats = runs.join(earliest, "digest").where("doc_id > kept_doc_id or places > 1")
+    found = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "kept_doc_id", "kept_start")).alias("runs"))
     return texts.join(found, "doc_id").mapInArrow(
         lambda batches: _cut(batches, min_words),
         "doc_id long, removed_words long, passages array<struct<start:long,length:long,words:long,kept_doc_id:long,kept_start:long>>, clean_text string",
     )
 
 
-def clauses(text: str) -> Iterator[tuple[int, int, int, int, int]]:
-    """Start, length, number of the first word, words and digest of every clause.
+def _folded(text: str) -> np.ndarray:
+    """The hashes of a text's words, whatever their case and the white space between them."""
+    return word_hashes(" ".join(text.lower().split()))
+
+
+def run_marks(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mark of every run of ``min_words`` words, and the hashes it was chosen from."""
+    half = max(1, min_words // 2)
+    hashes = least = run_hashes(words, half)
+    if len(words) < min_words:
+        return least[:0], hashes
+    # Minima over 2, 4, 8, ... neighbours; the last step overlaps to reach the full number.
+    reach, width = 1, min_words - half + 1
+    while reach < width:
+        step = min(reach, width - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    return least, hashes
+
+
+def _marks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The distinct marks of every document, and in how many places each stands there."""
+
+    def found(doc_id: int, text: str) -> tuple[np.ndarray, ...]:
+        marks, hashes = run_marks(_folded(text), min_words)
+        marks, hashes = np.unique(marks), np.sort(hashes)
+        places = np.searchsorted(hashes, marks, "right") - np.searchsorted(hashes, marks)
+        return np.full(len(marks), doc_id), marks.view(np.int64), places.astype(np.int32)
 
-    A clause of under ``UNIT_WORDS`` words is read on into the next ones.
-    """
-    spans = [match.span() for match in _WORD.finditer(text)]
-    words = [text[start:end].lower() for start, end in spans]
-    firsts = [0, *(i for i in range(1, len(words)) if words[i - 1][-1] in _CLAUSE_ENDS or "\n" in text[spans[i - 1][1] : spans[i][0]]), len(words)]
-    for first, following in zip(firsts[:-1], firsts[1:]):
-        last = max(following, first + UNIT_WORDS)
-        if last <= len(words):
-            digest = blake2b(" ".join(words[first:last]).encode("utf-8", "surrogatepass"), digest_size=8).digest()
-            yield spans[first][0], spans[last - 1][1] - spans[first][0], first, last - first, int.from_bytes(digest, "little", signed=True)
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The clauses of every document."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int32()), ("word_no", pa.int32()), ("words", pa.int32()), ("digest", pa.int64())])
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            rows.extend((doc_id, *clause) for clause in clauses(text.as_py()))
-            if len(rows) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-
-def passages(repeats: list[dict], min_words: int) -> list[dict]:
-    """Join a document's repeated clauses, in order, into passages of at least ``min_words`` words."""
-    runs: list[dict] = []
-    end = -1
-    for unit in repeats:
-        if unit["word_no"] > end:
-            runs.append({"start": unit["start"], "length": 0, "words": 0, "kept_doc_id": unit["kept"]["doc_id"], "kept_start": unit["kept"]["start"]})
-            first, end = unit["word_no"], unit["word_no"]
-        if unit["word_no"] + unit["words"] > end:
-            end = unit["word_no"] + unit["words"]
-            runs[-1].update(length=unit["start"] + unit["length"] - runs[-1]["start"], words=end - first)
-    return [run for run in runs if run["words"] >= min_words]
+        yield from _gathered((found(doc_id, text.as_py()) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))), ["doc_id", "mark", "places"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The distinct runs whose mark is among the document's ``marks``: first place, digest and number of places."""
+
+    def found(doc_id: int, text: str, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+        words = _folded(text)
+        chosen = np.flatnonzero(np.isin(run_marks(words, min_words)[0].view(np.int64), shared))
+        starts = np.fromiter((match.start() for match in _WORD.finditer(text)), np.int64, len(words))
+        digests, first, places = np.unique(run_hashes(words, min_words)[chosen].view(np.int64), return_index=True, return_counts=True)
+        return np.full(len(digests), doc_id), starts[chosen[first]], digests, places.astype(np.int32)
+
+    for batch in batches:
+        rows = zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("marks"))
+        yield from _gathered((found(doc_id, text.as_py(), marks.values.to_numpy()) for doc_id, text, marks in rows), ["doc_id", "start", "digest", "places"])
+
+
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The documents' columns joined to batches of about ``_BATCH_ROWS`` rows."""
+    waiting, rows = [], 0
+    for part in parts:
+        waiting.append(part)
+        rows += len(part[0])
+        if rows >= _BATCH_ROWS:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*waiting)], names)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*waiting)], names)
+
+
+def passages(doc_id: int, text: str, digests: np.ndarray, kept_ids: np.ndarray, kept_starts: np.ndarray, min_words: int) -> list[dict]:
+    """Join the text's runs that stand earlier, by digest and earliest place, into passages."""
+    order = np.argsort(digests)
+    own = run_hashes(_folded(text), min_words).view(np.int64)
+    place = order[np.minimum(np.searchsorted(digests, own, sorter=order), len(order) - 1)]
+    spans = np.array([match.span() for match in _WORD.finditer(text)])
+    # A run that overlaps its own earlier place belongs to the first round of a loop.
+    overlaps = (kept_ids[place] == doc_id) & (np.searchsorted(spans[:, 0], kept_starts[place]) + min_words > np.arange(len(own)))
+    repeated = np.flatnonzero((digests[place] == own) & ~overlaps)
+    found = []
+    for runs in np.split(repeated, np.flatnonzero(np.diff(repeated) > min_words) + 1) if len(repeated) else []:
+        first, last = int(runs[0]), int(runs[-1]) + min_words - 1
+        start = int(spans[first, 0])
+        found.append({
+            "start": start, "length": int(spans[last, 1]) - start, "words": last + 1 - first,
+            "kept_doc_id": int(kept_ids[place[first]]), "kept_start": int(kept_starts[place[first]]),
+        })
+    return found
 
 
 def without(text: str, cuts: list[dict]) -> str:
@@ -110,8 +152,8 @@ def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Recor
     for batch in batches:
         rows = []
         for row in range(batch.num_rows):
-            text = batch.column("text")[row].as_py()
-            cuts = passages(batch.column("units")[row].as_py(), min_words)
+            doc_id, text = batch.column("doc_id")[row].as_py(), batch.column("text")[row].as_py()
+            cuts = passages(doc_id, text, *(column.to_numpy() for column in batch.column("runs")[row].values.flatten()), min_words)
             if cuts:
-                rows.append({"doc_id": batch.column("doc_id")[row].as_py(), "removed_words": sum(c["words"] for c in cuts), "passages": cuts, "clean_text": without(text, cuts)})
+                rows.append({"doc_id": doc_id, "removed_words": sum(c["words"] for c in cuts), "passages": cuts, "clean_text": without(text, cuts)})
         yield pa.RecordBatch.from_pylist(rows, schema=schema)

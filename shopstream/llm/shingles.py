@@ -53,6 +53,16 @@ def word_hashes(text: str | None) -> np.ndarray:
     return _mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data))[starts])
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash per run of ``size`` words, from the words' hashes; empty for a shorter text."""
+    count = len(words) - size + 1
+    if count < 1:
+        return np.empty(0, np.uint64)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _powers_of(_BASE, len(words)), out=sums[1:])
+    return _mix((sums[size:] - sums[:-size]) * _powers_of(_INVERSE, len(words))[:count])
+
+
 def shingle_hashes(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's five-word shingles.
 

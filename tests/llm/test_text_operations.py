@@ -189,15 +189,36 @@ def test_repeated_passages_leave_the_first_and_keep_offsets(spark, odd_docs):
     cut = found[2].passages[0]
     assert texts[2][cut.start : cut.start + cut.length] == passage.upper() and (cut.kept_doc_id, cut.kept_start, cut.words) == (1, len("start of one\n"), 60)
     assert found[2].clean_text == "another start\nanother end"
-    assert {r.doc_id for r in repeated_passages(odd_docs).collect()} == set()
+    # One word 3,000 times: the first fifty stay, the rest repeat them.
+    assert {r.doc_id: r.removed_words for r in repeated_passages(odd_docs).collect()} == {7: 2950}
 
 
 def test_repeated_passages_inside_lines(spark):
     clause = [" ".join(words(12, s)) + "," for s in range(5)]
     texts = {1: "some text before it " + " ".join(clause) + " and after", 2: "another beginning. " + " ".join(clause) + " another end of a line"}
     [found] = repeated_passages(make_docs(spark, [(i, t, None, None) for i, t in texts.items()])).collect()
-    # The first clause begins elsewhere in the other text, so the passage starts with the second.
-    assert (found.doc_id, found.removed_words) == (2, 48) and found.clean_text == f"another beginning. {clause[0]} another end of a line"
+    assert (found.doc_id, found.removed_words) == (2, 60) and found.clean_text == "another beginning. another end of a line"
+
+
+def test_repeated_passages_start_and_end_at_any_word(spark):
+    pick, texts = random.Random(8), {}
+    for i in range(60):
+        # Every third text has no punctuation at all.
+        text = [word + ("," if i % 3 and pick.random() < 0.1 else "") for word in words(200, 100 + i, 10_000)]
+        if i:
+            source, size = texts[pick.randrange(i)], 47 + i % 8
+            at, to = pick.randrange(len(source) - size), pick.randrange(len(text))
+            text[to:to] = source[at : at + size]
+        texts[i] = text
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        runs = [tuple(text[k : k + 50]) for k in range(len(text) - 49)]
+        repeated = {k + j for k, run in enumerate(runs) if run in seen for j in range(50)}
+        if repeated:
+            expected[i] = " ".join(word for k, word in enumerate(text) if k not in repeated)
+        seen.update(runs)
+    found = repeated_passages(make_docs(spark, [(i, " ".join(text), None, None) for i, text in texts.items()])).collect()
+    assert len(expected) > 30 and {r.doc_id: r.clean_text.strip() for r in found} == expected
 
 
 def test_boilerplate_counts_sites_not_occurrences(spark, odd_docs):
