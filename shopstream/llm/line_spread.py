@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shopstream.llm.storage import stored
 
 MIN_SITES = 10
-MIN_WORDS = 4
 # 2**12 registers estimate within 1.6 percent at one standard deviation; five of them decide.
 SKETCH_BITS = 12
 ERROR = 0.08
@@ -24,20 +23,20 @@ ERROR = 0.08
 LINE_PARTS = 32
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Documents that lose lines: ``doc_id``, ``removed`` (0-based line numbers) and ``clean_text``.
 
     Reads ``doc_id``, ``text`` and ``source``, the site.  Of every boilerplate
     line the first occurrence (smallest ``doc_id``, then line number) stays, so
     no content leaves the corpus altogether.  Lines are compared with case and
-    outer blanks folded; lines under ``min_words`` words never count, since
-    short ones recur by chance.  A null source is a site of its own.
+    outer blanks folded, whatever their length; blank lines never count.  A null
+    source is a site of its own.
     Documents without removed lines, without text or without id give no row.
     Rows that repeat a ``doc_id`` are treated as copies and give one row each.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text", "source")
     lines = texts.select("doc_id", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()).alias("site"), F.posexplode(_lines(F.col("text"))).alias("line_no", "line")).where(
-        F.size(F.split(F.trim("line"), r"\s+")) >= min_words
+        F.col("line").rlike(r"\S")
     ).select("doc_id", "site", "line_no", F.xxhash64(F.lower(F.trim("line"))).alias("line_hash"))
     frequent = lines.groupBy("line_hash").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= min_sites)
     seen = stored(_occurrences(lines, frequent.select("line_hash")))

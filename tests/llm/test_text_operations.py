@@ -232,6 +232,13 @@ def test_boilerplate_counts_sites_not_occurrences(spark, odd_docs):
     assert boilerplate_lines(odd_docs).count() == 0
 
 
+def test_short_boilerplate_lines_count_and_blank_ones_stay(spark):
+    rows = [(i, f"text number {i}\n \t\nShare\n\nAll rights reserved.", None, f"site{i}") for i in range(12)]
+    found = {r.doc_id: r for r in boilerplate_lines(make_docs(spark, rows)).collect()}
+    assert set(found) == set(range(1, 12)) and all(r.removed == [2, 4] for r in found.values())
+    assert found[3].clean_text == "text number 3\n \t\n"
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     texts = spark.createDataFrame([("a, b.\nc d e\nf", "f\na, b.\nc d e", "a, b.\nf", "c d e", None)], "t string, shuffled string, short string, line string, none string")
     sums = {c: paragraph_sums(F.col(c)) for c in texts.columns}
