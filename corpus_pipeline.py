@@ -22,7 +22,11 @@ from shopstream.session import scratch_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter of any language."""
-    found = with_language(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    if not profiles:
+        # Without any labelled text no language can be told, but letters can.
+        return _without(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    found = with_language(docs, profiles)
     return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
 
 
