@@ -6,9 +6,9 @@ adds or subtracts one vector without reading the rest of the text.
 
 - Eight lanes modulo 2**32 sum independent hashes of each paragraph.  They
   decide equality.
-- 64 lanes modulo 2**16 sum one signed mark per clause, placed by the clause's
-  hash.  Texts that share clauses share marks, so the cosine of these lanes
-  tells how alike two texts are.
+- 64 lanes modulo 2**16 sum one signed mark per group of three words in a row,
+  placed by the group's hash.  Groups end with their paragraph.  Texts that share
+  wording share marks, so the cosine of these lanes tells how alike two texts are.
 
 Everything is a column expression, so any frame with a text column can use it.
 """
@@ -33,10 +33,11 @@ def paragraph_sums(text: Column) -> Column:
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda paragraphs: F.array(*[_total(paragraphs, lambda p, seed=seed: F.pmod(F.xxhash64(F.lit(seed), p), F.lit(HASH_MODULUS))) for seed in range(HASH_LANES)]),
     )
-    clauses = F.filter(F.split(F.coalesce(text, F.lit("")), r"[.,;:!?|\n]\s*"), lambda c: c != "")
+    # Every line feed is a word of its own, also one after the last paragraph.
+    spaced = F.concat(F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" \n ")), F.lit(" \n"))
     # An even code adds one to its lane, the odd code after it takes one away.  Counting by
-    # removal keeps the loop over clauses out of lambda functions.
-    codes = F.transform(clauses, lambda c: F.pmod(F.xxhash64(c), F.lit(2 * MARK_LANES)).cast("int"))
+    # removal keeps the loop over groups out of lambda functions.
+    codes = _once(F.array_remove(F.split(spaced, r"[^\S\n]+"), ""), lambda words: F.transform(words, lambda word, i: _code(word, F.get(words, i + 1), F.get(words, i + 2))))
     marks = _once(codes, lambda found: F.transform(
         F.sequence(F.lit(0), F.lit(MARK_LANES - 1)),
         lambda lane: (F.size(F.array_remove(found, lane * 2 + 1)) - F.size(F.array_remove(found, lane * 2))).cast("bigint"),
@@ -44,6 +45,11 @@ def paragraph_sums(text: Column) -> Column:
     return F.concat(_modulo(hashes, HASH_MODULUS), _modulo(marks, MARK_MODULUS))
 
 
+def _code(word: Column, second: Column, third: Column) -> Column:
+    """The code of the group that starts with a word; null for a line feed."""
+    return F.when(word != "\n", F.pmod(F.xxhash64(word, second, F.when(second != "\n", third)), F.lit(2 * MARK_LANES)).cast("int"))
+
+
 def added(left: Column, right: Column) -> Column:
     """The fingerprint of two texts' paragraphs taken together."""
     return _lanewise(F.zip_with(left, right, lambda a, b: a + b))
@@ -62,7 +68,7 @@ def as_text(sums: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """0 to 1: 1 for equal fingerprints, near 0 for texts without common clauses."""
+    """0 to 1: 1 for equal fingerprints, near 0 for texts without common wording."""
     return _once(F.struct(left.alias("left"), right.alias("right")), lambda pair: _likeness(pair["left"], pair["right"]))
 
 

@@ -254,6 +254,14 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert near[0] == 1 and 1 > near[1] > near[2] >= 0
 
 
+def test_edited_text_without_punctuation_stays_alike(spark):
+    text, other = words(400, 1, 10_000), words(400, 2, 10_000)
+    rows = spark.createDataFrame([(" ".join(text), " ".join(text[:300] + other[:100]), " ".join(other))], "text string, edited string, other string")
+    sums = {c: paragraph_sums(F.col(c)) for c in rows.columns}
+    edited, unrelated = rows.select(likeness(sums["text"], sums["edited"]), likeness(sums["text"], sums["other"])).first()
+    assert edited > 0.5 > unrelated
+
+
 def test_search_equals_all_products(spark):
     values = np.random.default_rng(2).normal(size=(500, 12)).round(2)
     values[10] = values[11]
