@@ -43,8 +43,17 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest id of every group of near copies, and each row once.
+
+    Rows without id get a large one from their text for the comparison, so that
+    a copy with an id of its own stays rather than one without.
+    """
+    large = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    keyed = docs.withColumn("copy_key", F.coalesce("doc_id", large))
+    copies = near_duplicates(keyed.select(F.col("copy_key").alias("doc_id"), "text")).where("doc_id <> component_id")
+    gone = copies.select(F.col("doc_id").alias("gone_key")).distinct()
+    # Different texts under one id are no copies, so the text counts too.
+    return keyed.join(gone, keyed["copy_key"] == gone["gone_key"], "left_anti").dropDuplicates(["copy_key", "text"]).drop("copy_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
