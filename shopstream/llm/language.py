@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 PROFILE_GRAMS = 300
 UNKNOWN = "und"
-# About this many labelled documents, spread evenly over the table, make the profiles.
+# About this many labelled documents, shared evenly among the languages, make the profiles.
 SAMPLE_DOCS = 20_000
+MIN_SAMPLE = 50
 
 _IS_LETTER = np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
 
@@ -49,14 +50,19 @@ def ranked(text: str | None, size: int = PROFILE_GRAMS) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int = PROFILE_GRAMS) -> dict[str, list[int]]:
     """Profiles per language from ``doc_id``, ``text`` and ``lang``.
 
-    Reads every row, or about ``sample_docs`` of them chosen by a hash of
-    ``doc_id`` where there are more.  Rows without text or language are left out.  What
-    comes back to the driver is ``size`` numbers per language.
+    Reads every row, or about ``sample_docs`` of them where there are more: each
+    language has an equal share, gives all its documents if it has fewer, and else
+    those chosen by a hash of ``doc_id``.  Rows without text or language are left out.
+    What comes back to the driver is ``size`` numbers per language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = sample_docs / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if sum(sizes.values()) > sample_docs:
+        # At least some documents of every language, also where languages are many.
+        quota = max(MIN_SAMPLE, sample_docs // len(sizes))
+        shares = labelled.sparkSession.createDataFrame([(lang, quota / count) for lang, count in sizes.items()], "sampled_lang string, share double")
+        chance = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / F.lit(2**40)
+        labelled = labelled.join(F.broadcast(shares), F.col("lang") == F.col("sampled_lang")).where(chance < F.col("share")).select("doc_id", "text", "lang")
     totals = labelled.mapInPandas(_partial_counts, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     order = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
     best = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)

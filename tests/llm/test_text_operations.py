@@ -170,6 +170,11 @@ def test_languages_are_told_apart(spark, odd_docs):
     assert with_language(asked, {}).first().lang_pred == UNKNOWN and learn_profiles(docs.limit(0)) == {}
 
 
+def test_rare_languages_keep_their_profile_in_a_sample(spark):
+    rows = [(i, "the cat sat on the mat", "en", None) for i in range(3000)] + [(5000, "der hund schläft", "de", None)]
+    assert set(learn_profiles(make_docs(spark, rows), sample_docs=100)) == {"en", "de"}
+
+
 def test_toxic_clauses_outweigh_quoted_ones(spark, odd_docs):
     lexicon = Lexicon({"zorg*": 5.0})
     assert toxicity("You are a zorgling.", lexicon) > toxicity("A zorgling.", lexicon) > toxicity("He said they met a zorgling.", lexicon)
