@@ -47,7 +47,7 @@ TARGETS = frozenset("you your you're they them he him she her".split())
 NEGATIONS = frozenset("not never no isn't aren't wasn't don't doesn't nobody".split())
 REPORTS = frozenset("said says wrote writes claimed claims called quoted reported".split())
 
-_CLAUSE_END = re.compile(r"[.,;:!?|\n]")
+_CLAUSE_END = re.compile(r"[.,;:!?|]")
 _EDGES = " \t\"'()[]{}<>.,;:!?|*#$%&/\\-"
 
 Symbol = tuple[str, float]
@@ -170,18 +170,22 @@ def clause_weight(symbols: Iterable[Symbol]) -> float:
 
 def toxicity(text: str | None, lexicon: Lexicon) -> float:
     """0 to 1 for a whole text, growing with the weight of its clauses; null counts as empty."""
-    words = (text or "").lower().split()
-    symbols = list(map(lexicon.__getitem__, words))
-    total, clause = 0.0, []
-    if not any(symbol and symbol[1] for symbol in symbols):
-        words = []
-    for word, symbol in zip(words, symbols):
-        # A word between a negation and an insult separates them.
-        clause.append(symbol or ("word", 0.0))
-        if _CLAUSE_END.search(word[-1]):
-            total += clause_weight(clause)
-            clause = []
-    return 1.0 / (1.0 + math.exp(EVEN_WEIGHT - total - clause_weight(clause)))
+    total = 0.0
+    for line in (text or "").lower().split("\n"):
+        words = line.split()
+        symbols = list(map(lexicon.__getitem__, words))
+        if not any(symbol and symbol[1] for symbol in symbols):
+            continue
+        clause: list[Symbol] = []
+        for word, symbol in zip(words, symbols):
+            # A word between a negation and an insult separates them.
+            clause.append(symbol or ("word", 0.0))
+            if _CLAUSE_END.search(word[-1]):
+                total += clause_weight(clause)
+                clause = []
+        # A clause ends with its line.
+        total += clause_weight(clause)
+    return 1.0 / (1.0 + math.exp(EVEN_WEIGHT - total))
 
 
 def with_toxicity(docs: DataFrame, terms: dict[str, float]) -> DataFrame:

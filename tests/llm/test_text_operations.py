@@ -179,6 +179,7 @@ def test_toxic_clauses_outweigh_quoted_ones(spark, odd_docs):
     lexicon = Lexicon({"zorg*": 5.0})
     assert toxicity("You are a zorgling.", lexicon) > toxicity("A zorgling.", lexicon) > toxicity("He said they met a zorgling.", lexicon)
     assert toxicity("They are not zorglings.", lexicon) < toxicity("They are zorglings.", lexicon)
+    assert toxicity("He said\nyou zorgling", lexicon) == toxicity("He said.\nyou zorgling", lexicon) > toxicity("He said you zorgling", lexicon)
     assert toxicity("kill the process", lexicon) < 0.1 < toxicity("you: hello. they will kill", lexicon)
     assert all(0 <= r.score <= 1 for r in with_toxicity(odd_docs, {}).collect())
     # Made-up labels: documents with "blurg" words are toxic.
