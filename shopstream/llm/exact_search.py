@@ -1,25 +1,32 @@
 """Exact inner-product search that reads sorted component lists from the top.
 
 Vectors are dealt into blocks.  In a block every dimension has a list of its
-vectors sorted by component.  A query reads all lists from the end that helps
-its score, a few places at a time, and keeps for each vector a lower and an
-upper bound from the components read so far.  It stops once no vector outside
-the candidates can still enter the best ones; the candidates' remaining
-components then settle their scores.  No list is ever probed at random.
+vectors sorted by component.  Queries read all lists from the end that helps
+their score and keep for each vector a lower and an upper bound from the
+components read so far.  Reading stops once a vector not met yet can't enter
+the best ones; the candidates' remaining components then settle their scores.
+No list is ever probed at random.  The bounds of many queries are updated in
+one matrix step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import stored
+from shopstream.llm.vector_blocks import SLICE_QUERIES, SortedLists, best, kth_highest, matrix, meet
 
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
-FIRST_READ = 256
+# Share of every list that is read first; each further step doubles it.
+FIRST_SHARE = 1 / 8
+
+_FOUND = pa.schema([("query_id", pa.int64()), ("dims", pa.int32()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_vectors: int = BLOCK_VECTORS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
@@ -28,83 +35,63 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_vectors: i
     Both frames hold ``vec_id`` and ``vector``, an ARRAY<BIGINT> without nulls whose
     products sum below 2**53.  Returns ``query_id``, ``rank``, ``vec_id``
     and ``score``; a row never finds its own id, and only vectors of the
-    query's length count.  Repeated rows count once.
+    query's length count.  Repeated rows count once; of different vectors of one
+    length under one id the smallest counts.
     """
-    vectors = vectors.select("vec_id", "vector", F.size("vector").alias("dims")).dropDuplicates(["vec_id", "dims"])
-    queries = queries.select("vec_id", "vector", F.size("vector").alias("dims")).dropDuplicates(["vec_id", "dims"])
-    v_blocks, q_blocks = (max(1, -(-rows.count() // size)) for rows, size in ((vectors, block_vectors), (queries, block_queries)))
-    columns = ["dims", "v_block", "q_block", "is_query", "vec_id", "vector"]
-    own_v, own_q = F.pmod(F.xxhash64("vec_id"), F.lit(v_blocks)).cast("int"), F.pmod(F.xxhash64("vec_id"), F.lit(q_blocks)).cast("int")
-    every_v, every_q = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (v_blocks, q_blocks))
-    meeting = (
-        vectors.withColumns({"v_block": own_v, "is_query": F.lit(False)}).withColumn("q_block", every_q).select(columns)
-        .unionByName(queries.withColumns({"q_block": own_q, "is_query": F.lit(True)}).withColumn("v_block", every_v).select(columns))
-    )
-    best = meeting.groupBy("dims", "v_block", "q_block").applyInPandas(lambda rows: _block(rows, k), "query_id long, dims int, vec_id long, score long")
+    vectors, queries = (rows.groupBy("vec_id", F.size("vector")).agg(F.min("vector").alias("vector")).select("vec_id", "vector") for rows in (vectors, queries))
+    found = meet(vectors, queries, lambda stock, asked: _answer(stock, asked, k), "query_id long, dims int, vec_id long, score long", block_vectors, block_queries)
     order = Window.partitionBy("query_id", "dims").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    found = []
-    stock, asked = rows[~rows["is_query"]].sort_values("vec_id"), rows[rows["is_query"]]
-    if len(stock) and len(asked):
-        ids = stock["vec_id"].to_numpy()
-        lists = SortedLists(np.array(stock["vector"].to_list(), np.float64).reshape(len(ids), -1))
-        for query_id, query in zip(asked["vec_id"].to_numpy(), asked["vector"]):
-            places, scores = lists.top(np.asarray(query, np.float64), k, int(np.searchsorted(ids, query_id)) if query_id in ids else -1)
-            found += [(query_id, len(query), ids[place], int(score)) for place, score in zip(places, scores)]
-    return pd.DataFrame(found, columns=["query_id", "dims", "vec_id", "score"])
-
-
-class SortedLists:
-    """Component lists of a block of vectors, whole numbers held as doubles."""
-
-    def __init__(self, vectors: np.ndarray) -> None:
-        self._vectors = vectors
-        self._order = np.argsort(vectors, axis=0, kind="stable").T
-        self._lowest, self._highest = vectors.min(axis=0), vectors.max(axis=0)
-
-    def top(self, query: np.ndarray, k: int, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of the ``k`` best vectors but ``own``, ties to the earlier place."""
-        count, dims = self._vectors.shape
-        useful = np.flatnonzero(query)
-        weights = query[useful]
-        worst = np.where(weights > 0, self._lowest[useful], self._highest[useful]) * weights
-        sums, unread = np.zeros(count), np.ones((count, len(useful)))
-        allowed = np.ones(count, bool)
-        if own >= 0:
-            allowed[own] = False
-        start, end = 0, min(FIRST_READ, count)
-        columns = np.arange(len(useful))[:, None]
-        while True:
-            # Lists are read from their high end for positive weights and from the low end for negative ones.
-            read = np.where((weights > 0)[:, None], self._order[useful, count - end : count - start][:, ::-1], self._order[useful, start:end])
-            gains = self._vectors[read, useful[:, None]] * weights[:, None]
-            sums += np.bincount(read.ravel(), gains.ravel(), count)
-            unread[read, columns] = 0
-            frontier = gains[:, -1] if len(useful) else worst
-            lower, upper = sums + (unread @ np.column_stack((worst, frontier))).T
-            kept = min(k, int(allowed.sum()))
-            if not kept:
-                return np.empty(0, np.int64), np.empty(0)
-            bar = np.partition(lower[allowed], -kept)[-kept]
-            candidates = np.flatnonzero(allowed & (upper >= bar))
-            # A vector not read at all could score the sum of the frontier: go on while that may qualify.
-            if end == count or (frontier.sum() < bar) or len(candidates) <= 4 * k:
-                scores = self._vectors[candidates] @ query
-                best = np.lexsort((candidates, -scores))[:kept]
-                return candidates[best], scores[best]
-            start, end = end, min(2 * end, count)
-
-
-def whole_components(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``vector`` with components ``floor(scale * x)``; leaves out null, empty of id, or non-finite vectors."""
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _answer(stock: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+    """The best of one block of vectors for one block of queries."""
+    if not len(stock) or not len(asked):
+        return _FOUND.empty_table()
+    stock = stock.sort_by("vec_id")
+    ids, asked_ids = stock["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
+    lists, queries, tables = SortedLists(matrix(stock["vector"])), matrix(asked["vector"]), []
+    for start in range(0, len(queries), SLICE_QUERIES):
+        part, part_ids = queries[start : start + SLICE_QUERIES], asked_ids[start : start + SLICE_QUERIES]
+        scores = candidate_scores(lists, part, part_ids[:, None] == ids, k)
+        rows, columns, _ = best(scores, k)
+        dims = np.full(len(rows), part.shape[1], np.int32)
+        tables.append(pa.table([part_ids[rows], dims, ids[columns], scores[rows, columns].astype(np.int64)], schema=_FOUND))
+    return pa.concat_tables(tables)
+
+
+def candidate_scores(lists: SortedLists, queries: np.ndarray, excluded: np.ndarray, k: int) -> np.ndarray:
+    """Scores of all vectors that can be among a query's ``k`` best; minus infinity for the others.
+
+    A component that was read counts as it is.  One not read lies between the
+    end of its list and the last value read, which gives the two bounds.
+    """
+    vectors, count = lists.vectors, len(lists.vectors)
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    depth = max(1, int(count * FIRST_SHARE))
+    while True:
+        high, low = lists.read(depth)
+        last_high, last_low = lists.last_read(depth)
+        lower = up @ np.where(high, vectors, lists.values[0]).T + down @ np.where(low, vectors, lists.values[-1]).T
+        lower[excluded] = -np.inf
+        bar = kth_highest(lower, k)
+        if depth == count or (up @ last_high + down @ last_low < bar).all():
+            break
+        depth = min(2 * depth, count)
+    upper = up @ np.where(high, vectors, last_high).T + down @ np.where(low, vectors, last_low).T
+    return np.where((upper >= bar[:, None]) & ~excluded, queries @ vectors.T, -np.inf)
+
+
+def whole_components(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", scale: int = 256, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id``, the columns ``keep`` and ``vector`` with components ``floor(scale * x)``.
+
+    Leaves out rows without an id or vector and vectors holding null or non-finite components.
+    """
     wide = F.transform(vector_column, lambda x: x.cast("double"))
-    finite = F.forall("wide", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    finite = F.forall("_wide", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return stored(
-        vectors.select(F.col(id_column).alias("vec_id"), wide.alias("wide"))
-        .where(F.col("vec_id").isNotNull() & F.col("wide").isNotNull())
+        vectors.select(F.col(id_column).alias("vec_id"), *keep, wide.alias("_wide"))
+        .where(F.col("vec_id").isNotNull() & F.col("_wide").isNotNull())
         .where(finite)
-        .select("vec_id", F.transform("wide", lambda x: F.floor(x * scale)).alias("vector"))
+        .select("vec_id", *keep, F.transform("_wide", lambda x: F.floor(x * scale)).alias("vector"))
     )

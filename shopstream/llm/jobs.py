@@ -1,7 +1,8 @@
 """Corpus jobs over a folder of tables, each taking a session and the folder.
 
 ``documents`` holds ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` holds
-``doc_id`` and ``toxic``; ``embeddings`` holds ``vec_id`` and ``embedding``.
+``doc_id`` and ``toxic``; ``embeddings`` holds ``vec_id`` and ``embedding``;
+``pages`` holds ``page_id`` and ``url``.
 Models learn from two thirds of the documents, chosen by a checksum of the
 id; results mark the other third as held out.
 """
@@ -21,10 +22,14 @@ from shopstream.llm.near_duplicates import near_duplicates
 from shopstream.llm.packing import packed_documents
 from shopstream.llm.repeated_passages import repeated_passages
 from shopstream.llm.toxicity import learn_terms, with_toxicity
+from shopstream.llm.url_filter import ALLOW, BLOCK, Rule, judged_urls
 from shopstream.sources.tables import table_path
 
 TOXIC_SCORE = 0.7
 QUERY_STEP = 50
+URL_RULES = [
+    Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "example.org", "/en/1"), Rule(ALLOW, "com", "/fr/"), Rule(BLOCK, "com", "/de/"),
+]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +94,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     vectors = whole_components(spark.read.parquet(table_path(data_dir, "embeddings")))
     return nearest(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL alone."""
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url")
+    return judged_urls(pages, URL_RULES).drop("url")
