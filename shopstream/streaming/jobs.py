@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 )
 
 from shopstream.functions.time import SHOP_TZ
-from shopstream.operators import activity, alerts, changes, decode, sales
+from shopstream.operators import activity, alerts, changes, decode, history, sales, sessions
 from shopstream.operators.changes import ORDER_FIELDS, USER_FIELDS
 from shopstream.operators.decode import EVENT_FIELDS, STARTUP_FIELDS
 from shopstream.sources import cdc
@@ -97,6 +97,16 @@ WINDOW_SCHEMA = StructType(
         StructField("events", ArrayType(_S)),
     ]
 )
+# Actions as the session job stores them, by the hour since the epoch, so that a batch reads only hours it touches.
+SESSION_ACTION_SCHEMA = StructType(ACTION_SCHEMA.fields[:-1] + [StructField("epoch_hour", LongType())])
+SLOT_SCHEMA = StructType(
+    [StructField("mid", _S)]
+    + _fields(["slot", "first_ts", "last_ts", "actions"], LongType())
+    + _fields(["accounts", "items"], ArrayType(_S))
+    + [StructField("carted", BooleanType())]
+)
+ROW_CHANGE_SCHEMA = StructType(_MESSAGE + _fields(["table_name", "id"]) + [StructField("image", MapType(_S, _S))])
+ROW_REJECT_SCHEMA = StructType(_MESSAGE + _fields(["table_name", "event_type", "before_id", "reason"]) + [StructField("image", MapType(_S, _S))])
 CHANGE_REJECT_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("topic", _S), StructField("reason", _S)]
     + [StructField("image", MapType(_S, _S))]
@@ -127,7 +137,7 @@ def order_rejects_table(out_dir: str) -> KeyedTable:
 
 def user_table(out_dir: str) -> KeyedTable:
     """Every user version; the table view keeps the latest per id."""
-    return KeyedTable(f"{out_dir}/users", USER_SCHEMA, ["id"], ["seq", "pos"], "last")
+    return KeyedTable(f"{out_dir}/users", USER_SCHEMA, ["id"], ["seq", "pos"], "last", keep_versions=True)
 
 
 def sale_table(out_dir: str) -> KeyedTable:
@@ -162,6 +172,31 @@ def window_table(out_dir: str) -> KeyedTable:
     return KeyedTable(f"{out_dir}/windows", WINDOW_SCHEMA, ["mid", "window_end"], [], "last")
 
 
+def session_action_table(out_dir: str) -> KeyedTable:
+    """Decoded app actions by hour."""
+    return KeyedTable(f"{out_dir}/actions", SESSION_ACTION_SCHEMA, RECORD_KEY, [], "last", ["epoch_hour"])
+
+
+def slot_table(out_dir: str) -> KeyedTable:
+    """Current sums of each device's slots; later batches replace them."""
+    return KeyedTable(f"{out_dir}/session_slots", SLOT_SCHEMA, sessions.SLOT_KEY, [], "last")
+
+
+def row_change_table(out_dir: str) -> KeyedTable:
+    """Every version written and every end of a database row."""
+    return KeyedTable(f"{out_dir}/changes", ROW_CHANGE_SCHEMA, ["seq", "pos", "id"], [], "last")
+
+
+def current_row_table(out_dir: str) -> KeyedTable:
+    """The last change of every database row; rows that ended have no image."""
+    return KeyedTable(f"{out_dir}/current", ROW_CHANGE_SCHEMA, ["table_name", "id"], ["seq", "pos"], "last")
+
+
+def row_reject_table(out_dir: str) -> KeyedTable:
+    """Changes that name no table, event or row."""
+    return KeyedTable(f"{out_dir}/rejects", ROW_REJECT_SCHEMA, ["seq", "pos"], [], "last")
+
+
 def preview_table(out_dir: str, stream: str) -> KeyedTable:
     """First rows of each micro-batch of a stream."""
     return KeyedTable(f"{out_dir}/preview_{stream}", PREVIEW_SCHEMA, ["position"], [], "last")
@@ -302,6 +337,40 @@ def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return alerts.coupon_alerts(alerts.alert_windows(window_table(out_dir).read(spark)))
 
 
+HOUR_MS = 3_600_000
+
+
+def start_app_session_job(
+    spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE, gap_ms: int = sessions.GAP_MS
+) -> list[StreamingQuery]:
+    """App actions into device sessions, with a rejects output.
+
+    Each micro-batch stores its actions by hour and sums up again the slots it
+    touched, from the stored actions of just those hours.  A late record changes
+    its slot alone; sessions that it lengthens or joins are read off the slots,
+    so none has to be removed and none has a greatest length.
+    """
+    classified = decode.classify_records(T.stream_of(spark, source, T.EVENT_LOG), EVENT_FIELDS)
+    q_rejects = _start(decode.rejected(classified, "event"), out_dir, "rejects", trigger, path=f"{out_dir}/rejects")
+    actions, slots = session_action_table(out_dir), slot_table(out_dir)
+    slot, hour = sessions.slot_of(F.col("ts"), gap_ms), lambda ts: F.floor(ts / F.lit(HOUR_MS)).cast("bigint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        actions.write_batch(batch.withColumn("epoch_hour", hour(F.col("ts"))), batch_id)
+        touched = actions.read_batch(session, batch_id).select("mid", slot.alias("slot")).distinct()
+        hours = touched.select(F.explode(F.sequence(hour(F.col("slot") * gap_ms), hour((F.col("slot") + 1) * gap_ms - 1)))).distinct()
+        near = actions.read_once(session).where(F.col("epoch_hour").isin([row[0] for row in hours.collect()]))
+        near = near.withColumn("slot", slot).join(touched, sessions.SLOT_KEY, "left_semi")
+        slots.write_batch(sessions.slot_activity(near, gap_ms), batch_id)
+
+    return [q_rejects, _start(decode.decoded(classified, EVENT_FIELDS), out_dir, "sessions", trigger, foreach_batch=write)]
+
+
+def read_app_sessions(spark: SparkSession, out_dir: str, gap_ms: int = sessions.GAP_MS) -> DataFrame:
+    return sessions.sessions(slot_table(out_dir).read(spark), gap_ms)
+
+
 # ---- change feed ------------------------------------------------------------------
 
 
@@ -376,6 +445,33 @@ def read_users(spark: SparkSession, out_dir: str) -> DataFrame:
     return current.select(*USER_FIELDS, F.col("seq").alias("version_seq"))
 
 
+def start_shop_history_job(spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE) -> list[StreamingQuery]:
+    """The shop database's changes into its row versions, its current rows and a rejects table.
+
+    Stateless: what a change writes or ends depends on the change alone, and
+    readers order the stored changes by feed position.
+    """
+    written, current, rejects = row_change_table(out_dir), current_row_table(out_dir), row_reject_table(out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done = history.written_and_ended(batch)
+        written.write_batch(done, batch_id)
+        current.write_batch(done, batch_id)
+        rejects.write_batch(batch.where("reason is not null"), batch_id)
+
+    changed = history.row_changes(T.stream_of(spark, source, T.CDC_ENTRY))
+    return [_start(changed, out_dir, "history", trigger, foreach_batch=_cached(write))]
+
+
+def read_shop_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every version of every row, with the time it was valid."""
+    return history.versions(row_change_table(out_dir).read(spark))
+
+
+def read_current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    return current_row_table(out_dir).read(spark).where("image is not null")
+
+
 def start_sale_detail_job(
     spark: SparkSession, source: str | DataFrame, out_dir: str, users_dir: str, trigger: dict = LIVE, preview: bool = False
 ) -> list[StreamingQuery]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstream.plans import catalog
 from shopstream.sources import tables as T
-from shopstream.streaming import jobs
+from shopstream.streaming import jobs, replay
 
 from . import builders as B
 from .compare import rows_of_spark
@@ -193,3 +193,56 @@ def test_jobs_take_any_stream_in_the_landed_shape(spark, scratch):
     source = T.read_table_stream(spark, landing, T.STARTUP_LOG).where("topic_partition = 0")
     jobs.run(jobs.start_dau_job(spark, source, out, jobs.CATCH_UP))
     assert [r.mid for r in jobs.read_dau(spark, out).collect()] == ["a"]
+
+
+def _actions(spark, first_offset, *rows):
+    return _records(spark, first_offset, [{"mid": m, "uid": u, "evid": e, "itemid": i, "ts": START + 60_000 * minute} for m, u, e, i, minute in rows])
+
+
+def test_late_actions_join_sessions_as_one_batch_would(spark, scratch):
+    batches = [
+        _actions(spark, 0, ("a", "u1", "clickItem", "7", 0), ("a", "u2", "addCart", "7", 58), ("b", None, None, None, 0)),
+        # The first record comes again; another closes the gap between two sessions; a third crosses midnight later on.
+        _actions(spark, 0, ("a", "u1", "clickItem", "7", 0)).unionByName(_actions(spark, 10, ("a", "u1", "clickItem", "8", 29), ("a", None, "coupon", None, 58 + 30))),
+        _actions(spark, 20, ("b", "u3", "addCart", "1", -29), *[("c", "u", "coupon", "1", 25 * n) for n in range(60)]),
+    ]
+    start = lambda: jobs.start_app_session_job(spark, f"{scratch}/landing", f"{scratch}/out", jobs.CATCH_UP)
+    _batches(spark, f"{scratch}/landing", T.EVENT_LOG, batches, start)
+    found = {(r.mid, (r.start_ts - START) // 60_000): ((r.end_ts - START) // 60_000, r.actions, r.accounts, r.items_viewed, r.carted) for r in jobs.read_app_sessions(spark, f"{scratch}/out").collect()}
+    assert found == {
+        ("a", 0): (58, 3, 2, 2, True), ("a", 88): (88, 1, 0, 0, False), ("b", -29): (0, 2, 1, 0, True), ("c", 0): (25 * 59, 60, 1, 0, False),
+    }
+
+
+def test_row_versions_do_not_depend_on_batches(spark, scratch):
+    def change(seq, event, after, before, table="order_info"):
+        row = lambda id_: {"id": id_, "v": str(seq)}
+        return (seq, START + seq, "shop", table, "ROWDATA", event, [{} if x is None else row(x) for x in after], before and [row(x) for x in before])
+
+    feed = [
+        change(1, "INSERT", ["a", "b"], None), change(2, "UPDATE", ["c"], ["b"]), change(3, "DELETE", [None], ["a"]), change(4, "INSERT", ["a"], None),
+        change(5, "UPDATE", ["z"], ["z"]), change(6, "INSERT", [""], None), change(7, None, ["a"], None), change(8, "DELETE", [None], None), change(9, "INSERT", ["a"], None, ""),
+    ]
+    outcomes = []
+    for name, batches in (("one", [feed]), ("late", [feed[4:], feed[2:4] + feed[4:6], feed[:3]])):
+        landing, out = f"{scratch}/{name}", f"{scratch}/{name}-out"
+        _batches(spark, landing, T.CDC_ENTRY, [B.feed(spark, rows) for rows in batches], lambda: jobs.start_shop_history_job(spark, landing, out, jobs.CATCH_UP))
+        versions = sorted((r.seq, r.pos, r.id, r.to_ts and r.to_ts - START) for r in jobs.read_shop_history(spark, out).collect())
+        current = sorted((r.id, r.seq) for r in jobs.read_current_rows(spark, out).collect())
+        rejects = sorted((r.seq, r.reason) for r in jobs.row_reject_table(out).read(spark).collect())
+        outcomes.append((versions, current, rejects))
+    assert outcomes[0] == outcomes[1] == (
+        [(1, 1, "a", 3), (1, 2, "b", 2), (2, 1, "c", None), (4, 1, "a", None), (5, 1, "z", None)], [("a", 4), ("c", 2), ("z", 5)],
+        [(6, "no_id"), (7, "no_event"), (8, "no_id"), (9, "no_table")],
+    )
+
+
+def test_tables_are_compacted_while_their_jobs_run(spark, sf001):
+    found = replay.table_compaction_job(spark, sf001).collect()
+    expected = {
+        **{("dau_job", r.log_date): r.dau for r in catalog.dau_daily(spark, sf001).collect()},
+        **{("gmv_job", r.create_date): r.orders for r in catalog.gmv_daily(spark, sf001).collect()},
+        **{("sale_detail_job", r.dt): r["count"] for r in catalog.sale_detail(spark, sf001).groupBy("dt").count().collect()},
+        ("coupon_alert_job", None): catalog.coupon_alerts(spark, sf001).count(), ("user_dimension_job", None): catalog.user_table(spark, sf001).count(),
+    }
+    assert {(r.table_name, r.date): r.rows for r in found} == expected and {r.files for r in found} == {1}
