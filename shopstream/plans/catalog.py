@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, alerts, changes, decode, delivery, revenue, sales, search, users
+from shopstream.operators import activity, alerts, changes, channels, decode, delivery, fulfilment, products, revenue, rings, sales, search, users
 from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
@@ -265,6 +265,11 @@ def alert_account_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.shared_alert_accounts(coupon_alerts(spark, data_dir))
 
 
+def coupon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and accounts of coupon abuse grouped by what they share."""
+    return rings.coupon_rings(_alert_windows(spark, data_dir))
+
+
 def coupon_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct coupon accounts per device and day."""
     return alerts.coupon_accounts_approx(decode.decode_event(_events(spark, data_dir), once=False))
@@ -317,6 +322,28 @@ def sale_user_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.with_current_buyer(_matched_sales(spark, data_dir), user_table(spark, data_dir))
 
 
+def order_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the channel of its buyer's last app start before it."""
+    starts = decode.decode_startup(_startup(spark, data_dir), once=False)
+    return channels.order_channels(_orders(spark, data_dir), starts)
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation day, how many orders get paid, shipped or cancelled and how fast."""
+    return fulfilment.order_fulfilment(_order_msgs(spark, data_dir, False), fulfilment.status_times(_cdc(spark, data_dir)))
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, carters and buyers of every product and day."""
+    return products.product_funnel(decode.decode_event(_events(spark, data_dir), once=False), _matched_sales(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every buyer, from purchases they share with others."""
+    bought = _matched_sales(spark, data_dir).select("user_id", "sku_id").where("user_id is not null and sku_id is not null").distinct()
+    return products.recommendations(search.materialize(bought, "purchases"))
+
+
 # ---- search -------------------------------------------------------------------
 
 
