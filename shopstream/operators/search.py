@@ -26,6 +26,8 @@ B = 0.75
 SCORE_DECIMALS = 6
 # Facet buckets kept per request and facet.
 FACET_TOP_K = 10
+# Sale rows of one day and token that one task compares with the searches for it.
+SPLIT_ROWS = 100_000
 # The gender code counted as male; everything else is the female remainder.
 MALE = "M"
 
@@ -137,10 +139,14 @@ def materialize(df: DataFrame, name: str = "search-documents") -> DataFrame:
 
 
 def term_table(docs: DataFrame) -> DataFrame:
-    """Inverted index: one row per document and token with its frequency."""
-    return docs.select(
-        "order_detail_id", "dt", "dl", "user_age", "user_gender", F.explode("tokens").alias("token")
-    ).groupBy("order_detail_id", "dt", "dl", "user_age", "user_gender", "token").agg(F.count(F.lit(1)).alias("tf"))
+    """Inverted index: one row per document and token with its frequency, made without a shuffle."""
+    placed = docs.select("order_detail_id", "dt", "dl", "user_age", "user_gender", "tokens", F.explode(F.array_distinct("tokens")).alias("token"))
+    return placed.select("*", F.expr("size(filter(tokens, t -> t = token))").alias("tf")).drop("tokens")
+
+
+def token_counts(index: DataFrame) -> DataFrame:
+    """Per day and token: the number of documents that hold it."""
+    return index.groupBy("dt", "token").agg(F.count(F.lit(1)).alias("df"))
 
 
 def day_stats(docs: DataFrame) -> DataFrame:
@@ -150,43 +156,65 @@ def day_stats(docs: DataFrame) -> DataFrame:
 
 def term_stats(docs: DataFrame) -> DataFrame:
     """Per day and token: documents containing it, day size and mean length."""
-    dfs = term_table(docs).groupBy("dt", "token").agg(F.count(F.lit(1)).alias("df"))
-    return dfs.join(day_stats(docs), "dt").select("dt", "token", "df", "docs", "avg_len")
+    return token_counts(term_table(docs)).join(day_stats(docs), "dt").select("dt", "token", "df", "docs", "avg_len")
 
 
 # ---- hits, scores and ranks ----------------------------------------------------
 
 
-def scored_hits(requests: DataFrame, docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """Every hit with its BM25 score and the buyer facets of the sale row.
+def _meetings(terms: DataFrame, index: DataFrame, counts: DataFrame, split_rows: int) -> DataFrame:
+    """Each query term with every document of its day that holds the token.
+
+    ``terms`` already carry the token's document count ``df``.  A token of more
+    than ``split_rows`` documents is dealt out in pieces, and its searches go to
+    all of them, so neither a common word nor a popular search fills one task.
+    """
+    pieces = F.ceil(F.col("df") / split_rows).cast("int")
+    common = counts.where(F.col("df") > split_rows).select("dt", "token", pieces.alias("pieces"))
+    piece = F.pmod(F.hash("order_detail_id"), F.coalesce("pieces", F.lit(1))).alias("piece")
+    dealt = index.join(common, ["dt", "token"], "left").select(*index.columns, piece)
+    asked = terms.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return asked.join(dealt, ["dt", "token", "piece"])
+
+
+def _counted_terms(requests: DataFrame, counts: DataFrame, terms: DataFrame | None) -> DataFrame:
+    """The requests' terms that any document of their day holds, with the document count."""
+    asked = terms if terms is not None else query_terms(requests)
+    return asked.select("request_id", F.col("day").alias("dt"), "token").join(counts, ["dt", "token"])
+
+
+def hits(requests: DataFrame, docs: DataFrame, terms: DataFrame | None = None, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Every hit with the buyer facets of the sale row, without a score.
 
     ``terms`` are the requests' query terms; by default the keyword tokens.
     """
-    qt = terms if terms is not None else query_terms(requests)
+    index = term_table(docs).drop("dl", "tf")
+    counts = token_counts(index)
+    met = _meetings(_counted_terms(requests, counts, terms), index, counts, split_rows)
+    return met.select("request_id", "order_detail_id", "user_age", "user_gender").distinct()
+
+
+def scored_hits(requests: DataFrame, docs: DataFrame, terms: DataFrame | None = None, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """As ``hits``, with the BM25 score; the statistics join the few query terms, not the hits."""
     index = term_table(docs)
-    dfs = index.groupBy("dt", "token").agg(F.count(F.lit(1)).alias("df"))
-    stats = day_stats(docs)
-    matches = (
-        qt.join(index, (qt["day"] == index["dt"]) & (qt["token"] == index["token"]))
-        .select("request_id", "order_detail_id", index["dt"], index["token"], "tf", "dl", "user_age", "user_gender")
-        .join(dfs, ["dt", "token"])
-        .join(stats, "dt")
-    )
+    counts = token_counts(index)
+    weighed = _counted_terms(requests, counts, terms).join(day_stats(docs), "dt")
     idf = F.log(F.lit(1.0) + (F.col("docs") - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / F.col("avg_len"))
     part = idf * F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)
-    return matches.groupBy("request_id", "order_detail_id", "user_age", "user_gender").agg(F.sum(part).alias("score"))
+    met = _meetings(weighed, index, counts, split_rows)
+    return met.groupBy("request_id", "order_detail_id", "user_age", "user_gender").agg(F.sum(part).alias("score"))
 
 
 def ranked(hits: DataFrame) -> DataFrame:
     """Hits ranked per request: score rounded to six places, then row id.
 
-    The hits of all requests are laid out in rank order over range partitions
-    and stored.  A hit's rank is its place within its partition plus the hits
+    The hits are stored, since range partitioning reads them twice, then laid out
+    in rank order over range partitions and stored again.  A hit's rank is its place within its partition plus the hits
     of its request in earlier ones, so no task ever sorts all hits of a popular request.
     """
     order = [F.round("score", SCORE_DECIMALS).desc(), F.col("order_detail_id").asc()]
-    laid = materialize(hits.repartitionByRange("request_id", *order).withColumn("_part", F.spark_partition_id()), "ranked-hits")
+    laid = materialize(materialize(hits, "scored-hits").repartitionByRange("request_id", *order).withColumn("_part", F.spark_partition_id()), "ranked-hits")
     earlier = Window.partitionBy("request_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = laid.groupBy("request_id", "_part").agg(F.count(F.lit(1)).alias("_hits"))
     before = counts.select("request_id", "_part", F.coalesce(F.sum("_hits").over(earlier), F.lit(0)).alias("_before"))
@@ -282,17 +310,17 @@ def share_gender(counts: DataFrame) -> DataFrame:
     return counts.select("request_id", "total", "n_male", male.alias("male"), remainder(male).alias("female"))
 
 
-def facet_top_k(ages: DataFrame, genders: DataFrame, k: int = FACET_TOP_K) -> DataFrame:
-    """The ``k`` most frequent buckets of each request and facet."""
-    buckets = ages.select(
-        "request_id", F.lit("age").alias("facet"), F.col("user_age").cast("string").alias("value"),
-        "hits", F.col("user_age").alias("_num"), F.lit(None).cast("string").alias("_text"),
-    ).unionByName(
-        genders.select(
-            "request_id", F.lit("gender").alias("facet"), F.col("user_gender").alias("value"),
-            "hits", F.lit(None).cast("int").alias("_num"), F.col("user_gender").alias("_text"),
-        )
-    )
+def facet_top_k(hits: DataFrame, k: int = FACET_TOP_K) -> DataFrame:
+    """The ``k`` most frequent age and gender buckets of each request, from one pass over its hits.
+
+    Ties go to the lower age or the first gender; an unknown gender gets no bucket.
+    """
+    pairs = hits.groupBy("request_id", "user_age", "user_gender").agg(F.count(F.lit(1)).alias("hits"))
+    no_text = F.lit(None).cast("string")
+    age = F.struct(F.lit("age").alias("facet"), F.col("user_age").cast("string").alias("value"), F.col("user_age").alias("_num"), no_text.alias("_text"))
+    gender = F.struct(F.lit("gender").alias("facet"), F.col("user_gender").alias("value"), F.lit(None).cast("int").alias("_num"), F.col("user_gender").alias("_text"))
+    both = pairs.select("request_id", "hits", F.inline(F.array(age, gender))).where("facet = 'age' or value is not null")
+    buckets = both.groupBy("request_id", "facet", "value", "_num", "_text").agg(F.sum("hits").alias("hits"))
     order = Window.partitionBy("request_id", "facet").orderBy(F.col("hits").desc(), F.col("_num").asc(), F.col("_text").asc())
     return (
         buckets.select("*", F.row_number().over(order).alias("position"))

@@ -360,9 +360,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.materialize(search.documents(sale_detail(spark, data_dir)))
 
 
-def _hits(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.hits(_requests(spark, data_dir), _documents(spark, data_dir))
+
+
+def _ranked(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Every search's hits in rank order; stored, so counts and pages can both read them."""
     docs = docs if docs is not None else _documents(spark, data_dir)
-    return search.scored_hits(_requests(spark, data_dir), docs)
+    return search.ranked(search.scored_hits(_requests(spark, data_dir), docs))
 
 
 def sku_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +391,7 @@ def keyword_hits_dict(spark: SparkSession, data_dir: str) -> DataFrame:
     words = _words(spark, data_dir)
     docs = search.materialize(search.dictionary_documents(sale_detail(spark, data_dir), words))
     terms = search.dictionary_hits_terms(requests, words)
-    return search.scored_hits(requests, docs, terms).select("request_id", "order_detail_id")
+    return search.hits(requests, docs, terms).select("request_id", "order_detail_id")
 
 
 def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,18 +427,17 @@ def share_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits of every search with BM25 score and rank."""
-    return search.ranked(_hits(spark, data_dir)).select("request_id", "order_detail_id", "score", "rank")
+    return _ranked(spark, data_dir).select("request_id", "order_detail_id", "score", "rank")
 
 
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of ranked hits of every search."""
-    return search.page(search.ranked(_hits(spark, data_dir)), _requests(spark, data_dir))
+    return search.page(_ranked(spark, data_dir), _requests(spark, data_dir))
 
 
 def facet_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent age and gender buckets of every search."""
-    hits = _hits(spark, data_dir)
-    return search.facet_top_k(search.facet_age(hits), search.facet_gender(hits))
+    return search.facet_top_k(_hits(spark, data_dir))
 
 
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,17 +448,15 @@ def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search answered: hit count, shares and page ids."""
     requests = _requests(spark, data_dir)
-    hits = _hits(spark, data_dir)
-    counts = search.share_counts(hits, requests)
-    rows = search.page(search.ranked(hits), requests)
-    return search.search_answers(requests, counts, rows)
+    hits = _ranked(spark, data_dir)
+    return search.search_answers(requests, search.share_counts(hits, requests), search.page(hits, requests))
 
 
 def search_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search as the JSON document the dashboard receives."""
     requests = _requests(spark, data_dir)
     docs = _documents(spark, data_dir)
-    hits = _hits(spark, data_dir, docs)
-    rows = search.page(search.ranked(hits), requests)
+    hits = _ranked(spark, data_dir, docs)
+    rows = search.page(hits, requests)
     answers = search.search_answers(requests, search.share_counts(hits, requests), rows)
     return search.report_documents(answers, rows, docs.select(*sales.SALE_COLUMNS))

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import random
 
-from shopstream.operators import alerts, sales
+from pyspark.sql import functions as F
+
+from shopstream.operators import alerts, sales, search
 from shopstream.operators.keyed import first_per_key
 
 from . import builders as B
@@ -84,3 +86,21 @@ def test_first_per_key_with_a_hot_key(spark):
         if k not in want or cand < want[k][0]:
             want[k] = (cand, (ts, tag))
     assert got == {k: v for k, (_, v) in want.items()}
+
+
+def test_search_hits_split_a_common_word(spark):
+    # Every third sale row of the day holds "phone", and most searches ask for it.
+    names = ["phone", "red case", "phone case", "blue lamp", "lamp", "phone phone red"]
+    rows = [(f"l{i}", "2026-03-01", names[i % 6], i % 50, "M") for i in range(900)]
+    docs = search.documents(spark.createDataFrame(rows, "order_detail_id string, dt string, sku_name string, user_age int, user_gender string").withColumn("dt", F.to_date("dt")))
+    asked = [(n, None, "2026-03-01", "red phone" if n % 4 else "lamp", 1, 10) for n in range(40)]
+    requests = search.requests_once(spark.createDataFrame(asked, "request_id long, request_ts timestamp, dt string, keyword string, startpage int, size int"))
+    whole, split = (search.scored_hits(requests, docs, split_rows=size) for size in (10_000, 20))
+    scores = lambda hits: {(r.request_id, r.order_detail_id): round(r.score, 9) for r in hits.collect()}
+    expected = {(n, line) for n, _, _, keyword, _, _ in asked for line, _, name, _, _ in rows if set(keyword.split()) & set(name.split())}
+    assert scores(whole) == scores(split) and set(scores(split)) == expected
+    assert {(r.request_id, r.order_detail_id) for r in search.hits(requests, docs, split_rows=20).collect()} == expected
+    index = search.term_table(docs)
+    counts = search.token_counts(index)
+    dealt = search._meetings(search._counted_terms(requests, counts, None), index, counts, 20).where("token = 'phone'").groupBy("piece").agg(F.count_distinct("order_detail_id").alias("rows")).collect()
+    assert len(dealt) == 23 and max(r.rows for r in dealt) < 45
