@@ -65,12 +65,12 @@ def local_hour(ts_ms: Column | str, tz: str = SHOP_TZ) -> Column:
     return F.date_format(_local_wall_clock(ts_ms, tz), "HH")
 
 
-# Instants of the years 1 to 9999, a day short at either end so that every zone's date fits.
-FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
+# Instants whose date a DATE can hold, counted in 32-bit days; two days short at either end so that every zone's date fits.
+FIRST_MS, LAST_MS = (2 - 2**31) * DAY_MS, (2**31 - 3) * DAY_MS
 
 
 def has_date(ts_ms: Column | str) -> Column:
-    """True when an epoch-millisecond value names an instant of the years 1 to 9999."""
+    """True when an epoch-millisecond value names an instant whose date a DATE can hold."""
     return _col(ts_ms).between(FIRST_MS, LAST_MS)
 
 

@@ -29,8 +29,8 @@ def classify_records(records: DataFrame, fields: list[str], tz: str = SHOP_TZ) -
     """Parse each record once and attach its fields and its reject reason.
 
     The result keeps the record key, ``arrival_ts`` and ``value``; ``reason``
-    is NULL for valid records.  A ``ts`` outside the years 1 to 9999, such as
-    one in nanoseconds, has no date and counts as missing.  The JSON text is
+    is NULL for valid records.  A ``ts`` beyond what DATE can hold, some
+    five million years away, counts as missing.  The JSON text is
     parsed a single time per row.
     """
     v = F.col("_v")

@@ -13,9 +13,7 @@ state and offsets, and one folder per stored table.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -31,7 +29,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from shopstream.functions.time import SHOP_TZ
+from shopstream.functions.time import HOUR_MS, SHOP_TZ
 from shopstream.operators import activity, alerts, changes, decode, history, sales, sessions
 from shopstream.operators.changes import ORDER_FIELDS, USER_FIELDS
 from shopstream.operators.decode import EVENT_FIELDS, STARTUP_FIELDS
@@ -75,15 +73,17 @@ START_DOCUMENT_SCHEMA = StructType(
     + _fields(["doc_id", "mid", "ch", "vs"])
     + [StructField("ts", LongType()), StructField("log_date", DateType())]
 )
+# Hours since the epoch by which stored messages are partitioned, so that a batch reads only those near its own times.
+_HOUR = StructField("epoch_hour", LongType())
 _MESSAGE = [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("ts", LongType())]
-LINE_MESSAGE_SCHEMA = StructType(_MESSAGE + _fields(["id", "order_id", "sku_id", "sku_name", "order_price"]) + [StructField("feed_day", DateType())])
+LINE_MESSAGE_SCHEMA = StructType(_MESSAGE + _fields(["id", "order_id", "sku_id", "sku_name", "order_price"]) + [_HOUR])
 ORDER_MESSAGE_SCHEMA = StructType(
-    _MESSAGE + _fields(["id", "order_status", "create_time", "user_id"]) + [StructField("create_date", DateType()), StructField("feed_day", DateType())]
+    _MESSAGE + _fields(["id", "order_status", "create_time", "user_id"]) + [StructField("create_date", DateType()), _HOUR]
 )
 ACTION_SCHEMA = StructType(
     [StructField("topic_partition", IntegerType()), StructField("msg_offset", LongType())]
     + _fields(["mid", "uid", "evid", "itemid"])
-    + [StructField("ts", LongType()), StructField("log_date", DateType())]
+    + [StructField("ts", LongType()), _HOUR]
 )
 WINDOW_SCHEMA = StructType(
     [
@@ -97,8 +97,6 @@ WINDOW_SCHEMA = StructType(
         StructField("events", ArrayType(_S)),
     ]
 )
-# Actions as the session job stores them, by the hour since the epoch, so that a batch reads only hours it touches.
-SESSION_ACTION_SCHEMA = StructType(ACTION_SCHEMA.fields[:-1] + [StructField("epoch_hour", LongType())])
 SLOT_SCHEMA = StructType(
     [StructField("mid", _S)]
     + _fields(["slot", "first_ts", "last_ts", "actions"], LongType())
@@ -148,18 +146,18 @@ def sale_table(out_dir: str) -> KeyedTable:
 
 
 def action_table(out_dir: str) -> KeyedTable:
-    """Decoded app actions by local day; redelivered ones are identical copies."""
-    return KeyedTable(f"{out_dir}/actions", ACTION_SCHEMA, RECORD_KEY, [], "last", ["log_date"])
+    """Decoded app actions by hour; redelivered ones are identical copies."""
+    return KeyedTable(f"{out_dir}/actions", ACTION_SCHEMA, RECORD_KEY, [], "last", ["epoch_hour"])
 
 
 def line_message_table(out_dir: str) -> KeyedTable:
-    """Order-line messages by commit day."""
-    return KeyedTable(f"{out_dir}/line_messages", LINE_MESSAGE_SCHEMA, ["seq", "pos"], [], "last", ["feed_day"])
+    """Order-line messages by hour of commit."""
+    return KeyedTable(f"{out_dir}/line_messages", LINE_MESSAGE_SCHEMA, ["seq", "pos"], [], "last", ["epoch_hour"])
 
 
 def order_message_table(out_dir: str) -> KeyedTable:
-    """Order messages by commit day."""
-    return KeyedTable(f"{out_dir}/order_messages", ORDER_MESSAGE_SCHEMA, ["seq", "pos"], [], "last", ["feed_day"])
+    """Order messages by hour of commit."""
+    return KeyedTable(f"{out_dir}/order_messages", ORDER_MESSAGE_SCHEMA, ["seq", "pos"], [], "last", ["epoch_hour"])
 
 
 def start_document_table(out_dir: str) -> KeyedTable:
@@ -172,11 +170,6 @@ def window_table(out_dir: str) -> KeyedTable:
     return KeyedTable(f"{out_dir}/windows", WINDOW_SCHEMA, ["mid", "window_end"], [], "last")
 
 
-def session_action_table(out_dir: str) -> KeyedTable:
-    """Decoded app actions by hour."""
-    return KeyedTable(f"{out_dir}/actions", SESSION_ACTION_SCHEMA, RECORD_KEY, [], "last", ["epoch_hour"])
-
-
 def slot_table(out_dir: str) -> KeyedTable:
     """Current sums of each device's slots; later batches replace them."""
     return KeyedTable(f"{out_dir}/session_slots", SLOT_SCHEMA, sessions.SLOT_KEY, [], "last")
@@ -297,8 +290,8 @@ def start_coupon_alert_job(
 ) -> list[StreamingQuery]:
     """App actions into per-device 30 s windows sliding by 3 s, and alerts.
 
-    Each micro-batch stores its decoded actions by local day, then looks again
-    at the windows it touched, over the stored actions of those days.  Windows with enough
+    Each micro-batch stores its decoded actions by hour, then looks again at the
+    windows it touched, over the stored actions of the hours they reach into.  Windows with enough
     coupon accounts are upserted; accounts only grow, so a window that ever alerted is
     rewritten when it changes, and a later ``clickItem`` cancels its alert.
     No streaming state is held, so a record counts however late it comes.
@@ -310,10 +303,10 @@ def start_coupon_alert_job(
     actions, table = action_table(out_dir), window_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        actions.write_batch(batch, batch_id)
+        actions.write_batch(batch.withColumn("epoch_hour", _hour(F.col("ts"))), batch_id)
         new = actions.read_batch(batch.sparkSession, batch_id)
         touched = new.select("mid", F.explode(alerts.window_starts(F.col("ts"))).alias("window_start")).distinct()
-        near = actions.read_once(batch.sparkSession).where(F.col("log_date").isin(_days_around(new, "log_date")))
+        near = _near(actions.read_once(batch.sparkSession), new, 2 * alerts.WINDOW_MS)
         # A window reaches 30 s either way, so two neighbouring half-minute slots hold all of it.
         slot = F.floor(F.col("ts") / alerts.WINDOW_MS)
         slots = new.select("mid", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")).distinct()
@@ -327,17 +320,21 @@ def start_coupon_alert_job(
     return [q_rejects, q_windows]
 
 
-def _days_around(rows: DataFrame, column: str) -> list:
-    """The distinct days of a micro-batch and their neighbours, to prune stored partitions."""
-    days = {row[0] for row in rows.select(column).distinct().collect()}
-    return sorted({day + dt.timedelta(days=step) for day in days for step in (-1, 0, 1)})
+def _hour(ts_ms: Column) -> Column:
+    return F.floor(ts_ms / F.lit(HOUR_MS)).cast("bigint")
 
 
-def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return alerts.coupon_alerts(alerts.alert_windows(window_table(out_dir).read(spark)))
+def _near(stored: DataFrame, new: DataFrame, reach_ms: int) -> DataFrame:
+    """Stored rows of the hours that lie within reach of a micro-batch's times.
+
+    The hours, a few even when records come days late, prune the stored partitions.
+    """
+    hours = new.select(F.explode(F.sequence(_hour(F.col("ts") - reach_ms), _hour(F.col("ts") + reach_ms)))).distinct()
+    return stored.where(F.col("epoch_hour").isin([row[0] for row in hours.collect()]))
 
 
-HOUR_MS = 3_600_000
+def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return alerts.coupon_alerts(alerts.alert_windows(window_table(out_dir).read(spark)))
 
 
 def start_app_session_job(
@@ -352,16 +349,15 @@ def start_app_session_job(
     """
     classified = decode.classify_records(T.stream_of(spark, source, T.EVENT_LOG), EVENT_FIELDS)
     q_rejects = _start(decode.rejected(classified, "event"), out_dir, "rejects", trigger, path=f"{out_dir}/rejects")
-    actions, slots = session_action_table(out_dir), slot_table(out_dir)
-    slot, hour = sessions.slot_of(F.col("ts"), gap_ms), lambda ts: F.floor(ts / F.lit(HOUR_MS)).cast("bigint")
+    actions, slots = action_table(out_dir), slot_table(out_dir)
+    slot = sessions.slot_of(F.col("ts"), gap_ms)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        actions.write_batch(batch.withColumn("epoch_hour", hour(F.col("ts"))), batch_id)
-        touched = actions.read_batch(session, batch_id).select("mid", slot.alias("slot")).distinct()
-        hours = touched.select(F.explode(F.sequence(hour(F.col("slot") * gap_ms), hour((F.col("slot") + 1) * gap_ms - 1)))).distinct()
-        near = actions.read_once(session).where(F.col("epoch_hour").isin([row[0] for row in hours.collect()]))
-        near = near.withColumn("slot", slot).join(touched, sessions.SLOT_KEY, "left_semi")
+        actions.write_batch(batch.withColumn("epoch_hour", _hour(F.col("ts"))), batch_id)
+        new = actions.read_batch(session, batch_id)
+        touched = new.select("mid", slot.alias("slot")).distinct()
+        near = _near(actions.read_once(session), new, gap_ms).withColumn("slot", slot).join(touched, sessions.SLOT_KEY, "left_semi")
         slots.write_batch(sessions.slot_activity(near, gap_ms), batch_id)
 
     return [q_rejects, _start(decode.decoded(classified, EVENT_FIELDS), out_dir, "sessions", trigger, foreach_batch=write)]
@@ -477,26 +473,27 @@ def start_sale_detail_job(
 ) -> list[StreamingQuery]:
     """Order headers and lines joined within 30 s into the sale table.
 
-    Each micro-batch stores its line and order messages by commit day and matches
-    the orders it touched against all stored messages of those days, so both arrival orders
-    work and no commit time, however far ahead, makes others late.  The
+    Each micro-batch stores its line and order messages by hour of commit and
+    matches the orders it touched against the stored messages within the bound of its
+    own times, so both arrival orders work and no commit time, however far ahead,
+    makes others late.  ``expire_messages`` drops what can't match any more.  The
     table holds no buyer fields: ``read_sales`` adds the buyer as of each
     row's feed position, whether the user job ran before or after.
     ``users_dir`` serves the preview alone.
     """
     msgs = cdc.messages(T.stream_of(spark, source, T.CDC_ENTRY), [cdc.ORDER_TOPIC, cdc.LINE_TOPIC], once=False)
     lines, orders, table = line_message_table(out_dir), order_message_table(out_dir), sale_table(out_dir)
-    day = F.to_date(F.timestamp_millis("ts")).alias("feed_day")
+    hour = _hour(F.col("ts")).alias("epoch_hour")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines.write_batch(changes.decode_lines(batch).select("*", day), batch_id)
-        orders.write_batch(changes.decode_orders(batch).select("*", day), batch_id)
+        lines.write_batch(changes.decode_lines(batch).select("*", hour), batch_id)
+        orders.write_batch(changes.decode_orders(batch).select("*", hour), batch_id)
         new_lines, new_orders = lines.read_batch(session, batch_id), orders.read_batch(session, batch_id)
-        days = _days_around(new_lines.select("feed_day").union(new_orders.select("feed_day")), "feed_day")
+        new = new_lines.select("ts").union(new_orders.select("ts"))
         touched = new_lines.select("order_id").union(new_orders.select("id")).distinct()
-        near_lines = lines.read_once(session).where(F.col("feed_day").isin(days)).join(touched, "order_id", "left_semi")
-        near_orders = orders.read_once(session).where(F.col("feed_day").isin(days))
+        near_lines = _near(lines.read_once(session), new, sales.JOIN_BOUND_MS).join(touched, "order_id", "left_semi")
+        near_orders = _near(orders.read_once(session), new, sales.JOIN_BOUND_MS)
         table.write_batch(sales.matched_sales(near_lines, near_orders), batch_id)
         if preview:
             found = sales.with_buyer_as_of(table.read_batch(session, batch_id).limit(PREVIEW_ROWS), user_table(users_dir).read_versions(session))
@@ -505,6 +502,18 @@ def start_sale_detail_job(
     return [_start(msgs, out_dir, "sales", trigger, foreach_batch=_cached(write))]
 
 
+def expire_messages(spark: SparkSession, out_dir: str, entries: int = 10_000_000) -> None:
+    """Drop stored line and order messages that lie more than ``entries`` feed positions back, matched or not.
+
+    The feed is in commit order, so the 30 s bound spans few positions; a clock
+    far ahead cannot make others expire.  Sale rows already written stay.
+    """
+    stored = [line_message_table(out_dir), order_message_table(out_dir)]
+    newest = max((table.read_versions(spark).agg(F.max("seq")).first()[0] or 0) for table in stored)
+    for table in stored:
+        table.compact(spark, keep=F.col("seq") > newest - entries)
+
+
 def read_sales(spark: SparkSession, out_dir: str, users_dir: str) -> DataFrame:
     """Sale rows with the buyer's profile as of each row's feed position."""
     return sales.with_buyer_as_of(sale_table(out_dir).read(spark), user_table(users_dir).read_versions(spark)).select(*sales.SALE_COLUMNS)

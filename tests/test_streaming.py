@@ -246,3 +246,29 @@ def test_tables_are_compacted_while_their_jobs_run(spark, sf001):
         ("coupon_alert_job", None): catalog.coupon_alerts(spark, sf001).count(), ("user_dimension_job", None): catalog.user_table(spark, sf001).count(),
     }
     assert {(r.table_name, r.date): r.rows for r in found} == expected and {r.files for r in found} == {1}
+
+
+def test_old_messages_expire_by_feed_position(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    e, when = B.entry, "2026-03-01 10:00:00"
+    frames = [
+        [e(1, START, "order_detail", "ROWDATA", "INSERT", [B.line_row("11", "1")]), e(2, START, "order_detail", "ROWDATA", "INSERT", [B.line_row("21", "2")]),
+         e(3, START + 1000, "order_info", "ROWDATA", "INSERT", [B.order_row("2", when, "1.00")])],
+        [e(100, START, "order_detail", "ROWDATA", "INSERT", [B.line_row("31", "3")])],
+        [e(101, START, "order_info", "ROWDATA", "INSERT", [B.order_row(i, when, "1.00")]) for i in ("1", "3")],
+    ]
+    start = lambda: jobs.start_sale_detail_job(spark, landing, out, f"{out}/users", jobs.CATCH_UP)
+    _batches(spark, landing, T.CDC_ENTRY, [B.feed(spark, rows) for rows in frames[:2]], start)
+    jobs.expire_messages(spark, out, entries=50)
+    assert [r.id for r in jobs.line_message_table(out).read(spark).collect()] == ["31"]
+    _batches(spark, landing, T.CDC_ENTRY, [B.feed(spark, frames[2])], start)
+    assert sorted(r.order_detail_id for r in jobs.sale_table(out).read(spark).collect()) == ["21", "31"]
+
+
+def test_times_far_beyond_the_calendar_are_kept(spark, scratch):
+    far = 316_000_000_000_000  # in the year 11983
+    _records(spark, 0, [{"mid": "a", "uid": "u", "evid": "coupon", "ts": far}, {"mid": "a", "ts": 2**63 - 1}]).write.parquet(T.table_path(scratch, T.EVENT_LOG))
+    found = catalog.decode_event(spark, scratch).selectExpr("ts", "year(log_date) AS year").collect()
+    assert [(r.ts, r.year) for r in found] == [(far, 11983)]
+    jobs.run(jobs.start_coupon_alert_job(spark, scratch, f"{scratch}/out", jobs.CATCH_UP))
+    assert jobs.action_table(f"{scratch}/out").read(spark).count() == 1 and jobs.read_coupon_alerts(spark, f"{scratch}/out").count() == 0
