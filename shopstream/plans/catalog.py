@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, alerts, changes, channels, decode, delivery, fulfilment, products, revenue, rings, sales, search, users
+from shopstream.operators import activity, alerts, changes, channels, cube, decode, delivery, fulfilment, payments, products, revenue, rings, sales, search, users
 from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
@@ -333,6 +333,18 @@ def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.order_fulfilment(_order_msgs(spark, data_dir, False), fulfilment.status_times(_cdc(spark, data_dir)))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by every combination of day, province, buyer level, gender and age band."""
+    return cube.sales_cube(sale_detail(spark, data_dir), _orders(spark, data_dir))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was ordered and what was paid, per order; payments that name neither are stored as rejects."""
+    received = payments.payment_messages(_cdc(spark, data_dir))
+    search.materialize(payments.payment_rejects(received), "payment-rejects")
+    return payments.reconciled(_orders(spark, data_dir), received)
+
+
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers, carters and buyers of every product and day."""
     return products.product_funnel(decode.decode_event(_events(spark, data_dir), once=False), _matched_sales(spark, data_dir))

@@ -75,3 +75,10 @@ def read_kafka_stream(spark, servers: str, topic: str, starting: str = "latest")
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Routed messages as Kafka sink rows: ``topic`` and ``value``."""
     return messages.select(F.col("topic"), F.col("value"))
+
+
+# Result statement in DuckDB SQL: both topics' records, each once.
+TOPIC_ARCHIVE_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{topic}' AS topic, topic_partition, msg_offset, arrival_ts, value, CAST(epoch_ms(epoch_ms(arrival_ts) + 28800000) AS DATE) AS arrival_date FROM {table}"
+    for topic, table in ((STARTUP_TOPIC, "startup_log"), (EVENT_TOPIC, "event_log"))
+)

@@ -27,15 +27,16 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
-from shopstream.functions.time import HOUR_MS, SHOP_TZ
+from shopstream.functions.time import HOUR_MS, SHOP_TZ, local_date, millis
 from shopstream.operators import activity, alerts, changes, decode, history, sales, sessions
 from shopstream.operators.changes import ORDER_FIELDS, USER_FIELDS
 from shopstream.operators.decode import EVENT_FIELDS, STARTUP_FIELDS
 from shopstream.sources import cdc
 from shopstream.sources import tables as T
-from shopstream.sources.topics import RECORD_KEY
+from shopstream.sources.topics import EVENT_TOPIC, RECORD_KEY, STARTUP_TOPIC
 from shopstream.streaming.keyed_table import KeyedTable
 
 LIVE = {"processingTime": "3 seconds"}
@@ -109,6 +110,10 @@ CHANGE_REJECT_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("topic", _S), StructField("reason", _S)]
     + [StructField("image", MapType(_S, _S))]
 )
+ARCHIVE_SCHEMA = StructType(
+    [StructField("topic", _S), StructField("topic_partition", IntegerType()), StructField("msg_offset", LongType())]
+    + [StructField("arrival_ts", TimestampType()), StructField("value", _S), StructField("arrival_date", DateType())]
+)
 ROUTED_SCHEMA = StructType(
     [StructField("topic", _S), StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("ts", LongType()), StructField("value", _S)]
 )
@@ -170,6 +175,11 @@ def window_table(out_dir: str) -> KeyedTable:
     return KeyedTable(f"{out_dir}/windows", WINDOW_SCHEMA, ["mid", "window_end"], [], "last")
 
 
+def archive_table(out_dir: str) -> KeyedTable:
+    """Raw app-log records by topic and day of arrival; redelivered ones are identical copies."""
+    return KeyedTable(f"{out_dir}/archive", ARCHIVE_SCHEMA, ["topic", *RECORD_KEY], [], "last", ["topic", "arrival_date"])
+
+
 def slot_table(out_dir: str) -> KeyedTable:
     """Current sums of each device's slots; later batches replace them."""
     return KeyedTable(f"{out_dir}/session_slots", SLOT_SCHEMA, sessions.SLOT_KEY, [], "last")
@@ -337,6 +347,28 @@ def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return alerts.coupon_alerts(alerts.alert_windows(window_table(out_dir).read(spark)))
 
 
+def start_topic_archive_job(
+    spark: SparkSession, startup: str | DataFrame, event: str | DataFrame, out_dir: str, trigger: dict = LIVE, tz: str = SHOP_TZ
+) -> list[StreamingQuery]:
+    """The raw records of both app-log topics into a table by topic and day of arrival.
+
+    Each topic comes from a folder or as any stream in the landed shape.  A
+    record delivered again lands on the same day as an identical copy, which
+    readers and compaction drop, so no state remembers offsets.  How much a
+    batch takes of a backlog is the source's limit (``FILES_PER_BATCH`` for folders).
+    """
+    topics = {STARTUP_TOPIC: T.stream_of(spark, startup, T.STARTUP_LOG), EVENT_TOPIC: T.stream_of(spark, event, T.EVENT_LOG)}
+    day = local_date(millis("arrival_ts"), tz).alias("arrival_date")
+    records = cdc.union_all([rows.select(F.lit(topic).alias("topic"), *RECORD_KEY, "arrival_ts", "value", day) for topic, rows in topics.items()])
+    table = archive_table(out_dir)
+    return [_start(records, out_dir, "archive", trigger, foreach_batch=table.write_batch)]
+
+
+def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every archived record once; name a topic and days to open only their files."""
+    return archive_table(out_dir).read_once(spark).select(*ARCHIVE_SCHEMA.names)
+
+
 def start_app_session_job(
     spark: SparkSession, source: str | DataFrame, out_dir: str, trigger: dict = LIVE, gap_ms: int = sessions.GAP_MS
 ) -> list[StreamingQuery]:
