@@ -6,8 +6,8 @@ when coupons were claimed from at least three distinct accounts and no item
 was viewed.  At most one alert is kept per device and minute: the alerting
 window with the latest end.
 
-The batch plan assigns each record its ten window starts with integer
-arithmetic and aggregates on ``(mid, window_start)``.  Keying on the window
+The batch plan sums up records per device and 3 s slot, assigns each slot its
+ten window starts with integer arithmetic and aggregates on ``(mid, window_start)``.  Keying on the window
 as well as the device spreads a very busy device over many tasks, and the
 aggregate is combined map-side before the shuffle.
 """
@@ -39,18 +39,32 @@ def window_starts(ts_ms: Column, window_ms: int = WINDOW_MS, slide_ms: int = SLI
     return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: last - k * F.lit(slide_ms))
 
 
-def activity_aggregates() -> list[Column]:
-    """Per-window summary of a device's actions; the evidence sets are sorted."""
+def slot_activity(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Each device's actions summed up per slot, the stretch by which windows slide.
+
+    All actions of a slot lie in the same windows, so a busy device's actions
+    are combined before they are placed in any.
+    """
     evid = F.col("evid")
     is_coupon = evid == F.lit(COUPON)
-    return [
+    slot = (F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint") * F.lit(slide_ms)).alias("slot")
+    return events.groupBy("mid", slot).agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.array_sort(F.collect_set(F.when(is_coupon, F.col("uid")))).alias("uids"),
-        F.array_sort(F.collect_set(F.when(is_coupon, F.col("itemid")))).alias("item_ids"),
+        F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
+        F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("item_ids"),
         F.coalesce(F.bool_or(evid == F.lit(CLICK_ITEM)), F.lit(False)).alias("browsed"),
-        F.transform(
-            F.array_sort(F.collect_list(F.when(evid.isNotNull(), F.struct("ts", "evid")))), lambda x: x["evid"]
-        ).alias("events"),
+        F.collect_list(F.when(evid.isNotNull(), F.struct("ts", "evid"))).alias("events"),
+    )
+
+
+def window_sums() -> list[Column]:
+    """Per-window summary of a device's slots; the evidence sets are sorted."""
+    members = lambda name: F.flatten(F.collect_list(name))
+    return [
+        F.sum("n_events").alias("n_events"),
+        *[F.array_sort(F.array_distinct(members(name))).alias(name) for name in ("uids", "item_ids")],
+        F.bool_or("browsed").alias("browsed"),
+        F.transform(F.array_sort(members("events")), lambda x: x["evid"]).alias("events"),
     ]
 
 
@@ -73,14 +87,13 @@ def window_activity(events: DataFrame, only: DataFrame | None = None, window_ms:
     Columns: ``mid, window_start, window_end, n_events, uids, item_ids,
     browsed, events``.
     """
-    placed = events.select(
-        "mid", "uid", "evid", "itemid", "ts", F.explode(window_starts(F.col("ts"), window_ms, slide_ms)).alias("window_start")
-    )
+    slots = slot_activity(events, slide_ms)
+    placed = slots.select("*", F.explode(window_starts(F.col("slot"), window_ms, slide_ms)).alias("window_start"))
     if only is not None:
         placed = placed.join(only, ["mid", "window_start"], "left_semi")
     return (
         placed.groupBy("mid", "window_start")
-        .agg(*activity_aggregates())
+        .agg(*window_sums())
         .select("mid", "window_start", (F.col("window_start") + F.lit(window_ms)).alias("window_end"), "n_events", "uids", "item_ids", "browsed", "events")
     )
 
