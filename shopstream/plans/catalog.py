@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, alerts, changes, channels, cube, decode, delivery, fulfilment, payments, products, revenue, rings, sales, search, users
+from shopstream.operators import activity, alerts, changes, channels, cube, decode, delivery, fields, fulfilment, payments, products, revenue, rings, sales, search, users
 from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
@@ -50,6 +50,12 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.message_rejects(_startup(spark, data_dir), _events(spark, data_dir))
 
 
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the app logs and the change feed with their types, counts and first and last day."""
+    parts = [fields.record_fields(_startup(spark, data_dir), topics.STARTUP_TOPIC), fields.record_fields(_events(spark, data_dir), topics.EVENT_TOPIC)]
+    return fields.message_fields(cdc.union_all([*parts, fields.image_fields(_cdc(spark, data_dir))]))
+
+
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records delivered more than once, with their copy count."""
     return topics.redelivered(_startup(spark, data_dir), topics.STARTUP_TOPIC).unionByName(
