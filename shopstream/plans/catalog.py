@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import millis
-from shopstream.operators import activity, alerts, changes, channels, cube, decode, delivery, fields, fulfilment, payments, products, revenue, rings, sales, search, users
+from shopstream.operators import activity, alerts, changes, channels, corrections, cube, decode, delivery, fields, fulfilment, payments, products, revenue, rings, sales, search, users
 from shopstream.plans import reports
 from shopstream.session import configure
 from shopstream.sources import tables as T
@@ -423,6 +423,12 @@ def search_zero_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.zero_hit_searches(search.search_total(_hits(spark, data_dir), requests), requests)
 
 
+def search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A product word for every searched word that no product name contains."""
+    known = corrections.known_words(sku_tokens(spark, data_dir))
+    return corrections.search_corrections(corrections.unknown_words(_requests(spark, data_dir), known), known)
+
+
 def facet_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per search and buyer age."""
     return search.facet_age(_hits(spark, data_dir))
