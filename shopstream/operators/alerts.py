@@ -23,6 +23,7 @@ from shopstream.operators.keyed import last_per_key
 
 WINDOW_MS = 30_000
 SLIDE_MS = 3_000
+WINDOW_KEY = ["mid", "window_end"]
 MIN_ACCOUNTS = 3
 # Actions that matter to the rule.
 COUPON = "coupon"

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 )
 
 from shopstream.functions.time import HOUR_MS, SHOP_TZ, local_date, millis
-from shopstream.operators import activity, alerts, changes, decode, history, sales, sessions
+from shopstream.operators import activity, alerts, changes, decode, erasure, history, sales, sessions
 from shopstream.operators.changes import ORDER_FIELDS, USER_FIELDS
 from shopstream.operators.decode import EVENT_FIELDS, STARTUP_FIELDS
 from shopstream.sources import cdc
@@ -68,6 +68,8 @@ SALE_SCHEMA = StructType(
     _fields(["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id"])
     + [StructField("sku_price", DecimalType(18, 2)), StructField("sku_name", _S), StructField("dt", DateType())]
     + [StructField("emit_seq", LongType()), StructField("emit_pos", IntegerType()), *_POSITIONS]
+    # The profile at the sale, once the buyer is erased from the user table.
+    + [StructField("buyer", StructType([StructField("user_gender", _S), StructField("user_age", IntegerType()), StructField("user_level", _S)]))]
 )
 START_DOCUMENT_SCHEMA = StructType(
     [StructField("topic_partition", IntegerType()), StructField("msg_offset", LongType())]
@@ -125,12 +127,13 @@ PREVIEW_SCHEMA = StructType([StructField("stream", _S), StructField("position",
 
 def dau_table(out_dir: str) -> KeyedTable:
     """Earliest start per device and local day, partitioned by day."""
-    return KeyedTable(f"{out_dir}/dau", DAU_SCHEMA, activity.DAU_KEY, activity.DAU_ORDER, "first", ["log_date"])
+    return KeyedTable(f"{out_dir}/dau", DAU_SCHEMA, activity.DAU_KEY, activity.DAU_ORDER, "first", ["log_date"], erase=erasure.clear_columns("uid"))
 
 
 def order_table(out_dir: str) -> KeyedTable:
     """Orders by id, latest feed position wins, partitioned by creation day."""
-    return KeyedTable(f"{out_dir}/orders", ORDER_SCHEMA, ["id"], ["seq", "pos"], "last", ["create_date"])
+    clear = erasure.clear_columns("user_id", *erasure.ORDER_PERSONAL)
+    return KeyedTable(f"{out_dir}/orders", ORDER_SCHEMA, ["id"], ["seq", "pos"], "last", ["create_date"], erase=clear)
 
 
 def order_rejects_table(out_dir: str) -> KeyedTable:
@@ -140,14 +143,13 @@ def order_rejects_table(out_dir: str) -> KeyedTable:
 
 def user_table(out_dir: str) -> KeyedTable:
     """Every user version; the table view keeps the latest per id."""
-    return KeyedTable(f"{out_dir}/users", USER_SCHEMA, ["id"], ["seq", "pos"], "last", keep_versions=True)
+    return KeyedTable(f"{out_dir}/users", USER_SCHEMA, ["id"], ["seq", "pos"], "last", keep_versions=True, erase=erasure.drop_versions)
 
 
 def sale_table(out_dir: str) -> KeyedTable:
-    """One sale row per order line, partitioned by order day."""
-    return KeyedTable(
-        f"{out_dir}/sale_detail", SALE_SCHEMA, ["order_detail_id"], ["line_seq", "line_pos", "order_seq", "order_pos"], "last", ["dt"]
-    )
+    """One sale row per order line, partitioned by order day; among copies one with a kept profile wins."""
+    version = ["line_seq", "line_pos", "order_seq", "order_pos", "buyer"]
+    return KeyedTable(f"{out_dir}/sale_detail", SALE_SCHEMA, ["order_detail_id"], version, "last", ["dt"], erase=erasure.clear_columns("user_id"))
 
 
 def action_table(out_dir: str) -> KeyedTable:
@@ -172,7 +174,7 @@ def start_document_table(out_dir: str) -> KeyedTable:
 
 def window_table(out_dir: str) -> KeyedTable:
     """Current summary of each window that can alert; later batches replace it."""
-    return KeyedTable(f"{out_dir}/windows", WINDOW_SCHEMA, ["mid", "window_end"], [], "last")
+    return KeyedTable(f"{out_dir}/windows", WINDOW_SCHEMA, alerts.WINDOW_KEY, [], "last", erase=erasure.clear_members(alerts.WINDOW_KEY, "uids"))
 
 
 def archive_table(out_dir: str) -> KeyedTable:
@@ -344,7 +346,9 @@ def _near(stored: DataFrame, new: DataFrame, reach_ms: int) -> DataFrame:
 
 
 def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return alerts.coupon_alerts(alerts.alert_windows(window_table(out_dir).read(spark)))
+    """The alerts; erased accounts still count towards them but are not listed."""
+    found = alerts.coupon_alerts(alerts.alert_windows(window_table(out_dir).read(spark)))
+    return found.withColumn("uids", F.array_compact("uids"))
 
 
 def start_topic_archive_job(
@@ -526,7 +530,7 @@ def start_sale_detail_job(
         touched = new_lines.select("order_id").union(new_orders.select("id")).distinct()
         near_lines = _near(lines.read_once(session), new, sales.JOIN_BOUND_MS).join(touched, "order_id", "left_semi")
         near_orders = _near(orders.read_once(session), new, sales.JOIN_BOUND_MS)
-        table.write_batch(sales.matched_sales(near_lines, near_orders), batch_id)
+        table.write_batch(sales.matched_sales(near_lines, near_orders).withColumn("buyer", F.lit(None)), batch_id)
         if preview:
             found = sales.with_buyer_as_of(table.read_batch(session, batch_id).limit(PREVIEW_ROWS), user_table(users_dir).read_versions(session))
             _write_preview(found, batch_id, out_dir, "sales")
@@ -548,7 +552,8 @@ def expire_messages(spark: SparkSession, out_dir: str, entries: int = 10_000_000
 
 def read_sales(spark: SparkSession, out_dir: str, users_dir: str) -> DataFrame:
     """Sale rows with the buyer's profile as of each row's feed position."""
-    return sales.with_buyer_as_of(sale_table(out_dir).read(spark), user_table(users_dir).read_versions(spark)).select(*sales.SALE_COLUMNS)
+    found = sales.with_buyer_as_of(sale_table(out_dir).read(spark), user_table(users_dir).read_versions(spark), ("buyer",))
+    return found.select(*[erasure.profile_column(name) if name in erasure.PROFILE else name for name in sales.SALE_COLUMNS])
 
 
 def read_preview(spark: SparkSession, out_dir: str, stream: str) -> DataFrame:
