@@ -21,6 +21,8 @@ SKETCH_BITS = 12
 ERROR = 0.08
 # Tasks among which the places of one line are dealt when they are looked up.
 LINE_PARTS = 32
+# Blanks at the ends of a line, carriage returns included, do not tell lines apart.
+BLANKS = " \t\r\v\f"
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -37,7 +39,7 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text", "source")
     lines = texts.select("doc_id", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()).alias("site"), F.posexplode(_lines(F.col("text"))).alias("line_no", "line")).where(
         F.col("line").rlike(r"\S")
-    ).select("doc_id", "site", "line_no", F.xxhash64(F.lower(F.trim("line"))).alias("line_hash"))
+    ).select("doc_id", "site", "line_no", F.xxhash64(F.lower(F.trim("line", F.lit(BLANKS)))).alias("line_hash"))
     frequent = lines.groupBy("line_hash").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= min_sites)
     seen = stored(_occurrences(lines, frequent.select("line_hash")))
     repeated = spread_lines(seen, min_sites)
