@@ -28,12 +28,15 @@ class WordTokenizer:
     """Ids of texts under a tokenizer that lower-cases and splits at white space.
 
     Takes the tokenizer's JSON definition.  Ids equal those of ``encode`` on
-    the whole text without special tokens.
+    the whole text, with no special tokens added.  Texts that spell out a special
+    token, which words can't show, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
+        self._as_loaded = Tokenizer.from_str(definition)
+        self._special = [token.content for token in self._as_loaded.get_added_tokens_decoder().values() if token.special]
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
@@ -65,8 +68,14 @@ class WordTokenizer:
         ends = np.concatenate(([0], np.cumsum(counts)))
         ids = flat[np.repeat(starts[codes] - ends[:-1], counts) + np.arange(ends[-1])]
         text_ends = ends[bounds]
-        for start, end in zip(text_ends[:-1].tolist(), text_ends[1:].tolist()):
-            yield ids[start:end]
+        whole = np.zeros(len(texts), bool)
+        for token in self._special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        for number, (start, end) in enumerate(zip(text_ends[:-1].tolist(), text_ends[1:].tolist())):
+            if whole[number]:
+                yield np.array(self._as_loaded.encode(texts[number].as_py(), add_special_tokens=False).ids, "<u4")
+            else:
+                yield ids[start:end]
 
     def _learn(self, words: list[str]) -> None:
         if len(self._known) > REMEMBERED_WORDS:
