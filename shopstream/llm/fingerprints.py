@@ -6,7 +6,7 @@ adds or subtracts one vector without reading the rest of the text.
 
 - Eight lanes modulo 2**32 sum independent hashes of each paragraph.  They
   decide equality.
-- 64 lanes modulo 2**16 sum one signed mark per group of three words in a row,
+- 64 lanes modulo 2**32 sum one signed mark per group of three words in a row,
   placed by the group's hash.  Groups end with their paragraph.  Texts that share
   wording share marks, so the cosine of these lanes tells how alike two texts are.
 
@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HASH_LANES, HASH_MODULUS = 8, 2**32
-MARK_LANES, MARK_MODULUS = 64, 2**16
+HASH_LANES, MARK_LANES, MODULUS = 8, 64, 2**32
 
 
 def paragraph_sums(text: Column) -> Column:
@@ -31,7 +30,7 @@ def paragraph_sums(text: Column) -> Column:
     """
     hashes = _once(
         F.split(F.coalesce(text, F.lit("")), "\n"),
-        lambda paragraphs: F.array(*[_total(paragraphs, lambda p, seed=seed: F.pmod(F.xxhash64(F.lit(seed), p), F.lit(HASH_MODULUS))) for seed in range(HASH_LANES)]),
+        lambda paragraphs: F.array(*[_total(paragraphs, lambda p, seed=seed: F.pmod(F.xxhash64(F.lit(seed), p), F.lit(MODULUS))) for seed in range(HASH_LANES)]),
     )
     # Every line feed is a word of its own, also one after the last paragraph.
     spaced = F.concat(F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" \n ")), F.lit(" \n"))
@@ -42,7 +41,7 @@ def paragraph_sums(text: Column) -> Column:
         F.sequence(F.lit(0), F.lit(MARK_LANES - 1)),
         lambda lane: (F.size(F.array_remove(found, lane * 2 + 1)) - F.size(F.array_remove(found, lane * 2))).cast("bigint"),
     ))
-    return F.concat(_modulo(hashes, HASH_MODULUS), _modulo(marks, MARK_MODULUS))
+    return _modulo(F.concat(hashes, marks))
 
 
 def _code(word: Column, second: Column, third: Column) -> Column:
@@ -52,19 +51,17 @@ def _code(word: Column, second: Column, third: Column) -> Column:
 
 def added(left: Column, right: Column) -> Column:
     """The fingerprint of two texts' paragraphs taken together."""
-    return _lanewise(F.zip_with(left, right, lambda a, b: a + b))
+    return _modulo(F.zip_with(left, right, lambda a, b: a + b))
 
 
 def removed(left: Column, right: Column) -> Column:
     """The fingerprint after deleting the paragraphs behind ``right``."""
-    return _lanewise(F.zip_with(left, right, lambda a, b: a - b))
+    return _modulo(F.zip_with(left, right, lambda a, b: a - b))
 
 
 def as_text(sums: Column) -> Column:
     """A fingerprint vector as one lower-case hexadecimal string."""
-    wide = F.transform(F.slice(sums, 1, HASH_LANES), lambda x: F.lpad(F.hex(x), 8, "0"))
-    narrow = F.transform(F.slice(sums, HASH_LANES + 1, MARK_LANES), lambda x: F.lpad(F.hex(x), 4, "0"))
-    return F.lower(F.concat(F.array_join(wide, ""), F.array_join(narrow, "")))
+    return F.lower(F.array_join(F.transform(sums, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -74,8 +71,8 @@ def likeness(left: Column, right: Column) -> Column:
 
 def _likeness(left: Column, right: Column) -> Column:
     a, b = _marks(left), _marks(right)
-    norms = F.sqrt(_total(a, lambda x: x * x)) * F.sqrt(_total(b, lambda x: x * x))
-    cosine = _total(F.zip_with(a, b, lambda x, y: x * y), lambda x: x) / F.nullif(norms, F.lit(0.0))
+    norms = F.sqrt(_total(a, lambda x: x * x, 0.0)) * F.sqrt(_total(b, lambda x: x * x, 0.0))
+    cosine = _total(F.zip_with(a, b, lambda x, y: x * y), lambda x: x, 0.0) / F.nullif(norms, F.lit(0.0))
     return F.when(left == right, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(cosine, F.lit(0.0)))))
 
 
@@ -84,18 +81,14 @@ def _once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _total(items: Column, value) -> Column:
-    return F.aggregate(items, F.lit(0).cast("bigint"), lambda total, item: total + value(item))
+def _total(items: Column, value, zero: int | float = 0) -> Column:
+    return F.aggregate(items, F.lit(zero).cast("double" if isinstance(zero, float) else "bigint"), lambda total, item: total + value(item))
 
 
-def _modulo(lanes: Column, modulus: int) -> Column:
-    return F.transform(lanes, lambda x: F.pmod(x, F.lit(modulus).cast("bigint")))
-
-
-def _lanewise(lanes: Column) -> Column:
-    return F.concat(_modulo(F.slice(lanes, 1, HASH_LANES), HASH_MODULUS), _modulo(F.slice(lanes, HASH_LANES + 1, MARK_LANES), MARK_MODULUS))
+def _modulo(lanes: Column) -> Column:
+    return F.transform(lanes, lambda x: F.pmod(x, F.lit(MODULUS).cast("bigint")))
 
 
 def _marks(sums: Column) -> Column:
     """The mark lanes as signed numbers."""
-    return F.transform(F.slice(sums, HASH_LANES + 1, MARK_LANES), lambda x: F.when(x >= MARK_MODULUS // 2, x - MARK_MODULUS).otherwise(x))
+    return F.transform(F.slice(sums, HASH_LANES + 1, MARK_LANES), lambda x: F.when(x >= MODULUS // 2, x - MODULUS).otherwise(x).cast("double"))

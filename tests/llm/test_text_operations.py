@@ -91,8 +91,7 @@ def test_remembered_words_give_the_tokenizer_s_ids():
     with open(TOKENIZER, encoding="utf-8") as file:
         own = WordTokenizer(file.read())
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
-    texts = [*ODD_TEXTS, "He said, 'it's fine.' Then...", "A.B,C 12.5% İstanbul ΟΔΟΣ <|endoftext|> é,", "mixed Ünï,. x)."]
+    texts = [*ODD_TEXTS, "<|endoftext|>", "One<|startoftext|>two <|endoftext|> three", "not special: <|EndOfText|> here", "He said, 'it's fine.' Then...", "A.B,C 12.5% İstanbul ΟΔΟΣ <|endoftext|> é,", "mixed Ünï,. x)."]
     for text, ids in zip(texts, own.ids(pa.array(texts, pa.string())), strict=True):
         assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
 
@@ -245,6 +244,12 @@ def test_short_boilerplate_lines_count_and_blank_ones_stay(spark):
     assert found[3].clean_text == "text number 3\n \t\n"
 
 
+def test_line_ends_do_not_tell_lines_apart(spark):
+    rows = [(i, f"text number {i}\r\nAll rights reserved.{chr(13) if i % 2 else ''}\nend {i}", None, f"site{i}") for i in range(12)]
+    found = {r.doc_id: r for r in boilerplate_lines(make_docs(spark, rows)).collect()}
+    assert set(found) == set(range(1, 12)) and found[3].clean_text == "text number 3\r\nend 3"
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     texts = spark.createDataFrame([("a, b.\nc d e\nf", "f\na, b.\nc d e", "a, b.\nf", "c d e", None)], "t string, shuffled string, short string, line string, none string")
     sums = {c: paragraph_sums(F.col(c)) for c in texts.columns}
@@ -268,6 +273,11 @@ def test_edited_text_without_punctuation_stays_alike(spark):
     assert edited > 0.5 > unrelated
 
 
+def test_long_repetitive_texts_stay_alike(spark):
+    rows = spark.createDataFrame([("word " * 80_000, "word " * 60_000 + "other " * 20_000)], "text string, edited string")
+    assert rows.select(likeness(paragraph_sums(F.col("text")), paragraph_sums(F.col("edited")))).first()[0] > 0.9
+
+
 def test_search_equals_all_products(spark):
     values = np.random.default_rng(2).normal(size=(500, 12)).round(2)
     values[10] = values[11]
