@@ -53,6 +53,16 @@ class SortedLists:
         """Which components are among the first ``depth`` from the high end, and from the low end."""
         return self._place >= len(self.vectors) - depth, self._place < depth
 
+    def by_first_read(self) -> np.ndarray:
+        """Put the vectors in the order in which reading all lists from both ends shows them, and return that order.
+
+        ``first_read`` then tells how many vectors of a list stand before each one at its first showing.
+        """
+        first = np.minimum(self._place, len(self.vectors) - 1 - self._place).min(1)
+        order = np.argsort(first, kind="stable")
+        self.vectors, self._place, self.first_read = self.vectors[order], self._place[order], first[order]
+        return order
+
     def last_read(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The values at ``depth`` from either end: what is not read yet lies behind them."""
         return self.values[len(self.vectors) - depth], self.values[depth - 1]

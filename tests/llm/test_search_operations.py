@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shopstream.llm import vector_blocks
 from shopstream.llm.exact_search import whole_components
 from shopstream.llm.hard_negatives import hard_negatives
 from shopstream.llm.spelling import document_words, spelling_variants
@@ -85,6 +86,15 @@ def test_hard_negatives_match_comparison_of_all_rows(spark):
     assert hard_negatives(vectors.limit(0), asked).count() == hard_negatives(vectors, asked.limit(0)).count() == 0
 
 
+def test_an_anchor_meets_the_vectors_once_for_all_its_windows(spark, monkeypatch):
+    asked, meet = [], vector_blocks.meet
+    monkeypatch.setattr("shopstream.llm.hard_negatives.meet", lambda stock, queries, *rest: asked.append(queries.count()) or meet(stock, queries, *rest))
+    rows = [(i, i % 2, [100 - i, i]) for i in range(20)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, vector array<long>")
+    hard_negatives(vectors, vectors.where("vec_id < 3"))
+    assert asked == [3, 3]
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     urls = {
         "http://a.SHOP.org/ads/1": ("a.shop.org", "/ads/1", "shop.org/ads/", BLOCK), "https://shop.org/x?/ads/": ("shop.org", "/x", "org/", ALLOW),
