@@ -104,3 +104,32 @@ def test_search_hits_split_a_common_word(spark):
     counts = search.token_counts(index)
     dealt = search._meetings(search._counted_terms(requests, counts, None), index, counts, 20).where("token = 'phone'").groupBy("piece").agg(F.count_distinct("order_detail_id").alias("rows")).collect()
     assert len(dealt) == 23 and max(r.rows for r in dealt) < 45
+
+
+def _shop(spark):
+    """Rows made up for the tests: 400 sale rows of six products on one day, and searches with many pages."""
+    names = ["Red phone", "red Case", "phone case", "blue lamp", None, "red red phone"]
+    rows = [(f"d{i * 37 % 400:03}", "2026-03-01", names[i * i % 7 % 6], i % 50, "MF"[i % 2] if i % 5 else None) for i in range(400)]
+    asked = [(i, None, "2026-03-01", word, page, 1 + i % 60) for i, (word, page) in enumerate((w, p) for w in ["RED ", "phone red", "case", "lamp", "none"] for p in range(12))]
+    docs = search.documents(spark.createDataFrame(rows, "order_detail_id string, dt string, sku_name string, user_age int, user_gender string").withColumn("dt", F.to_date("dt")))
+    return docs, search.requests_once(spark.createDataFrame(asked, "request_id long, request_ts timestamp, dt string, keyword string, startpage int, size int"))
+
+
+def test_searches_meet_each_product_text_once_however_often_it_sold(spark):
+    docs, requests = _shop(spark)
+    matches = search.Matches(requests, docs, split_rows=30)
+    assert matches.titles.groupBy("search_id").count().agg(F.sum("count")).first()[0] <= 4 * 5
+    found = matches.hits().collect()
+    expected = {(r.request_id, d.order_detail_id) for r in requests.collect() for d in docs.where("sku_name is not null").collect() if set(r.keyword.lower().split()) & set(d.tokens)}
+    assert len(found) == len(expected) and {(r.request_id, r.order_detail_id) for r in found} == expected
+
+
+def test_pages_and_counts_agree_with_the_listed_hits(spark):
+    docs, requests = _shop(spark)
+    matches, rows = search.Matches(requests, docs), lambda df: sorted(map(tuple, df.collect()), key=str)
+    listed = search.materialize(search.scored_hits(requests, docs), "listed-hits")
+    assert rows(matches.pages(requests)) == rows(search.page(search.ranked(listed), requests))
+    assert rows(search.facet_top_k(matches.counts("user_age", "user_gender"))) == rows(search.facet_top_k(listed))
+    assert rows(search.search_total(matches.counts(), requests)) == rows(search.search_total(listed, requests))
+    banded = search.Matches(requests, search.in_share_bands(docs)).counts("user_age", "user_gender")
+    assert rows(search.share_counts(banded, requests)) == rows(search.share_counts(listed, requests))
