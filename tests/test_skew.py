@@ -133,3 +133,12 @@ def test_pages_and_counts_agree_with_the_listed_hits(spark):
     assert rows(search.search_total(matches.counts(), requests)) == rows(search.search_total(listed, requests))
     banded = search.Matches(requests, search.in_share_bands(docs)).counts("user_age", "user_gender")
     assert rows(search.share_counts(banded, requests)) == rows(search.share_counts(listed, requests))
+
+
+def test_dictionary_words_are_matched_by_product_text(spark):
+    docs, requests = _shop(spark)
+    words = spark.createDataFrame([("d ph",), ("lam",)], "word string")
+    docs = search.dictionary_documents(docs.drop("tokens", "dl"), words)
+    terms = search.dictionary_hits_terms(requests, words)
+    assert search.Matches(requests, docs, terms).titles.count() <= 5 * 4
+    assert search.hits(requests, docs, terms).count() == search.hits(requests, docs, terms).distinct().count() > 0
