@@ -129,6 +129,8 @@ def test_pages_and_counts_agree_with_the_listed_hits(spark):
     matches, rows = search.Matches(requests, docs), lambda df: sorted(map(tuple, df.collect()), key=str)
     listed = search.materialize(search.scored_hits(requests, docs), "listed-hits")
     assert rows(matches.pages(requests)) == rows(search.page(search.ranked(listed), requests))
+    ranks = lambda df: {(r.request_id, r.order_detail_id): r["rank"] for r in df.collect()}
+    assert ranks(matches.ranked()) == ranks(search.ranked(listed))
     assert rows(search.facet_top_k(matches.counts("user_age", "user_gender"))) == rows(search.facet_top_k(listed))
     assert rows(search.search_total(matches.counts(), requests)) == rows(search.search_total(listed, requests))
     banded = search.Matches(requests, search.in_share_bands(docs)).counts("user_age", "user_gender")
