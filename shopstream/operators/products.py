@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.vector_blocks import best
 from shopstream.operators.alerts import CLICK_ITEM
 from shopstream.operators.decode import DECODE_EVENT_SQL
 from shopstream.operators.sales import SALE_DETAIL_SQL
+from shopstream.operators.search import materialize
 from shopstream.operators.sessions import ADD_CART
 
 RECOMMENDED = 10
+_CANDIDATES = pa.schema([("user_id", pa.string()), ("sku_id", pa.string()), ("score", pa.float64())])
 # A buyer's products are paired in blocks of about this many.
 BLOCK_PRODUCTS = 500
+# Buyers and likenesses of products that one task brings together.
+BLOCK_BUYERS = 50_000
+BLOCK_LIKENESSES = 1_000_000
+# Scores, and likenesses added to them, that a task holds at a time.
+SLICE_CELLS = 2_000_000
 
 
 def product_funnel(actions: DataFrame, sale_rows: DataFrame) -> DataFrame:
@@ -38,19 +49,76 @@ def product_funnel(actions: DataFrame, sale_rows: DataFrame) -> DataFrame:
     )
 
 
-def recommendations(sale_rows: DataFrame, k: int = RECOMMENDED, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
+def recommendations(
+    sale_rows: DataFrame, k: int = RECOMMENDED, block_products: int = BLOCK_PRODUCTS, block_buyers: int = BLOCK_BUYERS, block_likenesses: int = BLOCK_LIKENESSES
+) -> DataFrame:
     """The ``k`` products most often bought together with what a buyer has bought.
 
     Two products are alike by their common buyers over the root of both numbers
     of buyers; a candidate's score adds up its likeness to the buyer's products.
     Candidates rank by the score to six places, ties by product id.
+
+    Blocks of buyers meet blocks of candidates.  A task adds up its scores in
+    place and returns the best ones, so the many pairs of a buyer and a
+    candidate are never sent anywhere.
     """
     bought = sale_rows.where("user_id is not null and sku_id is not null").select("user_id", "sku_id").distinct()
-    likeness = _likeness(bought, block_products)
-    scores = bought.join(likeness, "sku_id").groupBy("user_id", F.col("other").alias("sku_id")).agg(F.sum("likeness").alias("score"))
-    new = scores.join(bought, ["user_id", "sku_id"], "left_anti")
+    likeness = materialize(_likeness(bought, block_products), "likeness")
+    n_buyers = max(1, -(-bought.select("user_id").distinct().count() // block_buyers))
+    n_candidates = max(1, -(-likeness.count() // block_likenesses))
+    block = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    key = ["buyer_block", "candidate_block"]
+    buyers = bought.withColumn("buyer_block", block("user_id", n_buyers)).withColumn("candidate_block", every(n_candidates))
+    alike = likeness.withColumn("candidate_block", block("other", n_candidates)).withColumn("buyer_block", every(n_buyers))
+    scores = buyers.groupBy(*key).cogroup(alike.groupBy(*key)).applyInArrow(lambda own, others: _best_candidates(own, others, k), "user_id string, sku_id string, score double")
     order = Window.partitionBy("user_id").orderBy(F.round("score", 6).desc(), "sku_id")
-    return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _best_candidates(bought: pa.Table, alike: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best new products of every buyer among the candidates of one block."""
+    users, user = _numbered(bought["user_id"])
+    products, product = _numbered(alike["sku_id"])
+    candidates, candidate = _numbered(alike["other"])
+    place = lambda names: pc.fill_null(pc.index_in(bought["sku_id"], pa.array(names, pa.string())), -1).to_numpy()
+    known, own = place(products), place(candidates)
+    order = np.lexsort((candidate, product))
+    candidate, likeness = candidate[order], alike["likeness"].to_numpy()[order]
+    first = np.searchsorted(product[order], np.arange(len(products) + 1))
+
+    order = np.lexsort((known, user))
+    user, known, own = user[order], known[order], own[order]
+    # A purchase adds the likenesses of its product, which stand in one run.
+    start = np.where(known >= 0, first[known], 0)
+    length = np.where(known >= 0, first[known + 1] - start, 0)
+    width, found = len(candidates), []
+    step = max(1, SLICE_CELLS // max(1, width))
+    for low in range(0, len(users) if width else 0, step):
+        rows = min(step, len(users) - low)
+        begin, end = np.searchsorted(user, [low, low + rows])
+        scores = np.zeros(rows * width)
+        part = np.cumsum(length[begin:end]) // SLICE_CELLS
+        for cut in np.split(np.arange(begin, end), np.flatnonzero(np.diff(part)) + 1):
+            n = length[cut]
+            entry = np.arange(n.sum()) + np.repeat(start[cut] - np.cumsum(n) + n, n)
+            scores += np.bincount(np.repeat((user[cut] - low) * width, n) + candidate[entry], likeness[entry], len(scores))
+        scores = scores.reshape(rows, width)
+        had = np.arange(begin, end)[own[begin:end] >= 0]
+        scores[user[had] - low, own[had]] = 0
+        row, column, _ = best(np.where(scores > 0, np.floor(scores * 1e6 + 0.5), -np.inf), k)
+        found.append(pa.table({"user_id": users[low + row], "sku_id": candidates[column], "score": scores[row, column]}, _CANDIDATES))
+    return pa.concat_tables(found) if found else _CANDIDATES.empty_table()
+
+
+def _numbered(names: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names in order, and the number of each row's name."""
+    coded = names.combine_chunks().dictionary_encode()
+    distinct = np.array(coded.dictionary.to_pylist(), object)
+    order = np.argsort(distinct)
+    number = np.empty_like(order)
+    number[order] = np.arange(len(order))
+    return distinct[order], number[coded.indices.to_numpy(zero_copy_only=False)].astype(np.int64)
 
 
 def _likeness(bought: DataFrame, block_products: int) -> DataFrame:

@@ -9,10 +9,11 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from shopstream.operators.channels import order_channels
-from shopstream.operators.products import recommendations
+from shopstream.operators.products import _best_candidates, recommendations
 from shopstream.operators.rings import coupon_rings
 
 START = dt.datetime(2026, 3, 1)
@@ -51,6 +52,20 @@ def test_recommendations_with_a_buyer_of_everything(spark, block):
     assert found == expected
 
 
+def test_recommendations_send_only_the_best_candidates(spark):
+    pick = random.Random(8)
+    rows = spark.createDataFrame([(f"u{pick.randrange(40)}", f"p{pick.randrange(90)}") for _ in range(600)], "user_id string, sku_id string")
+    found = recommendations(rows, k=3, block_buyers=15, block_likenesses=2000)
+    plain = lambda df: {(r.user_id, r["rank"]): (r.sku_id, round(r.score, 9)) for r in df.collect()}
+    assert plain(found) == plain(recommendations(rows, k=3)) and len(plain(found)) == 120
+
+    # One block of candidates answers with three rows a buyer, whatever the number of candidates.
+    own = pa.table({"user_id": ["a", "a", "b"], "sku_id": ["p0", "p1", "p1"]})
+    alike = pa.table({"sku_id": ["p0"] * 50 + ["p1"] * 50, "other": [f"p{i}" for i in range(1, 51)] + [f"p{i}" for i in range(2, 52)], "likeness": [0.5] * 100})
+    best = _best_candidates(own, alike, 3).to_pylist()
+    assert [(r["user_id"], r["sku_id"], r["score"]) for r in best] == [("a", "p10", 1.0), ("a", "p11", 1.0), ("a", "p12", 1.0), ("b", "p10", 0.5), ("b", "p11", 0.5), ("b", "p12", 0.5)]
+
+
 def test_channels_with_a_busy_account(spark):
     pick = random.Random(1)
     zero = int((START - dt.datetime(1970, 1, 1)).total_seconds() * 1000) - 8 * 3_600_000
