@@ -75,6 +75,12 @@ def test_window_counts_with_a_hot_device(spark):
     assert got == {k: (n, len(a), b) for k, (n, a, b) in want.items()}
 
 
+def _exchanges(df):
+    """What each shuffle of the plan deals its rows out by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
 def test_first_per_key_with_a_hot_key(spark):
     rng = random.Random(11)
     rows = [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}", rng.randrange(1000), rng.choice(["x", "y", None])) for i in range(5000)]
@@ -124,6 +130,20 @@ def test_searches_meet_each_product_text_once_however_often_it_sold(spark):
     assert len(found) == len(expected) and {(r.request_id, r.order_detail_id) for r in found} == expected
 
 
+def test_matched_titles_are_sent_once_to_list_hits(spark):
+    docs, requests = _shop(spark)
+    words = spark.createDataFrame([("d ph",), ("lam",)], "word string")
+    docs = search.materialize(search.dictionary_documents(docs.drop("tokens", "dl"), words), "test-documents")
+    found = search.hits(requests, docs, search.dictionary_hits_terms(requests, words))
+    assert not [line for line in _exchanges(found) if "hashpartitioning(search_id" in line and "title_id" in line]
+    expected = {(r.request_id, d.order_detail_id) for r in requests.collect() for d in docs.where("sku_name is not null").collect() if _shares_a_word(r.keyword.lower(), d.sku_name.lower())}
+    assert sorted((r.request_id, r.order_detail_id) for r in found.collect()) == sorted(expected)
+
+
+def _shares_a_word(keyword, name):
+    return bool(set(keyword.split()) & set(name.split())) or any(word in keyword and word in name for word in ("d ph", "lam"))
+
+
 def test_pages_and_counts_agree_with_the_listed_hits(spark):
     docs, requests = _shop(spark)
     matches, rows = search.Matches(requests, docs), lambda df: sorted(map(tuple, df.collect()), key=str)
