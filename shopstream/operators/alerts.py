@@ -6,10 +6,10 @@ when coupons were claimed from at least three distinct accounts and no item
 was viewed.  At most one alert is kept per device and minute: the alerting
 window with the latest end.
 
-The batch plan sums up records per device and 3 s slot, assigns each slot its
-ten window starts with integer arithmetic and aggregates on ``(mid, window_start)``.  Keying on the window
-as well as the device spreads a very busy device over many tasks, and the
-aggregate is combined map-side before the shuffle.
+The batch plan deals records out by device and stretch, a few minutes of window
+starts.  All records of a window then lie in one task, so slots and windows are
+summed up where they are, and a record is sent once instead of ten times.
+Stretches also spread a very busy device over many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from shopstream.operators.keyed import last_per_key
 
 WINDOW_MS = 30_000
 SLIDE_MS = 3_000
+# Windows that start in one stretch.  A tenth of the records reach into two.
+STRETCH_WINDOWS = 100
 WINDOW_KEY = ["mid", "window_end"]
 MIN_ACCOUNTS = 3
 # Actions that matter to the rule.
@@ -40,16 +42,27 @@ def window_starts(ts_ms: Column, window_ms: int = WINDOW_MS, slide_ms: int = SLI
     return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: last - k * F.lit(slide_ms))
 
 
-def slot_activity(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Each device's actions summed up per slot, the stretch by which windows slide.
+def in_stretches(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Actions with the number of the ``stretch`` in which their windows start, once for each if there are several."""
+    last = F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint") * F.lit(slide_ms)
+    first = last - F.lit((window_ms // slide_ms - 1) * slide_ms)
+    return events.select("*", F.explode(F.sequence(_stretch(first, slide_ms), _stretch(last, slide_ms))).alias("stretch"))
+
+
+def _stretch(window_start: Column, slide_ms: int) -> Column:
+    return F.floor(window_start / F.lit(STRETCH_WINDOWS * slide_ms)).cast("bigint")
+
+
+def slot_activity(events: DataFrame, slide_ms: int = SLIDE_MS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each device's actions in a stretch summed up per slot, by which windows slide.
 
     All actions of a slot lie in the same windows, so a busy device's actions
-    are combined before they are placed in any.
+    are combined before they are placed in any.  The columns ``keep`` are the same for a whole stretch.
     """
     evid = F.col("evid")
     is_coupon = evid == F.lit(COUPON)
     slot = (F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint") * F.lit(slide_ms)).alias("slot")
-    return events.groupBy("mid", slot).agg(
+    return events.groupBy("mid", "stretch", *keep, slot).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("item_ids"),
@@ -88,12 +101,14 @@ def window_activity(events: DataFrame, only: DataFrame | None = None, window_ms:
     Columns: ``mid, window_start, window_end, n_events, uids, item_ids,
     browsed, events``.
     """
-    slots = slot_activity(events, slide_ms)
-    placed = slots.select("*", F.explode(window_starts(F.col("slot"), window_ms, slide_ms)).alias("window_start"))
+    slots = slot_activity(in_stretches(events, window_ms, slide_ms).repartition("mid", "stretch"), slide_ms)
+    own = F.filter(window_starts(F.col("slot"), window_ms, slide_ms), lambda start: _stretch(start, slide_ms) == F.col("stretch"))
+    placed = slots.select("*", F.explode(own).alias("window_start"))
     if only is not None:
         placed = placed.join(only, ["mid", "window_start"], "left_semi")
     return (
-        placed.groupBy("mid", "window_start")
+        placed
+        .groupBy("mid", "stretch", "window_start")
         .agg(*window_sums())
         .select("mid", "window_start", (F.col("window_start") + F.lit(window_ms)).alias("window_end"), "n_events", "uids", "item_ids", "browsed", "events")
     )

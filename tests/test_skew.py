@@ -81,6 +81,26 @@ def _exchanges(df):
     return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
 
 
+def _claims(spark):
+    """Actions made up for the tests: few devices and accounts, over half an hour."""
+    pick = random.Random(9)
+    rows = [(f"d{pick.randrange(4)}", f"a{pick.randrange(6)}", pick.choice(["coupon"] * 9 + ["clickItem", None]), str(i % 7), 1_700_000_000_000 + pick.randrange(1_800_000)) for i in range(900)]
+    return rows, spark.createDataFrame(rows, "mid string, uid string, evid string, itemid string, ts long")
+
+
+def test_actions_are_not_sent_once_per_window(spark):
+    rows, events = _claims(spark)
+    windows = alerts.window_activity(events)
+    assert len(_exchanges(windows)) == 1 and "window_start" not in _exchanges(windows)[0]
+    found = {(r.mid, r.window_start): r.n_events for r in windows.collect()}
+    expected = {}
+    for mid, _, _, _, ts in rows:
+        for k in range(10):
+            key = (mid, ts // 3000 * 3000 - 3000 * k)
+            expected[key] = expected.get(key, 0) + 1
+    assert found == expected
+
+
 def test_first_per_key_with_a_hot_key(spark):
     rng = random.Random(11)
     rows = [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}", rng.randrange(1000), rng.choice(["x", "y", None])) for i in range(5000)]
