@@ -88,9 +88,12 @@ def claimed_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Data
     Only claims are placed in windows, and only counted, so the evidence of
     all other windows is never gathered.
     """
-    claims = events.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
-    accounts = claims.select("mid", "uid", F.explode(window_starts(F.col("ts"))).alias("window_start")).distinct()
-    return accounts.groupBy("mid", "window_start").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= min_accounts).drop("accounts")
+    claims = events.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull()).select("mid", "uid", "ts")
+    dealt = in_stretches(claims).repartition("mid", "stretch")
+    own = F.filter(window_starts(F.col("ts")), lambda start: _stretch(start, SLIDE_MS) == F.col("stretch"))
+    accounts = dealt.select("mid", "stretch", "uid", F.explode(own).alias("window_start")).distinct()
+    counted = accounts.groupBy("mid", "stretch", "window_start").agg(F.count(F.lit(1)).alias("accounts"))
+    return counted.where(F.col("accounts") >= min_accounts).select("mid", "window_start")
 
 
 def window_activity(events: DataFrame, only: DataFrame | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
@@ -101,13 +104,16 @@ def window_activity(events: DataFrame, only: DataFrame | None = None, window_ms:
     Columns: ``mid, window_start, window_end, n_events, uids, item_ids,
     browsed, events``.
     """
-    slots = slot_activity(in_stretches(events, window_ms, slide_ms).repartition("mid", "stretch"), slide_ms)
-    own = F.filter(window_starts(F.col("slot"), window_ms, slide_ms), lambda start: _stretch(start, slide_ms) == F.col("stretch"))
-    placed = slots.select("*", F.explode(own).alias("window_start"))
-    if only is not None:
-        placed = placed.join(only, ["mid", "window_start"], "left_semi")
+    dealt, starts = in_stretches(events, window_ms, slide_ms), window_starts(F.col("slot"), window_ms, slide_ms)
+    if only is None:
+        slots = slot_activity(dealt.repartition("mid", "stretch"), slide_ms)
+        starts = F.filter(starts, lambda start: _stretch(start, slide_ms) == F.col("stretch"))
+    else:
+        wanted = only.groupBy("mid", _stretch(F.col("window_start"), slide_ms).alias("stretch")).agg(F.collect_set("window_start").alias("wanted"))
+        slots = slot_activity(dealt.join(wanted, ["mid", "stretch"]), slide_ms, ("wanted",))
+        starts = F.array_intersect(starts, F.col("wanted"))
     return (
-        placed
+        slots.select("*", F.explode(starts).alias("window_start"))
         .groupBy("mid", "stretch", "window_start")
         .agg(*window_sums())
         .select("mid", "window_start", (F.col("window_start") + F.lit(window_ms)).alias("window_end"), "n_events", "uids", "item_ids", "browsed", "events")
