@@ -119,6 +119,13 @@ def test_accounts_shared_by_alerts_without_sending_windows(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) != []
 
 
+def test_alerts_per_day_without_sending_windows(spark):
+    events = _claims(spark)[1]
+    found, expected = (alerts.alerts_per_day(alerts.coupon_alerts(rows)) for rows in (_claimed(events), alerts.alert_windows(alerts.window_activity(events))))
+    assert not [line for line in _exchanges(found) if "window_start" in line]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) != []
+
+
 def test_first_per_key_with_a_hot_key(spark):
     rng = random.Random(11)
     rows = [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}", rng.randrange(1000), rng.choice(["x", "y", None])) for i in range(5000)]
