@@ -237,6 +237,14 @@ def test_row_versions_do_not_depend_on_batches(spark, scratch):
     )
 
 
+def test_row_history_holds_no_landed_file_in_memory(spark, scratch, monkeypatch):
+    cached, landing = [], f"{scratch}/landing"
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: cached.append(self) or self)
+    rows = [B.entry(1, START, "user_info", "ROWDATA", "INSERT", [{"id": "1", "name": "a"}])]
+    _batches(spark, landing, T.CDC_ENTRY, [B.feed(spark, rows)], lambda: jobs.start_shop_history_job(spark, landing, scratch, jobs.CATCH_UP))
+    assert not cached and jobs.read_shop_history(spark, scratch).count() == jobs.read_current_rows(spark, scratch).count() == 1
+
+
 def test_tables_are_compacted_while_their_jobs_run(spark, sf001):
     found = replay.table_compaction_job(spark, sf001).collect()
     expected = {
