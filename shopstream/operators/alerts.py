@@ -96,6 +96,16 @@ def claimed_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Data
     return counted.where(F.col("accounts") >= min_accounts).select("mid", "window_start")
 
 
+def touched_windows(windows: DataFrame, events: DataFrame) -> DataFrame:
+    """Those of the ``windows`` (``mid, window_start``) that hold one of the actions.
+
+    The windows are looked up by their slots, so the actions need not be placed in windows.
+    """
+    slots = F.sequence(F.col("window_start"), F.col("window_start") + F.lit(WINDOW_MS - SLIDE_MS), F.lit(SLIDE_MS).cast("bigint"))
+    slot = (F.floor(F.col("ts") / F.lit(SLIDE_MS)).cast("bigint") * F.lit(SLIDE_MS)).alias("slot")
+    return windows.select("*", F.explode(slots).alias("slot")).join(events.select("mid", slot), ["mid", "slot"], "left_semi").drop("slot").distinct()
+
+
 def window_activity(events: DataFrame, only: DataFrame | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Each device's actions summarised for every window that holds one of them.
 

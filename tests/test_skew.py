@@ -126,6 +126,15 @@ def test_alerts_per_day_without_sending_windows(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) != []
 
 
+def test_touched_windows_hold_an_action(spark):
+    rows, events = _claims(spark)
+    starts = [1_700_000_000_000 // 3000 * 3000 + 3000 * n for n in range(-20, 650)]
+    windows = spark.createDataFrame([(f"d{i}", start) for i in range(5) for start in starts], "mid string, window_start long")
+    expected = {(mid, start) for mid, _, _, _, ts in rows[:60] for start in starts if start <= ts < start + 30_000}
+    few = spark.createDataFrame(rows[:60], events.schema)
+    assert sorted(map(tuple, alerts.touched_windows(windows, few).collect())) == sorted(expected)
+
+
 def test_first_per_key_with_a_hot_key(spark):
     rng = random.Random(11)
     rows = [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}", rng.randrange(1000), rng.choice(["x", "y", None])) for i in range(5000)]
