@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.revenue import ORDER_TABLE_SQL
 from shopstream.operators.sales import SALE_DETAIL_SQL
+from shopstream.operators.search import materialize
+from shopstream.sources.cdc import union_all
 
 DIMENSIONS = ["dt", "province_id", "user_level", "user_gender", "age_band"]
 
@@ -17,25 +19,31 @@ def sales_cube(sale_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Sale rows, distinct orders and buyers, and order value for every subset of the dimensions.
 
     ``grouped_by`` names the subset; dimensions outside it are null.  An order
-    counts once per group, however many of its lines are in it.  Orders and
-    buyers are first reduced to one row per group, so no distinct set is held.
+    counts once per group, however many of its lines are in it.  Each order and
+    each buyer first lists the different values it has, and enters every group
+    that they lead to once; only figures per group are added up from there.
     """
     age = F.when(F.col("user_age") < 20, "under_20").when(F.col("user_age") > 30, "over_30").otherwise("20_to_30")
     known = orders.select(F.col("id").alias("order_id"), "province_id", F.col("total_amount").alias("amount"))
     lines = sale_rows.join(known, "order_id", "left").withColumn("age_band", age)
-    base = lines.groupBy(*DIMENSIONS, "order_id", "user_id", "amount").agg(F.count(F.lit(1)).alias("sales"))
+    base = materialize(lines.groupBy(*DIMENSIONS, "order_id", "user_id", "amount").agg(F.count(F.lit(1)).alias("sales")), "sales-by-order")
+
+    no, one, values = F.lit(0).cast("bigint"), F.lit(1).cast("bigint"), F.struct(*DIMENSIONS)
+    seen, none = F.collect_set(values).alias("seen"), F.lit(None).cast(base.schema["amount"].dataType)
+    figures = lambda sales, orders, buyers, amount: [sales.alias("sales"), orders.alias("orders"), buyers.alias("buyers"), amount.alias("amount")]
+    parts = [
+        base.groupBy(*DIMENSIONS).agg(F.sum("sales").alias("sales")).select(F.array(values).alias("seen"), *figures(F.col("sales"), no, no, none)),
+        base.groupBy("order_id").agg(seen, F.max("amount").alias("amount")).select("seen", *figures(no, one, no, F.col("amount"))),
+        base.where("user_id is not null").groupBy("user_id").agg(seen).select("seen", *figures(no, no, one, none)),
+    ]
 
     subsets = [chosen for size in range(len(DIMENSIONS) + 1) for chosen in combinations(DIMENSIONS, size)]
-    value = lambda name, chosen: (F.col(name) if name in chosen else F.lit(None).cast(base.schema[name].dataType)).alias(name)
-    groups = F.array(*[F.struct(F.lit(",".join(chosen)).alias("grouped_by"), *[value(name, chosen) for name in DIMENSIONS]) for chosen in subsets])
-    order = F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("id"), "sales", "amount")
-    buyer = F.struct(F.lit("buyer").alias("kind"), F.col("user_id").alias("id"), F.lit(0).cast("bigint").alias("sales"), F.lit(None).cast(base.schema["amount"].dataType).alias("amount"))
-    placed = base.select(F.explode(groups).alias("group"), F.array(order, buyer).alias("members")).select("group.*", F.inline("members"))
-    key = ["grouped_by", *DIMENSIONS]
-    each = placed.groupBy(*key, "kind", "id").agg(F.sum("sales").alias("sales"), F.max("amount").alias("amount"))
-    return each.groupBy(*key).agg(
-        F.sum("sales").alias("sales"), F.count_if(F.col("kind") == "order").alias("orders"), F.count_if((F.col("kind") == "buyer") & F.col("id").isNotNull()).alias("buyers"),
-        F.sum("amount").cast("decimal(28,2)").alias("amount"),
+    value = lambda row, name, chosen: (row[name] if name in chosen else F.lit(None).cast(base.schema[name].dataType)).alias(name)
+    group = lambda chosen: lambda row: F.struct(F.lit(",".join(chosen)).alias("grouped_by"), *[value(row, name, chosen) for name in DIMENSIONS])
+    groups = F.flatten(F.array(*[F.array_distinct(F.transform("seen", group(chosen))) for chosen in subsets]))
+    placed = union_all(parts).select("sales", "orders", "buyers", "amount", F.inline(groups))
+    return placed.groupBy("grouped_by", *DIMENSIONS).agg(
+        *[F.sum(name).alias(name) for name in ("sales", "orders", "buyers")], F.sum("amount").cast("decimal(28,2)").alias("amount")
     )
 
 

@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shopstream.operators import alerts, sales, search
+from shopstream.operators import alerts, cube, sales, search
 from shopstream.operators.keyed import first_per_key
 
 from . import builders as B
@@ -135,6 +135,20 @@ def test_touched_windows_hold_an_action(spark):
     assert sorted(map(tuple, alerts.touched_windows(windows, few).collect())) == sorted(expected)
 
 
+def test_cube_adds_up_figures_instead_of_ids(spark):
+    # Sale rows made up for the test: order o1 has lines on two days, and one buyer has two orders.
+    lines = [("o1", "2026-03-01", "b1", 19), ("o1", "2026-03-02", "b1", 19), ("o1", "2026-03-02", "b1", 19), ("o2", "2026-03-02", "b1", 19), ("o3", "2026-03-02", None, None)]
+    rows = spark.createDataFrame(lines, "order_id string, dt string, user_id string, user_age int").selectExpr("order_id", "DATE(dt) AS dt", "user_id", "user_age", "'1' AS user_level", "'M' AS user_gender")
+    orders = spark.createDataFrame([("o1", "7", 10), ("o2", "7", 5), ("o3", None, None)], "id string, province_id string, total_amount int").selectExpr("id", "province_id", "CAST(total_amount AS DECIMAL(18,2)) AS total_amount")
+    found = cube.sales_cube(rows, orders)
+    assert [line.count("#") for line in _exchanges(found) if "grouped_by" in line] == [6]
+    figures = {(r.grouped_by, str(r.dt), r.province_id): (r.sales, r.orders, r.buyers, r.amount) for r in found.where("grouped_by in ('', 'dt', 'province_id')").collect()}
+    assert figures == {
+        ("", "None", None): (5, 3, 1, 15), ("dt", "2026-03-01", None): (1, 1, 1, 10), ("dt", "2026-03-02", None): (4, 3, 1, 15),
+        ("province_id", "None", "7"): (4, 2, 1, 15), ("province_id", "None", None): (1, 1, 0, None),
+    }
+
+
 def test_first_per_key_with_a_hot_key(spark):
     rng = random.Random(11)
     rows = [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}", rng.randrange(1000), rng.choice(["x", "y", None])) for i in range(5000)]
