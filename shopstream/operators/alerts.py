@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import MINUTE_MS, SHOP_TZ, local_date
-from shopstream.operators.decode import DECODE_EVENT_SQL
+from shopstream.operators.decode import ACTION_FIELDS, DECODE_EVENT_SQL
 from shopstream.operators.keyed import last_per_key
+from shopstream.sources.topics import RECORD_KEY, delivered_once
 
 WINDOW_MS = 30_000
 SLIDE_MS = 3_000
@@ -106,21 +107,28 @@ def touched_windows(windows: DataFrame, events: DataFrame) -> DataFrame:
     return windows.select("*", F.explode(slots).alias("slot")).join(events.select("mid", slot), ["mid", "slot"], "left_semi").drop("slot").distinct()
 
 
-def window_activity(events: DataFrame, only: DataFrame | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+def window_activity(
+    events: DataFrame, only: DataFrame | None = None, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS, copies: bool = False
+) -> DataFrame:
     """Each device's actions summarised for every window that holds one of them.
 
-    ``events`` holds decoded app actions, each delivered record once; ``only``
+    ``events`` holds decoded app actions, each delivered record once.  With ``copies`` it
+    may hold records as often as they came, with their key: copies are then dropped where
+    a device's actions have met, without a shuffle of their own.  ``only``
     names the windows wanted (``mid, window_start``), all if left out.
     Columns: ``mid, window_start, window_end, n_events, uids, item_ids,
     browsed, events``.
     """
+    if copies:
+        events = events.select(*RECORD_KEY, *ACTION_FIELDS, "ts")
+    once = delivered_once if copies else lambda rows: rows
     dealt, starts = in_stretches(events, window_ms, slide_ms), window_starts(F.col("slot"), window_ms, slide_ms)
     if only is None:
-        slots = slot_activity(dealt.repartition("mid", "stretch"), slide_ms)
+        slots = slot_activity(once(dealt.repartition("mid", "stretch")), slide_ms)
         starts = F.filter(starts, lambda start: _stretch(start, slide_ms) == F.col("stretch"))
     else:
         wanted = only.groupBy("mid", _stretch(F.col("window_start"), slide_ms).alias("stretch")).agg(F.collect_set("window_start").alias("wanted"))
-        slots = slot_activity(dealt.join(wanted, ["mid", "stretch"]), slide_ms, ("wanted",))
+        slots = slot_activity(once(dealt.join(wanted, ["mid", "stretch"])), slide_ms, ("wanted",))
         starts = F.array_intersect(starts, F.col("wanted"))
     return (
         slots.select("*", F.explode(starts).alias("window_start"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.operators import search
+from shopstream.operators import decode, search
 from shopstream.plans import catalog
+from shopstream.sources import tables
 
 JOBS = [
     catalog.dau_hourly, catalog.report_totals, catalog.report_hours, catalog.alert_windows,
@@ -43,6 +44,17 @@ def test_json_is_parsed_once_per_record(spark, sf001):
     assert plan.count("parseJson") == 1
 
 
+def test_record_fields_are_looked_up_once_and_only_if_needed(spark, sf001):
+    actions = plan_of(decode.app_actions(tables.read_table(spark, sf001, tables.EVENT_LOG)))
+    assert actions.count("$.ts, LongType") == 1
+    assert "$.evid" in actions and "$.appid" not in actions
+
+
+def test_records_are_told_to_be_objects_without_describing_their_fields(spark, sf001):
+    plan = plan_of(catalog.message_rejects(spark, sf001))
+    assert "schemaOfVariant(variant_get(_e" not in plan and "$[0]" in plan
+
+
 def test_ranking_splits_the_hits_of_one_request(spark):
     hits = spark.range(5000).select(
         F.lit(1).cast("bigint").alias("request_id"), F.format_string("line%05d", "id").alias("order_detail_id"), (F.col("id") % 7 / 3).alias("score")

@@ -126,6 +126,19 @@ def test_alerts_per_day_without_sending_windows(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) != []
 
 
+def _delivered_twice(events):
+    """The actions with their record keys, every third one delivered twice."""
+    keyed = events.coalesce(1).select(F.lit(0).alias("topic_partition"), F.monotonically_increasing_id().alias("msg_offset"), "*")
+    return keyed.unionByName(keyed.where("msg_offset % 3 = 0"))
+
+
+def test_copies_of_actions_are_dropped_where_a_device_s_actions_meet(spark):
+    events = _claims(spark)[1]
+    found, expected = alerts.window_activity(_delivered_twice(events), copies=True), alerts.window_activity(events)
+    assert len(_exchanges(found)) == 1 and "msg_offset" not in _exchanges(found)[0]
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
+
+
 def test_touched_windows_hold_an_action(spark):
     rows, events = _claims(spark)
     starts = [1_700_000_000_000 // 3000 * 3000 + 3000 * n for n in range(-20, 650)]
