@@ -139,6 +139,15 @@ def test_copies_of_actions_are_dropped_where_a_device_s_actions_meet(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
 
 
+def test_alerts_per_day_without_sending_actions_to_drop_copies(spark):
+    events = _claims(spark)[1]
+    twice = _delivered_twice(events)
+    windows = alerts.window_activity(twice, alerts.claimed_windows(twice), copies=True)
+    found, expected = (alerts.alerts_per_day(alerts.coupon_alerts(rows)) for rows in (alerts.alert_windows(windows), _claimed(events)))
+    assert not [line for line in _exchanges(found) if "msg_offset" in line]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) != []
+
+
 def test_touched_windows_hold_an_action(spark):
     rows, events = _claims(spark)
     starts = [1_700_000_000_000 // 3000 * 3000 + 3000 * n for n in range(-20, 650)]
