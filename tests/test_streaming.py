@@ -245,6 +245,14 @@ def test_row_history_holds_no_landed_file_in_memory(spark, scratch, monkeypatch)
     assert not cached and jobs.read_shop_history(spark, scratch).count() == jobs.read_current_rows(spark, scratch).count() == 1
 
 
+def test_alert_job_decodes_only_the_fields_it_stores(spark, sf001, scratch, monkeypatch):
+    asked, classify = [], jobs.decode.classify_records
+    monkeypatch.setattr(jobs.decode, "classify_records", lambda records, fields, *rest: asked.append(set(fields)) or classify(records, fields, *rest))
+    for query in jobs.start_coupon_alert_job(spark, sf001, scratch, jobs.CATCH_UP):
+        query.stop()
+    assert asked and all(fields <= set(jobs.ACTION_SCHEMA.names) for fields in asked)
+
+
 def test_tables_are_compacted_while_their_jobs_run(spark, sf001):
     found = replay.table_compaction_job(spark, sf001).collect()
     expected = {
