@@ -14,7 +14,7 @@ Stretches also spread a very busy device over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import MINUTE_MS, SHOP_TZ, local_date
@@ -54,16 +54,16 @@ def _stretch(window_start: Column, slide_ms: int) -> Column:
     return F.floor(window_start / F.lit(STRETCH_WINDOWS * slide_ms)).cast("bigint")
 
 
-def slot_activity(events: DataFrame, slide_ms: int = SLIDE_MS, keep: tuple[str, ...] = ()) -> DataFrame:
+def slot_activity(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Each device's actions in a stretch summed up per slot, by which windows slide.
 
     All actions of a slot lie in the same windows, so a busy device's actions
-    are combined before they are placed in any.  The columns ``keep`` are the same for a whole stretch.
+    are combined before they are placed in any.
     """
     evid = F.col("evid")
     is_coupon = evid == F.lit(COUPON)
     slot = (F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint") * F.lit(slide_ms)).alias("slot")
-    return events.groupBy("mid", "stretch", *keep, slot).agg(
+    return events.groupBy("mid", "stretch", slot).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("item_ids"),
@@ -84,17 +84,34 @@ def window_sums() -> list[Column]:
 
 
 def claimed_windows(events: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """``mid, window_start`` of the windows with enough coupon accounts to alert.
+    """``mid, window_start`` of the windows with enough coupon accounts and no item viewed.
 
-    Only claims are placed in windows, and only counted, so the evidence of
-    all other windows is never gathered.
+    Only claims and views are placed in windows, and only counted, so the evidence of
+    all other windows is never gathered.  Claims that no alert can name are dropped
+    before that: those in a slot with a view, as all its windows hold the view, and
+    those in a stretch with too few accounts.  A busy device then costs little more than its slots.
     """
-    claims = events.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull()).select("mid", "uid", "ts")
-    dealt = in_stretches(claims).repartition("mid", "stretch")
-    own = F.filter(window_starts(F.col("ts")), lambda start: _stretch(start, SLIDE_MS) == F.col("stretch"))
-    accounts = dealt.select("mid", "stretch", "uid", F.explode(own).alias("window_start")).distinct()
-    counted = accounts.groupBy("mid", "stretch", "window_start").agg(F.count(F.lit(1)).alias("accounts"))
-    return counted.where(F.col("accounts") >= min_accounts).select("mid", "window_start")
+    claim = (F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull()
+    slot = (F.floor(F.col("ts") / F.lit(SLIDE_MS)).cast("bigint") * F.lit(SLIDE_MS)).alias("ts")
+    # A view stands as a row without account.
+    told = events.where(claim | (F.col("evid") == F.lit(CLICK_ITEM))).select("mid", F.when(claim, F.col("uid")).alias("uid"), slot)
+    dealt = in_stretches(told).repartition("mid", "stretch").distinct()
+    is_view = F.col("uid").isNull()
+    free = dealt.select("*", F.count_if(is_view).over(Window.partitionBy("mid", "stretch", "ts")).alias("views")).where(is_view | (F.col("views") == 0))
+    named = free.select("*", F.size(F.collect_set("uid").over(Window.partitionBy("mid", "stretch"))).alias("named")).where(F.col("named") >= min_accounts)
+    begin = F.col("stretch") * F.lit(STRETCH_WINDOWS * SLIDE_MS)
+    first = F.greatest(F.col("ts") - F.lit(WINDOW_MS - SLIDE_MS), begin)
+    last = F.least(F.col("ts"), begin + F.lit((STRETCH_WINDOWS - 1) * SLIDE_MS))
+    starts = F.explode(F.sequence(first, last, F.lit(SLIDE_MS).cast("bigint"))).alias("window_start")
+    accounts = named.select("mid", "stretch", "uid", starts).distinct()
+    counted = accounts.groupBy("mid", "stretch", "window_start").agg(F.count("uid").alias("accounts"), F.count_if(is_view).alias("views"))
+    return counted.where((F.col("accounts") >= min_accounts) & (F.col("views") == 0)).select("mid", "window_start")
+
+
+def latest_per_minute(windows: DataFrame) -> DataFrame:
+    """Of the ``windows`` (``mid, window_start``) of a device that end in one minute, the last: the only one an alert is kept of."""
+    minute = F.floor((F.col("window_start") + F.lit(WINDOW_MS)) / F.lit(MINUTE_MS)).alias("minute")
+    return windows.groupBy("mid", minute).agg(F.max("window_start").alias("window_start")).drop("minute")
 
 
 def touched_windows(windows: DataFrame, events: DataFrame) -> DataFrame:
@@ -115,7 +132,8 @@ def window_activity(
     ``events`` holds decoded app actions, each delivered record once.  With ``copies`` it
     may hold records as often as they came, with their key: copies are then dropped where
     a device's actions have met, without a shuffle of their own.  ``only``
-    names the windows wanted (``mid, window_start``), all if left out.
+    names the windows wanted (``mid, window_start``), all if left out; it is read twice, so
+    store it first if it is costly.  Only actions of its stretches are then shuffled.
     Columns: ``mid, window_start, window_end, n_events, uids, item_ids,
     browsed, events``.
     """
@@ -127,8 +145,10 @@ def window_activity(
         slots = slot_activity(once(dealt.repartition("mid", "stretch")), slide_ms)
         starts = F.filter(starts, lambda start: _stretch(start, slide_ms) == F.col("stretch"))
     else:
-        wanted = only.groupBy("mid", _stretch(F.col("window_start"), slide_ms).alias("stretch")).agg(F.collect_set("window_start").alias("wanted"))
-        slots = slot_activity(once(dealt.join(wanted, ["mid", "stretch"])), slide_ms, ("wanted",))
+        placed = only.select("mid", _stretch(F.col("window_start"), slide_ms).alias("stretch"), "window_start")
+        wanted = placed.groupBy("mid", "stretch").agg(F.collect_set("window_start").alias("wanted"))
+        near = dealt.join(placed.select("mid", "stretch"), ["mid", "stretch"], "left_semi").repartition("mid", "stretch")
+        slots = slot_activity(once(near), slide_ms).join(wanted, ["mid", "stretch"])
         starts = F.array_intersect(starts, F.col("wanted"))
     return (
         slots.select("*", F.explode(starts).alias("window_start"))

@@ -148,6 +148,16 @@ def test_alerts_per_day_without_sending_actions_to_drop_copies(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) != []
 
 
+def test_only_windows_that_alert_are_claimed(spark):
+    rows, events = _claims(spark)
+    expected = alerts.alert_windows(alerts.window_activity(events)).select("mid", "window_start")
+    found = sorted(map(tuple, alerts.claimed_windows(events).collect()))
+    assert found == sorted(map(tuple, expected.collect())) != []
+    last = {(mid, (start + 30_000) // 60_000): start for mid, start in found}
+    latest = alerts.latest_per_minute(alerts.claimed_windows(events)).collect()
+    assert sorted(map(tuple, latest)) == sorted((mid, start) for (mid, _), start in last.items())
+
+
 def test_touched_windows_hold_an_action(spark):
     rows, events = _claims(spark)
     starts = [1_700_000_000_000 // 3000 * 3000 + 3000 * n for n in range(-20, 650)]
