@@ -253,6 +253,28 @@ def test_alert_job_decodes_only_the_fields_it_stores(spark, sf001, scratch, monk
     assert asked and all(fields <= set(jobs.ACTION_SCHEMA.names) for fields in asked)
 
 
+def test_app_records_are_decoded_once_for_alerts_and_rejects(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    act = lambda evid, uid, ms: {"mid": "a", "uid": uid, "evid": evid, "itemid": "1", "ts": START + ms}
+    started, alerts_after = [], []
+
+    def start():
+        started.append(jobs.start_coupon_alert_job(spark, landing, out, jobs.CATCH_UP))
+        return started[-1]
+
+    # Made up for the test: claims and broken records, a view that comes later, then more claims beside it.
+    batches = [[act("coupon", f"u{n}", n) for n in range(3)] + ["{broken", {"ts": START}], [act("clickItem", "u1", 5)], [act("coupon", "u4", 6), {"mid": "a"}]]
+    for i, messages in enumerate(batches):
+        _batches(spark, landing, T.EVENT_LOG, [_records(spark, 10 * i, messages)], start)
+        alerts_after.append(jobs.read_coupon_alerts(spark, out).count())
+    assert alerts_after == [1, 0, 0] and {len(queries) for queries in started} == {1}
+    rejects = jobs.read_app_rejects(spark, out)
+    assert sorted((r.topic, r.msg_offset, r.reason, r.value) for r in rejects.collect()) == [
+        ("event", 3, "bad_json", "{broken"), ("event", 4, "no_mid", '{"ts": %d}' % START), ("event", 21, "no_ts", '{"mid": "a"}')
+    ]
+    assert jobs.action_table(out).read(spark).count() == 5
+
+
 def test_tables_are_compacted_while_their_jobs_run(spark, sf001):
     found = replay.table_compaction_job(spark, sf001).collect()
     expected = {
